@@ -1,8 +1,19 @@
-"""Technical indicators as window expressions.
+"""Technical indicators as plain arithmetic on a row's price and its neighbours' prices.
 
-``window`` orders one symbol's prices in time. Every period counts rows, not minutes, and includes the current row.
+One window fetches the neighbours, and everything after it is generated code. Sliding aggregates would add up their
+frame anew for every row and indicator, outside code generation. Periods count rows, not minutes, and include the row.
+
+Prices are finite, so NaN can stand for a row beyond the end of a series. It spreads through a formula as null would, but
+needs no checks, which keeps the generated methods small enough for the JVM to compile them.
 """
 
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,101 +27,143 @@ RSI_EPSILON = 1e-10
 LOOKBACK = RSI_PERIOD
 
 
-def _trailing(aggregate: Column, window: WindowSpec, period: int, warm_up: Column | float) -> Column:
-    """``aggregate`` over the last ``period`` rows, or ``warm_up`` while the series is shorter than that."""
-    is_warm = F.row_number().over(window) >= period
-    return F.when(is_warm, aggregate.over(window.rowsBetween(1 - period, 0))).otherwise(warm_up)
-
-
-def previous_price(price: Column, window: WindowSpec) -> Column:
-    """The price one row earlier; the first row stands in for its own predecessor."""
-    return F.coalesce(F.lag(price).over(window), price)
-
-
-def price_change(price: Column, window: WindowSpec) -> Column:
-    """The move since the previous row, 0 on the first."""
-    return price - previous_price(price, window)
-
-
-def returns(price: Column, window: WindowSpec) -> Column:
-    """The move as a share of the *current* price; null where that is 0."""
-    return F.try_divide(price_change(price, window), price)
-
-
-def gain(change: Column) -> Column:
-    """The size of an upward move, 0 for any other."""
-    return F.when(change > 0, change).otherwise(0.0)
-
-
-def average_gain(price: Column, window: WindowSpec, period: int = RSI_PERIOD) -> Column:
-    """The plain mean of the upward moves; 0 during warm-up."""
-    return _trailing(F.avg(gain(price - F.lag(price).over(window))), window, period, 0.0)
-
-
-def average_loss(price: Column, window: WindowSpec, period: int = RSI_PERIOD) -> Column:
-    """The plain mean of the downward moves, as a positive number; 0 during warm-up."""
-    return average_gain(-price, window, period)
-
-
 def strength_index(mean_gain: Column, mean_loss: Column) -> Column:
     """Gains against losses on a scale of 0 to 100. A flat stretch scores 0."""
     return 100 - 100 / (1 + mean_gain / (mean_loss + RSI_EPSILON))
 
 
-def rsi(price: Column, window: WindowSpec, period: int = RSI_PERIOD) -> Column:
-    """The relative strength index on plain means; 0 during warm-up."""
-    return strength_index(average_gain(price, window, period), average_loss(price, window, period))
-
+def _total(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms) or 0})"
 
-def volatility(price: Column, window: WindowSpec, period: int = VOLATILITY_PERIOD) -> Column:
-    """The sample standard deviation of the prices themselves; 0 during warm-up."""
-    return _trailing(F.stddev_samp(price), window, period, 0.0)
 
+def _times(count: int, term: str) -> str:
+    return term if count == 1 else f"{count} * {term}"
 
-def moving_average(price: Column, window: WindowSpec, period: int = MOVING_AVERAGE_PERIOD) -> Column:
-    """The plain mean of the prices; the series' first price during warm-up."""
-    return _trailing(F.avg(price), window, period, F.first(price).over(window))
 
+@dataclass(frozen=True)
+class Stretch:
+    """Consecutive rows, summed up in SQL expressions that are NaN if the stretch starts before the series does.
 
-def next_price(price: Column, window: WindowSpec) -> Column:
-    """The price one row later. The last row keeps its own, and a series of one row has none."""
-    return F.coalesce(F.lead(price).over(window), F.when(F.row_number().over(window) > 1, price))
-
-
-def model_indicators(price: Column, window: WindowSpec) -> dict[str, Column]:
-    """The four indicators that the model takes, by column name."""
-    return {
-        "returns": returns(price, window),
-        "volatility": volatility(price, window),
-        "rsi": rsi(price, window),
-        "ma_5": moving_average(price, window),
-    }
-
-
-def model_indicators_of_array(prices: Column) -> dict[str, Column]:
-    """The four indicators at the end of an array of at least two prices, oldest first.
+    ``squares`` is the sum of the squared distances from the mean. ``gains`` and ``losses`` sum the rows' moves.
+    """
 
-    The array holds either a whole series or its last ``LOOKBACK + 1`` prices.
+    rows: int
+    mean: str
+    squares: str
+    gains: str
+    losses: str
+
+    MEASURES = ("mean", "squares", "gains", "losses")
+
+    @classmethod
+    def joined(cls, parts: Sequence[Stretch]) -> Stretch:
+        """Adjacent stretches as one. Measuring from the first one's mean keeps equal prices' variance at exactly 0."""
+        rows, anchor = sum(part.rows for part in parts), parts[0].mean
+        offsets = [(part.rows, f"({part.mean} - {anchor})") for part in parts[1:]]
+        shift = _total(_times(count, offset) for count, offset in offsets)
+        between = _total(_times(count, f"{offset} * {offset}") for count, offset in offsets)
+        within = _total(part.squares for part in parts if part.rows > 1)
+        return cls(
+            rows,
+            mean=f"({anchor} + {shift} * {1 / rows!r}D)",
+            squares=f"({within} + {between} - {shift} * {shift} * {1 / rows!r}D)",
+            gains=_total(part.gains for part in parts),
+            losses=_total(part.losses for part in parts),
+        )
+
+    @classmethod
+    def in_columns(cls, rows: int, prefix: str) -> Stretch:
+        """The stretch whose measures :meth:`columns` has stored under ``prefix``."""
+        return cls(rows, *(f"{prefix}_{measure}" for measure in cls.MEASURES))
+
+    def columns(self, prefix: str) -> dict[str, Column]:
+        return {f"{prefix}_{measure}": F.expr(getattr(self, measure)) for measure in self.MEASURES}
+
+    def volatility(self) -> Column:
+        """The sample standard deviation of the prices themselves; 0 during warm-up."""
+        return F.expr(f"nanvl(sqrt({self.squares} / {self.rows - 1}), 0)")
+
+    def average_gain(self) -> Column:
+        """The plain mean of the upward moves; 0 during warm-up."""
+        return F.expr(f"nanvl({self.gains} / {self.rows}, 0)")
+
+    def average_loss(self) -> Column:
+        """The plain mean of the downward moves, as a positive number; 0 during warm-up."""
+        return F.expr(f"nanvl({self.losses} / {self.rows}, 0)")
+
+    def rsi(self) -> Column:
+        """The relative strength index on plain means; 0 during warm-up."""
+        return strength_index(self.average_gain(), self.average_loss())
+
+
+class Prices:
+    """A price column, and helper columns that hold it, the ``lookback`` prices before it and the one after it.
+
+    The helpers are NaN beyond the ends of a series. :meth:`neighbours` fills them; the other methods read them.
     """
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def last(count: int) -> Column:
-        return F.slice(prices, -count, count)
-
-    length, latest = F.size(prices), F.element_at(prices, -1)
-    changes = F.zip_with(F.slice(prices, 2, length - 1), F.slice(prices, 1, length - 1), lambda new, old: new - old)
-    mean_gain = total(F.transform(changes, gain)) / RSI_PERIOD
-    mean_loss = total(F.transform(changes, lambda change: gain(-change))) / RSI_PERIOD
-
-    # Measuring from the latest price keeps the variance of equal prices at exactly 0.
-    offsets = F.transform(last(VOLATILITY_PERIOD), lambda price: price - latest)
-    squares = total(F.transform(offsets, lambda offset: offset * offset)) - total(offsets) ** 2 / VOLATILITY_PERIOD
-    mean = total(last(MOVING_AVERAGE_PERIOD)) / MOVING_AVERAGE_PERIOD
-    return {
-        "returns": F.try_divide(latest - F.element_at(prices, -2), latest),
-        "volatility": F.when(length >= VOLATILITY_PERIOD, F.sqrt(squares / (VOLATILITY_PERIOD - 1))).otherwise(0.0),
-        "rsi": F.when(length >= RSI_PERIOD, strength_index(mean_gain, mean_loss)).otherwise(0.0),
-        "ma_5": F.when(length >= MOVING_AVERAGE_PERIOD, mean).otherwise(prices[0]),
-    }
+    def __init__(self, column: str = "close", lookback: int = LOOKBACK):
+        self.lookback = lookback
+        self.column = column
+        self.recent = [f"_{column}_{age}_ago" for age in range(lookback + 1)]
+        self.following = f"_{column}_next"
+        self.helpers = [*self.recent, self.following]
+
+    def neighbours(self, window: WindowSpec) -> dict[str, Column]:
+        """The helper columns, over a window that orders one series in time."""
+        ages = [*range(self.lookback + 1), -1]
+        price = F.coalesce(self.column, F.lit(math.nan))
+        return {name: F.lag(price, age, math.nan).over(window) for name, age in zip(self.helpers, ages)}
+
+    def last(self, rows: int) -> Stretch:
+        """The stretch that ends in this row."""
+        prices = self.recent[:rows]
+        # The move into a series' first row counts as 0.
+        befores = [*prices[1:], f"nanvl({self.recent[rows]}, {prices[-1]})"]
+        singles = [
+            Stretch(1, price, "0", f"greatest({price} - {before}, 0)", f"greatest({before} - {price}, 0)")
+            for price, before in zip(prices, befores)
+        ]
+        return Stretch.joined(singles)
+
+    def has_rows(self, rows: int) -> Column:
+        """Whether the series has at least ``rows`` rows up to and including this one."""
+        return ~F.isnan(self.recent[rows - 1])
+
+    def previous(self) -> Column:
+        """The price one row earlier; the first row stands in for its own predecessor."""
+        return F.nanvl(self.recent[1], self.recent[0])
+
+    def change(self) -> Column:
+        """The move since the previous row, 0 on the first."""
+        return F.col(self.recent[0]) - self.previous()
+
+    def returns(self) -> Column:
+        """The move as a share of the *current* price; null where that is 0."""
+        return F.try_divide(self.change(), self.recent[0])
+
+    def moving_average(self, period: int = MOVING_AVERAGE_PERIOD) -> Column:
+        """The plain mean of the last prices; the series' first price during warm-up."""
+        return reduce(F.nanvl, reversed(self.recent[: period - 1]), F.expr(self.last(period).mean))
+
+    def volatility(self, period: int = VOLATILITY_PERIOD) -> Column:
+        return self.last(period).volatility()
+
+    def rsi(self, period: int = RSI_PERIOD) -> Column:
+        return self.last(period).rsi()
+
+    def label(self) -> Column:
+        """The next price, however much later. The last row keeps its own, and a series of one row has none."""
+        return F.nanvl(self.following, F.when(self.has_rows(2), F.col(self.recent[0])))
+
+    def model_indicators(self) -> dict[str, Column]:
+        """The four indicators that the model takes, by column name."""
+        return {
+            "returns": self.returns(),
+            "volatility": self.volatility(),
+            "rsi": self.rsi(),
+            "ma_5": self.moving_average(),
+        }
+
+
+CLOSES = Prices()

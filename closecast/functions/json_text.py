@@ -4,32 +4,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The field that holds the input when it is broken or has a value of the wrong type.
-CORRUPT = "_corrupt_record"
+_CORRUPT = "_corrupt_record"
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def evaluated_once(expression: Column) -> Column:
-    """``expression`` as a one-row generator, so that the optimizer cannot copy it into every filter that uses it."""
-    return F.explode(F.array(expression))
-
-
 def utf8_text(name: str) -> Column:
     """The text that a binary column encodes, or null if it is not UTF-8."""
     return F.try_validate_utf8(F.col(name).cast("string"))
 
 
-def parse_object(text: Column, ddl: str) -> Column:
-    """The fields of ``ddl`` and :data:`CORRUPT` as a struct; null for blank text."""
-    return F.from_json(text, f"{ddl}, {CORRUPT} string", _OPTIONS)
+def read_object(name: str, ddl: str) -> Column:
+    """A generator of two columns: the fields ``ddl`` of the JSON object in a binary column, and whether it is malformed.
+
+    Without exactly one UTF-8 object the fields are null, and the value is malformed unless it is null or blank. A field
+    of the wrong type is null and makes the value malformed too. As a generator, the parse is never repeated.
+    """
+    checked, text = utf8_text(name), F.col(name).cast("string")
+
+    def judge(parsed: Column) -> Column:
+        has_complaint = parsed[_CORRUPT].isNotNull()
+        is_object = parsed.isNotNull() & (~has_complaint | starts_with_object(text)) & nothing_follows_object(text)
+        is_blank = text.isNull() | (parsed.isNull() & checked.isNotNull())
+        as_read = F.struct(parsed.alias("fields"), has_complaint.alias("malformed"))
+        return F.when(is_object, as_read).otherwise(F.struct(F.lit(None).alias("fields"), (~is_blank).alias("malformed")))
+
+    return F.inline(F.transform(F.array(F.from_json(checked, f"{ddl}, {_CORRUPT} string", _OPTIONS)), judge))
 
 
 def starts_with_object(text: Column) -> Column:
     """Whether the text begins with a well-formed object. The parser never looks at what follows it."""
-    no_complaint = F.struct(F.lit(None).cast("string").alias(CORRUPT))
-    return F.from_json(text, f"{CORRUPT} string", _OPTIONS).eqNullSafe(no_complaint)
+    no_complaint = F.struct(F.lit(None).cast("string").alias(_CORRUPT))
+    return F.from_json(text, f"{_CORRUPT} string", _OPTIONS).eqNullSafe(no_complaint)
 
 
 def nothing_follows_object(text: Column) -> Column:
@@ -38,7 +46,8 @@ def nothing_follows_object(text: Column) -> Column:
     Usually the first closing brace is the last byte, which settles it. Otherwise the object reaches to the end exactly
     if it breaks when the last character is taken away.
     """
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    all_but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    ends_at_first_brace = ~all_but_last_byte.contains("}")
     trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
     return F.when(ends_at_first_brace, True).otherwise(~starts_with_object(F.left(trimmed, F.length(trimmed) - 1)))
 

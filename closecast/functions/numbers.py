@@ -8,14 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(name: str) -> Column:
-    """True unless the column is null, NaN or infinite; never null itself."""
-    return F.col(name).isNotNull() & (F.abs(name) < math.inf)
+def all_finite(names: Iterable[str]) -> Column:
+    """True if none of the columns is null, NaN or infinite; never null itself."""
+    return F.expr(" AND ".join(f"abs(coalesce({name}, double('inf'))) < double('inf')" for name in names))
 
 
-def all_finite(names: Iterable[str]) -> Column:
-    """True if every one of the columns is finite; never null itself."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND abs(`{name}`) < double('inf')" for name in names))
+def is_finite(name: str) -> Column:
+    return all_finite([name])
 
 
 def finite_or(name: str, fallback: Column) -> Column:

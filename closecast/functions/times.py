@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
-SECONDS_PER_DAY = 86_400
 
 # Midnight on a Monday before all data, so that counts from it are positive and weeks start on Mondays.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -38,10 +37,17 @@ def period_number(time: str, seconds: int) -> Column:
     return F.call_function("div", second_number(time), F.lit(seconds))
 
 
+def days_number(time: str, days: int) -> Column:
+    """Which of the consecutive periods of ``days`` whole days holds ``time``."""
+    return F.expr(f"datediff(date(`{time}`), date({_ORIGIN})) div {days}")
+
+
 def period_start(time: str, length_minutes: int = 1) -> Column:
-    """The start of the period that holds ``time``. Lengths that divide a day are aligned with midnight."""
-    seconds = 60 * length_minutes
-    return time_of_second(period_number(time, seconds) * seconds)
+    """The start of the period that holds ``time``. Lengths that divide a day are aligned with midnight.
+
+    This is Spark's tumbling window: one projection can use only one length, and loses its rows without a time.
+    """
+    return F.window(time, f"{length_minutes} minutes").start
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.functions import indicators
+from closecast.functions.indicators import CLOSES
 from closecast.functions.numbers import mean_absolute_gap, mean_gap_percent
 from closecast.functions.times import period_number
 from closecast.models.forest import Forest
@@ -60,39 +60,28 @@ def forecast_ahead(bars: Series, forest: Forest, horizons: int = HORIZONS) -> Da
     """From each symbol's last bar of every hour, if it is complete, forecast ``horizons`` bars ahead.
 
     Each prediction becomes the close of an imagined next bar, which is scored in turn. An origin carries its recent
-    closes as an array, so all steps run side by side without another shuffle.
+    closes with it, so all steps run side by side without another shuffle.
     """
-    close, closes, predicted = F.col("close"), F.col("_closes"), F.col("predicted_price")
-    hour = period_number("timestamp", 3600)
-
-    def origin_columns(window: WindowSpec) -> dict[str, Column]:
-        return indicators.model_indicators(close, window) | {
-            "_closes": F.array(*(F.lag(close, age).over(window) for age in range(indicators.LOOKBACK, -1, -1))),
-            "_ends_hour": ~F.lead(hour).over(window).eqNullSafe(hour),
-        }
-
-    paths = (
-        bars.windowed(origin_columns, before=indicators.LOOKBACK, after=1)
-        .rows.where(F.col("_ends_hour") & is_complete())
-        .select(*BAR_KEY, *FEATURES, close, F.array_compact(closes).alias("_closes"))
-    )
-    paths = forest.predict(paths).withColumn("_forecasts", F.array(predicted))
-    imagined_bar = {
+    close, predicted, hour = F.col("close"), F.col("predicted_price"), period_number("timestamp", 3600)
+
+    def columns(window: WindowSpec) -> dict[str, Column]:
+        return CLOSES.neighbours(window) | {"_next_hour": F.lead(hour).over(window)}
+
+    indicators = CLOSES.model_indicators()
+    hour_ends = bars.windowed(columns, before=CLOSES.lookback, after=1).rows.where(~hour.eqNullSafe(F.col("_next_hour")))
+    paths = hour_ends.withColumns(indicators).where(is_complete())
+    imagined_bar = dict(zip(CLOSES.recent, [predicted, *map(F.col, CLOSES.recent)])) | {
         "open": close,
         "high": F.greatest(close, predicted),
         "low": F.least(close, predicted),
         "close": predicted,
         "bid_price": predicted * (1 - HALF_SPREAD),
         "ask_price": predicted * (1 + HALF_SPREAD),
-        "_closes": F.array_append(
-            F.slice(closes, -F.least(F.size(closes), F.lit(indicators.LOOKBACK)), indicators.LOOKBACK), predicted
-        ),
     }
-    its_indicators = indicators.model_indicators_of_array(closes)
-    for _ in range(horizons - 1):
-        paths = forest.predict(paths.withColumns(imagined_bar).withColumns(its_indicators))
-        paths = paths.withColumn("_forecasts", F.array_append("_forecasts", predicted))
-    steps = paths.select(*BAR_KEY, F.posexplode("_forecasts").alias("step", "predicted_price"))
+    forecasts = [f"_forecast_{step}" for step in range(horizons)]
+    for name in forecasts:
+        paths = forest.predict(paths).withColumns(imagined_bar | {name: predicted}).withColumns(indicators)
+    steps = paths.select(*BAR_KEY, F.posexplode(F.array(*forecasts)).alias("step", "predicted_price"))
     return steps.selectExpr(SYMBOL, "timestamp AS origin_timestamp", "step + 1 AS horizon", "predicted_price")
 
 

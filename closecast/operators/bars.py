@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.functions.indicators import previous_price
+from closecast.functions.indicators import Prices
 from closecast.functions.numbers import finite_or, is_finite
-from closecast.functions.times import MINUTES_PER_DAY, minutes, period_number, period_start
+from closecast.functions.times import MINUTES_PER_DAY, minutes, period_number, period_start, time_of_second
+from closecast.operators.indicators import with_price_columns
 from closecast.operators.series import Series
 from closecast.schemas import SYMBOL
 
@@ -31,7 +32,8 @@ def with_quote_band(bars: DataFrame, half_spread: float = HALF_SPREAD) -> DataFr
 
 def with_range_from_closes(closes: Series) -> DataFrame:
     """Give a close-only series an open, the previous close, and the high and low that the two span."""
-    opened = closes.windowed(lambda window: {"open": previous_price(F.col("close"), window)}, before=1).rows
+    prices = Prices(lookback=1)
+    opened = with_price_columns(closes, {"open": prices.previous()}, prices)
     return opened.withColumns({"high": F.greatest("open", "close"), "low": F.least("open", "close")})
 
 
@@ -55,7 +57,7 @@ def on_minute_grid(bars: DataFrame) -> DataFrame:
     )
 
 
-def _rolled_up_prices() -> list:
+def _rolled_up_prices() -> list[Column]:
     return [
         F.min_by("open", "timestamp").alias("open"),
         F.max("high").alias("high"),
@@ -76,12 +78,13 @@ def resample(bars: DataFrame, interval_minutes: Sequence[int] = RESAMPLE_MINUTES
         .agg(*_rolled_up_prices(), F.count("*").alias("bars"))
         .withColumnRenamed("_start", "timestamp")
     )
-    periods = [
-        F.struct(F.lit(length).alias("interval_minutes"), period_start("timestamp", length).alias("_start"))
-        for length in interval_minutes
-    ]
+
+    def period(length: int) -> Column:
+        start = time_of_second(period_number("timestamp", 60 * length) * (60 * length))
+        return F.struct(F.lit(length).alias("interval_minutes"), start.alias("_start"))
+
     return (
-        finest.select("*", F.inline(F.array(*periods)))
+        finest.select("*", F.inline(F.array(*map(period, interval_minutes))))
         .groupBy(SYMBOL, "interval_minutes", "_start")
         .agg(*_rolled_up_prices(), F.sum("bars").alias("bars"))
         .withColumnRenamed("_start", "timestamp")

@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions import indicators
+from closecast.functions.indicators import CLOSES, Prices
 from closecast.functions.numbers import all_finite, floor_share
 from closecast.functions.times import second_number, time_of_second
+from closecast.operators.indicators import with_price_columns
 from closecast.operators.ranks import nth_smallest
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, DELIVERED_FEATURES, FEATURES
@@ -26,23 +27,15 @@ def complete_bars(bars: DataFrame) -> DataFrame:
     return bars.where(all_finite(DELIVERED_FEATURES) & (F.col("close") != 0))
 
 
-def label_column(window: WindowSpec) -> dict[str, Column]:
-    """``label``: the next close of the series, however much later that is."""
-    return {"label": indicators.next_price(F.col("close"), window)}
-
-
-def indicator_and_label_columns(window: WindowSpec) -> dict[str, Column]:
-    return indicators.model_indicators(F.col("close"), window) | label_column(window)
-
-
 def with_label(bars: Series) -> DataFrame:
-    """Add the value that the model learns. A series' last bar keeps its own close; a lone bar has no label."""
-    return bars.windowed(label_column, before=1, after=1).rows
+    """Add ``label``, the next close. A series' last bar keeps its own close; a lone bar has no label."""
+    closes = Prices(lookback=1)
+    return with_price_columns(bars, {"label": closes.label()}, closes)
 
 
 def with_indicators_and_label(bars: Series) -> DataFrame:
     """Add the four indicators and the label in one pass."""
-    return bars.windowed(indicator_and_label_columns, before=indicators.LOOKBACK, after=1).rows
+    return with_price_columns(bars, CLOSES.model_indicators() | {"label": CLOSES.label()})
 
 
 def split_each_series(bars: Series, train_share: Fraction = TRAIN_SHARE) -> Series:

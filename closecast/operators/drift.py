@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions import indicators
+from closecast.functions.indicators import CLOSES, RSI_PERIOD
 from closecast.functions.numbers import mean_absolute_gap
 from closecast.operators.dataset import feature_name, feature_values
 from closecast.operators.joins import join_per_symbol
 from closecast.operators.messages import first_per_bar_time
 from closecast.operators.ranks import exact_quantiles
 from closecast.operators.series import Series
-from closecast.schemas import FEATURES, INDICATORS, SYMBOL
+from closecast.schemas import FEATURES, SYMBOL
 from closecast.sources.folders import materialize
 
 DRIFT_BINS = 10
@@ -22,19 +22,14 @@ _BIN_PRIOR = 0.5
 
 def supplied_indicator_gaps(timed_bars: DataFrame) -> DataFrame:
     """Per symbol and indicator: the senders' values against those computed from the same closes, after warm-up."""
-
-    def comparisons(window) -> dict[str, Column]:
-        computed = indicators.model_indicators(F.col("close"), window)
-        pairs = [
-            F.struct(F.lit(name).alias("indicator"), F.col(name).alias("supplied"), computed[name].alias("computed"))
-            for name in INDICATORS
-        ]
-        return {"_pairs": F.when(F.row_number().over(window) >= indicators.RSI_PERIOD, F.array(*pairs))}
-
+    pairs = [
+        F.struct(F.lit(name).alias("indicator"), F.col(name).alias("supplied"), computed.alias("computed"))
+        for name, computed in CLOSES.model_indicators().items()
+    ]
+    series = Series.on_grid(first_per_bar_time(timed_bars), "bar_time").with_neighbours()
     return (
-        Series.on_grid(first_per_bar_time(timed_bars), "bar_time")
-        .windowed(comparisons, indicators.LOOKBACK)
-        .rows.select(SYMBOL, F.inline("_pairs"))
+        series.rows.where(CLOSES.has_rows(RSI_PERIOD))
+        .select(SYMBOL, F.inline(F.array(*pairs)))
         .where(F.col("computed").isNotNull())
         .groupBy(SYMBOL, "indicator")
         .agg(

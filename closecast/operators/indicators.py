@@ -1,11 +1,13 @@
 """Indicators over whole tables of series."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.functions import indicators
+from closecast.functions.indicators import CLOSES, RSI_PERIOD, Prices, Stretch
+from closecast.operators.rows import with_computed_once
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, SYMBOL
 
@@ -14,40 +16,62 @@ OVERBOUGHT_ABOVE = 70
 OVERSOLD_BELOW = 30
 
 
-def with_indicators(series: Series, price: str = "close") -> DataFrame:
-    """Set ``returns``, ``volatility``, ``rsi`` and ``ma_5`` from the series' prices."""
-    return series.windowed(lambda window: indicators.model_indicators(F.col(price), window), indicators.LOOKBACK).rows
+def with_price_columns(series: Series, columns: dict[str, Column], prices: Prices = CLOSES) -> DataFrame:
+    """Add ``columns``, which are made by the methods of ``prices``."""
+    return with_computed_once(series.with_neighbours(prices).rows, columns).drop(*prices.helpers)
 
 
-def sweep(bars: Series, periods: Sequence[int] = SWEEP_PERIODS) -> DataFrame:
-    """Moving average, volatility and RSI for every bar and period. All periods share one pass over the series."""
-    close = F.col("close")
+def with_indicators(series: Series, prices: Prices = CLOSES) -> DataFrame:
+    """Set ``returns``, ``volatility``, ``rsi`` and ``ma_5``."""
+    return with_price_columns(series, prices.model_indicators(), prices)
 
-    def per_period(window: WindowSpec) -> dict[str, Column]:
-        results = [
-            F.struct(
-                F.lit(period).alias("period_bars"),
-                indicators.moving_average(close, window, period).alias("moving_average"),
-                indicators.volatility(close, window, period).alias("volatility"),
-                indicators.rsi(close, window, period).alias("rsi"),
-            )
-            for period in periods
-        ]
-        return {"_results": F.array(*results)}
 
-    return bars.windowed(per_period, before=max(periods)).rows.select(*BAR_KEY, F.inline("_results"))
+def sweep(bars: Series, periods: Sequence[int] = SWEEP_PERIODS) -> DataFrame:
+    """Moving average, volatility and RSI for every bar and each period of at least 2 bars.
+
+    Every row first sums up the block of rows that ends in it. A long period is then a few such blocks and a short rest,
+    so the work per row grows with the square root of the longest period.
+    """
+    block_rows = math.isqrt(max(periods)) + 1
+    closes, block = Prices(lookback=block_rows), Stretch.in_columns(block_rows, "_block")
+
+    def block_ages(period: int) -> range:
+        return range(period % block_rows, period, block_rows)
+
+    def result(period: int) -> Column:
+        rest = [Stretch.in_columns(period % block_rows, f"_rest_{period}")] if period % block_rows else []
+        whole = Stretch.joined([Stretch.in_columns(block_rows, f"_block_{age}") for age in block_ages(period)] + rest)
+        return F.struct(
+            F.lit(period).alias("period_bars"),
+            F.nanvl(F.expr(whole.mean), "_first").alias("moving_average"),
+            whole.volatility().alias("volatility"),
+            whole.rsi().alias("rsi"),
+        )
+
+    ending_here = closes.last(block_rows).columns("_block")
+    for period in periods:
+        if period % block_rows:
+            ending_here |= closes.last(period % block_rows).columns(f"_rest_{period}")
+    ages = sorted({age for period in periods for age in block_ages(period)})
+    earlier = {
+        name: F.lag(measure, age, math.nan) for age in ages for name, measure in block.columns(f"_block_{age}").items()
+    }
+
+    def with_blocks(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rows = rows.withColumns(closes.neighbours(window) | {"_first": F.first("close").over(window)})
+        return rows.withColumns(ending_here).withColumns({name: lag.over(window) for name, lag in earlier.items()})
+
+    blocks = bars.over_window(with_blocks, before=max(periods)).rows
+    return blocks.select(*BAR_KEY, F.inline(F.array(*map(result, periods))))
 
 
 def rsi_zone_episodes(bars: Series, above: float = OVERBOUGHT_ABOVE, below: float = OVERSOLD_BELOW) -> DataFrame:
     """The longest runs of consecutive bars that RSI marks as overbought or oversold. Warm-up bars have no zone."""
-
-    def warm_rsi(window: WindowSpec) -> dict[str, Column]:
-        is_warm = F.row_number().over(window) >= indicators.RSI_PERIOD
-        return {"extreme_rsi": F.when(is_warm, indicators.rsi(F.col("close"), window))}
+    rated = bars.with_neighbours().with_columns({"extreme_rsi": F.when(CLOSES.has_rows(RSI_PERIOD), CLOSES.rsi())})
 
     # Each bar starts as an episode of its own. The side is 1 when overbought, -1 when oversold and otherwise 0.
     rsi, side = F.col("extreme_rsi"), F.col("_side")
-    single_bars = bars.windowed(warm_rsi, indicators.LOOKBACK).with_columns(
+    single_bars = rated.with_columns(
         {
             "_side": F.when(rsi > above, 1).when(rsi < below, -1).otherwise(0),
             "episode_end": F.col("timestamp"),

@@ -8,7 +8,7 @@ from closecast.functions.numbers import all_finite
 from closecast.functions.times import from_wire_time, to_wire_time
 from closecast.operators.dataset import is_complete
 from closecast.operators.history import in_bar_layout
-from closecast.operators.rows import lowest_per_key
+from closecast.operators.rows import lowest_per_key, with_computed_once
 from closecast.schemas import BAR_MESSAGE, SYMBOL, MessageLayout
 
 MALFORMED, MISSING_FIELD, NON_FINITE = "malformed", "missing_field", "non_finite"
@@ -29,23 +29,16 @@ def decode(messages: DataFrame, layout: MessageLayout) -> DataFrame:
 
     Extra fields are ignored, and a non-string in a text field gives its JSON text.
     """
-    text, parsed = json_text.utf8_text("value"), F.col("_parsed")
-    is_corrupt = parsed[json_text.CORRUPT].isNotNull()
-    is_object = (
-        parsed.isNotNull() & (~is_corrupt | json_text.starts_with_object(text)) & json_text.nothing_follows_object(text)
-    )
-    is_blank = F.col("value").isNull() | (parsed.isNull() & text.isNotNull())
     reason = (
-        F.when(~is_blank & (~F.col("_is_object") | is_corrupt), MALFORMED)
-        .when(F.expr(" OR ".join(f"`{name}` IS NULL" for name in layout.fields)), MISSING_FIELD)
-        .when(~all_finite(layout.numbers), NON_FINITE)
+        F.when(F.col("_is_malformed"), MALFORMED)
+        .when(F.expr(" OR ".join(f"_parsed.`{name}` IS NULL" for name in layout.fields)), MISSING_FIELD)
+        .when(~all_finite(f"_parsed.{name}" for name in layout.numbers), NON_FINITE)
     )
+    fields = {name: F.expr(f"_parsed.`{name}`") for name in layout.fields}
     return (
-        messages.withColumn("_parsed", json_text.evaluated_once(json_text.parse_object(text, layout.ddl)))
-        .withColumn("_is_object", json_text.evaluated_once(is_object))
-        .selectExpr("*", *(f"IF(_is_object, _parsed.`{name}`, NULL) AS `{name}`" for name in layout.fields))
-        .withColumn("reject_reason", reason)
-        .drop("_parsed", "_is_object")
+        messages.select("*", json_text.read_object("value", layout.ddl).alias("_parsed", "_is_malformed"))
+        .withColumns(fields | {"reject_reason": reason})
+        .drop("_parsed", "_is_malformed")
     )
 
 
@@ -71,7 +64,7 @@ def valid_messages(messages: DataFrame, layout: MessageLayout) -> DataFrame:
 
 def with_bar_time(decoded: DataFrame) -> DataFrame:
     """Add ``bar_time``, the message's timestamp as a time; null unless it is a real time in wire form."""
-    return decoded.withColumn("bar_time", json_text.evaluated_once(from_wire_time("timestamp")))
+    return with_computed_once(decoded, {"bar_time": from_wire_time("timestamp")})
 
 
 def timed_messages(messages: DataFrame, layout: MessageLayout) -> DataFrame:
@@ -106,7 +99,7 @@ def field_profile(messages: DataFrame, layout: MessageLayout) -> DataFrame:
     """
     text, names, place = json_text.utf8_text("value"), F.map_keys("members"), F.col("place")
     objects = (
-        messages.withColumn("members", json_text.evaluated_once(json_text.tagged_members(text)))
+        with_computed_once(messages, {"members": json_text.tagged_members(text)})
         .where(F.col("members").isNotNull() & json_text.nothing_follows_object(text))
         .select("msg_offset", "members", (F.size(F.array_distinct(names)) < F.size(names)).alias("has_repeats"))
     )

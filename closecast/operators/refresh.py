@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.functions.indicators import LOOKBACK
-from closecast.operators.dataset import indicator_and_label_columns, with_indicators_and_label
+from closecast.functions.indicators import CLOSES, LOOKBACK
+from closecast.operators.dataset import with_indicators_and_label
 from closecast.operators.history import current_bars, is_usable_bar, latest_versions
 from closecast.operators.rows import highest_per_key
 from closecast.operators.series import Series
@@ -109,7 +109,8 @@ class FeatureStore:
 
         def columns(window: WindowSpec) -> dict[str, Column]:
             is_affected = F.max("_changed").over(window.rowsBetween(-LOOKBACK, 1))
-            return indicator_and_label_columns(window) | {"_affected": is_affected}
+            return CLOSES.neighbours(window) | {"_affected": is_affected}
 
-        computed = Series.on_grid(stretches).windowed(columns, before=LOOKBACK, after=1).rows
-        return computed.where("_affected").drop("_changed", "_affected")
+        affected = Series.on_grid(stretches).windowed(columns, before=LOOKBACK, after=1).rows.where("_affected")
+        computed = affected.withColumns(CLOSES.model_indicators() | {"label": CLOSES.label()})
+        return computed.drop("_changed", "_affected", *CLOSES.helpers)

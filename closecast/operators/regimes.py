@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, WindowSpec
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from closecast.functions import indicators
-from closecast.operators.dataset import indicator_and_label_columns
+from closecast.functions.indicators import CLOSES, RSI_PERIOD
 from closecast.operators.series import Series
 from closecast.sources.folders import cached
 
@@ -22,12 +21,13 @@ def regimes(bars: Series, centres: Centres = START_CENTRES, iterations: int = IT
 
     A bar past warm-up is the point (RSI / 100, volatility as a percentage of its close, at most 1).
     """
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return indicator_and_label_columns(window) | {"_warm": F.row_number().over(window) >= indicators.RSI_PERIOD}
-
-    warm = bars.windowed(columns, before=indicators.LOOKBACK, after=1).rows.where("_warm AND close > 0")
-    points = warm.selectExpr("rsi / 100 AS x", "least(1D, 100 * volatility / close) AS y", "abs(label - close) AS miss")
+    close = F.col("close")
+    warm = bars.with_neighbours().rows.where(CLOSES.has_rows(RSI_PERIOD) & (close > 0))
+    points = warm.select(
+        (CLOSES.rsi() / 100).alias("x"),
+        F.least(F.lit(1.0), 100 * CLOSES.volatility() / close).alias("y"),
+        F.abs(CLOSES.label() - close).alias("miss"),
+    )
     with cached(points):
         for _ in range(iterations):
             found = _assign(points, centres)

@@ -1,6 +1,6 @@
-"""Choosing one row per key.
+"""Small building blocks on rows.
 
-These are aggregations rather than window filters, so repeats collapse before the shuffle, however many there are.
+One row per key is chosen by aggregation rather than by a window filter, so repeats collapse before the shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,6 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Set costly columns through a one-row generator, so that the optimizer cannot copy them into later filters."""
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def highest_per_key(rows: DataFrame, keys: Sequence[str], by: Column | str) -> DataFrame:
     """Each key's row with the highest ``by``. Rows that tie in ``by`` must be copies."""
     return _one_per_key(rows, keys, lambda name: F.max_by(name, by))

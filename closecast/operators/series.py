@@ -13,7 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closecast.functions.times import SECONDS_PER_DAY, period_number
+from closecast.functions.indicators import CLOSES, Prices
+from closecast.functions.times import days_number
 from closecast.schemas import SYMBOL
 
 CHUNK = "_chunk"
@@ -39,7 +40,7 @@ class Series:
 
         The calendar bounds a chunk: a week holds at most 10,080 minute bars.
         """
-        return cls(rows.withColumn(CHUNK, period_number(time, chunk_days * SECONDS_PER_DAY)), (time, *ties))
+        return cls(rows.withColumn(CHUNK, days_number(time, chunk_days)), (time, *ties))
 
     @classmethod
     def of_events(cls, rows: DataFrame, order: Sequence[str], chunk_rows: int = CHUNK_EVENTS) -> Series:
@@ -76,21 +77,31 @@ class Series:
         return replace(self, chunked=self.chunked.withColumns(columns))
 
     def windowed(self, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int = 0) -> Series:
-        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead.
+        """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
+        return self.over_window(lambda rows, window: rows.withColumns(columns(window)), before, after)
+
+    def with_neighbours(self, prices: Prices = CLOSES) -> Series:
+        """Add the helper columns from which ``prices`` computes indicators and labels."""
+        return self.windowed(prices.neighbours, before=prices.lookback, after=1)
+
+    def over_window(self, extend: Callable[[DataFrame, WindowSpec], DataFrame], before: int, after: int = 0) -> Series:
+        """Let ``extend`` add columns that depend on at most ``before`` earlier and ``after`` later rows.
 
         The result equals that of one window per symbol. Rows deep enough in their chunk are computed there. The others
-        are computed on the *seams*: the series with the middle of every chunk left out. Row numbers in ``columns`` are
-        true up to ``before + 1`` and at least that afterwards, which is enough to recognise the warm-up.
+        are computed on the *seams*: the series with the middle of every chunk left out.
         """
-        from_start = F.row_number().over(self.within_chunk)
-        size = F.count("*").over(self.within_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        placed = self.chunked.withColumns({"_from_start": from_start, "_from_end": size - from_start + 1})
-        is_deep = (F.col("_from_start") > before) & (F.col("_from_end") > after)
-
-        deep = placed.withColumns(columns(self.within_chunk)).where(is_deep)
-        seams = placed.where(F.least("_from_start", "_from_end") <= before + after)
-        edges = seams.withColumns(columns(Window.partitionBy(SYMBOL).orderBy(*self.order))).where(~is_deep)
-        return replace(self, chunked=deep.union(edges).drop("_from_start", "_from_end"))
+
+        def has_room(back: int, ahead: int) -> Column:
+            first, last = (F.lead(self.order[0], step).over(self.within_chunk) for step in (-back, ahead))
+            return first.isNotNull() & last.isNotNull()
+
+        # Asking for the shuffle here makes it the same in both branches, so that Spark runs it once.
+        chunks, reach = self.chunked.repartition(SYMBOL, CHUNK), before + after
+        deep = extend(chunks, self.within_chunk).withColumn("_deep", has_room(before, after)).where("_deep")
+        placed = chunks.withColumns({"_deep": has_room(before, after), "_middle": has_room(reach, reach)})
+        seams = placed.where("NOT _middle").drop("_middle")
+        edges = extend(seams, Window.partitionBy(SYMBOL).orderBy(*self.order)).where("NOT _deep")
+        return replace(self, chunked=deep.unionByName(edges).drop("_deep"))
 
     def numbered(self) -> Series:
         """Add ``row_no``, a row's position in its series from 1, and ``series_rows``, the series' length."""

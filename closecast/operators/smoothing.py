@@ -9,7 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.functions import indicators
+from closecast.functions.indicators import MOVING_AVERAGE_PERIOD, RSI_PERIOD, Prices, strength_index
+from closecast.operators.indicators import with_price_columns
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, SYMBOL
 
@@ -20,16 +21,15 @@ BLOCK_ROWS = 256
 _DOUBLE_DECADES = 632
 
 
-def smoothed(
-    bars: Series, ema_period: int = indicators.MOVING_AVERAGE_PERIOD, rsi_period: int = indicators.RSI_PERIOD
-) -> DataFrame:
+def smoothed(bars: Series, ema_period: int = MOVING_AVERAGE_PERIOD, rsi_period: int = RSI_PERIOD) -> DataFrame:
     """Each bar's exponential moving average and RSI with Wilder's smoothing. Periods are at least 2.
 
     The average starts at the first close. Wilder's means start as the plain means of the first ``rsi_period`` moves.
     """
     close, row_no = F.col("close"), F.col("row_no")
     ema_decay, rsi_decay = 1 - 2 / (ema_period + 1), 1 - 1 / rsi_period
-    moves = bars.numbered().windowed(lambda window: {"_move": indicators.price_change(close, window)}, before=1).rows
+    closes = Prices(lookback=1)
+    moves = with_price_columns(bars.numbered(), {"_move": closes.change()}, closes)
 
     # The first moves are scaled up by the decay they are about to suffer, so that they enter with equal weights.
     move_weight = F.pow(rsi_decay, F.least(row_no - rsi_period, F.lit(0))) / rsi_period
@@ -37,11 +37,11 @@ def smoothed(
         *BAR_KEY,
         row_no,
         F.when(row_no == 1, close).otherwise(close * (1 - ema_decay)).alias("_ema"),
-        (indicators.gain(F.col("_move")) * move_weight).alias("_gain"),
-        (indicators.gain(-F.col("_move")) * move_weight).alias("_loss"),
+        (F.expr("greatest(_move, 0)") * move_weight).alias("_gain"),
+        (F.expr("greatest(-_move, 0)") * move_weight).alias("_loss"),
     )
     sums = decayed_sums(terms, {"_ema": ema_decay, "_gain": rsi_decay, "_loss": rsi_decay})
-    rsi = F.when(row_no >= rsi_period, indicators.strength_index(F.col("_gain"), F.col("_loss"))).otherwise(0.0)
+    rsi = F.when(row_no >= rsi_period, strength_index(F.col("_gain"), F.col("_loss"))).otherwise(0.0)
     return sums.select(*BAR_KEY, F.col("_ema").alias(f"ema_{ema_period}"), rsi.alias("wilder_rsi"))
 
 

@@ -1,13 +1,12 @@
 """Technical indicators for every symbol."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from closecast.functions import indicators
+from closecast.functions.indicators import CLOSES, RSI_PERIOD, Prices
 from closecast.functions.times import MINUTES_PER_HOUR
 from closecast.operators.feeds import distinct_events, traded_closes
 from closecast.operators.history import in_bar_layout
-from closecast.operators.indicators import rsi_zone_episodes, sweep, with_indicators
+from closecast.operators.indicators import rsi_zone_episodes, sweep, with_indicators, with_price_columns
 from closecast.operators.regimes import regimes
 from closecast.operators.series import CHUNK_DAYS, Series
 from closecast.operators.smoothing import smoothed
@@ -18,44 +17,39 @@ from closecast.sources.stored import VersionedTable
 from closecast.sources.tables import read_table
 
 
-def _closes_with(bars: Series, before: int, **formulas) -> DataFrame:
-    """Each bar's key and close, with the named indicator formulas applied to the closes."""
-    close = F.col("close")
-    computed = bars.windowed(lambda window: {name: formula(close, window) for name, formula in formulas.items()}, before)
-    return computed.rows.select(*BAR_KEY, close, *formulas)
+def _closes_with(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
+    return with_price_columns(inputs.series(spark, data_dir), columns).select(*BAR_KEY, "close", *columns)
 
 
 def price_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's change in close since its symbol's previous bar; 0 on the first."""
-    return _closes_with(inputs.series(spark, data_dir), before=1, delta=indicators.price_change)
+    return _closes_with(spark, data_dir, delta=CLOSES.change())
 
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return as the model defines it: the change in close divided by the current close."""
-    return _closes_with(inputs.series(spark, data_dir), before=1, returns=indicators.returns)
+    return _closes_with(spark, data_dir, returns=CLOSES.returns())
 
 
 def avg_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean upward and downward move over each bar's last 14, from which RSI is made."""
-    means = {"avg_gain": indicators.average_gain, "avg_loss": indicators.average_loss}
-    return _closes_with(inputs.series(spark, data_dir), before=indicators.RSI_PERIOD, **means).drop("close")
+    moves = CLOSES.last(RSI_PERIOD)
+    return _closes_with(spark, data_dir, avg_gain=moves.average_gain(), avg_loss=moves.average_loss()).drop("close")
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index, on plain means."""
-    return _closes_with(inputs.series(spark, data_dir), before=indicators.RSI_PERIOD, rsi=indicators.rsi)
+    return _closes_with(spark, data_dir, rsi=CLOSES.rsi())
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample standard deviation of each bar's last five closes."""
-    bars = inputs.series(spark, data_dir)
-    return _closes_with(bars, before=indicators.VOLATILITY_PERIOD - 1, volatility=indicators.volatility)
+    return _closes_with(spark, data_dir, volatility=CLOSES.volatility())
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each bar's last five closes; the symbol's first close until there are five."""
-    bars = inputs.series(spark, data_dir)
-    return _closes_with(bars, before=indicators.MOVING_AVERAGE_PERIOD - 1, ma_5=indicators.moving_average)
+    return _closes_with(spark, data_dir, ma_5=CLOSES.moving_average())
 
 
 def feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -73,7 +67,7 @@ def hourly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four indicators at every single trade."""
     trades = distinct_events(read_table(spark, data_dir, "trade_ticks"), "tick_id")
-    computed = with_indicators(Series.of_events(trades, ["ts", "tick_id"]), price="price")
+    computed = with_indicators(Series.of_events(trades, ["ts", "tick_id"]), Prices("price"))
     return computed.select("tick_id", SYMBOL, "ts", "price", *INDICATORS)
 
 

@@ -15,6 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def stream_files(spark: SparkSession, path: str, ddl: str, **options: str) -> DataFrame:
+    """The Parquet file at ``path``, or those that appear anywhere below it, as a stream."""
+    # A file stream accepts a single file only if it is named by a pattern.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(ddl).options(recursiveFileLookup="true", **options).parquet(f"{parent}{slash}{{{name}}}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The same table as a stream of its files. A file stream accepts a single file only if it is named by a pattern."""
-    return spark.readStream.schema(INPUT_TABLES[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
+    """An input table as a stream of its files."""
+    return stream_files(spark, f"{data_dir}/{table}.parquet", INPUT_TABLES[table])

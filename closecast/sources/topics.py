@@ -9,6 +9,7 @@ from closecast.functions.times import in_utc
 from closecast.schemas import ENVELOPE
 from closecast.sources.folders import Folder
 from closecast.sources.stored import AppendTable
+from closecast.sources.tables import stream_files
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
@@ -36,8 +37,7 @@ class FolderTopic:
         self._batches = AppendTable(folder, ENVELOPE)
 
     def stream(self, **options: str) -> DataFrame:
-        reader = self._folder.spark.readStream.schema(ENVELOPE).options(recursiveFileLookup="true", **options)
-        return reader.parquet(self._folder.path)
+        return stream_files(self._folder.spark, self._folder.path, ENVELOPE, **options)
 
     def read(self) -> DataFrame:
         return self._folder.spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(self._folder.path)
