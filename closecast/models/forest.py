@@ -120,7 +120,7 @@ class Forest:
             return pa.StructArray.from_arrays(list(measure(packed.value, trees.matrix(features))), names)
 
         # Marked non-deterministic only so that the optimizer never evaluates the walk twice.
-        walked = walk_forest.asNondeterministic()(*(F.col(name).cast("double") for name in self.features))
+        walked = walk_forest.asNondeterministic()(*(F.expr(f"double({name})") for name in self.features))
         return rows.withColumn("_walk", walked).withColumns({name: F.col("_walk")[name] for name in names}).drop("_walk")
 
     def _walk_by_joins(self, rows: DataFrame, measures: dict[str, Column]) -> DataFrame:

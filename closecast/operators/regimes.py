@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from closecast.functions.indicators import CLOSES, RSI_PERIOD
 from closecast.operators.series import Series
-from closecast.sources.folders import cached
+from closecast.sources.folders import staged
+from closecast.sources.tables import report_table
 
 # Weak or strong momentum, crossed with calm or volatile prices. A fixed start keeps regime numbers comparable.
 START_CENTRES = ((0.25, 0.1), (0.75, 0.1), (0.25, 0.5), (0.75, 0.5))
@@ -28,17 +29,17 @@ def regimes(bars: Series, centres: Centres = START_CENTRES, iterations: int = IT
         F.least(F.lit(1.0), 100 * CLOSES.volatility() / close).alias("y"),
         F.abs(CLOSES.label() - close).alias("miss"),
     )
-    with cached(points):
+    with staged(points) as stored:
         for _ in range(iterations):
-            found = _assign(points, centres)
+            found = _assign(stored, centres)
             centres = [(found[n].x, found[n].y) if n in found else centre for n, centre in enumerate(centres, 1)]
-        found = _assign(points, centres)
+        found = _assign(stored, centres)
     rows = [
         (number, *centre, *((found[number].bars, found[number].miss) if number in found else (0, None)))
         for number, centre in enumerate(centres, 1)
     ]
     layout = "regime int, centre_x double, centre_y double, bars bigint, naive_mae double"
-    return points.sparkSession.createDataFrame(rows, layout)
+    return report_table(points.sparkSession, rows, layout)
 
 
 def _assign(points: DataFrame, centres: Centres) -> dict[int, Row]:

@@ -7,6 +7,7 @@ meet in a per-symbol window.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -21,16 +22,21 @@ CHUNK = "_chunk"
 CHUNK_DAYS = 7
 CHUNK_EVENTS = 50_000
 
-# The most cut points that are broadcast, about 32 MB. Larger feeds get longer chunks, not more cuts.
-MAX_CUTS = 1_000_000
+# The most rows from which cut points are picked. Larger feeds get longer chunks, not more cuts.
+MAX_CANDIDATES = 1_000_000
+_CANDIDATES_PER_CUT = 8
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one ordered series per symbol, with a chunk number that never falls along a series."""
+    """Rows that form one ordered series per symbol, with a chunk number that never falls along a series.
+
+    ``is_cut`` is false when every series is known to be short enough for one chunk, so that nothing needs stitching.
+    """
 
     chunked: DataFrame
     order: tuple[str, ...]
+    is_cut: bool = True
 
     @classmethod
     def on_grid(
@@ -46,22 +52,21 @@ class Series:
     def of_events(cls, rows: DataFrame, order: Sequence[str], chunk_rows: int = CHUNK_EVENTS) -> Series:
         """A series of events, unique in ``order``, of which any number may share a day or an instant.
 
-        A hash elects about one row in ``chunk_rows`` to start a chunk, so chunks follow the data's density and come
-        out the same when a task is run again. Every row finds its chunk by binary search among its symbol's cuts.
+        Chunks of about ``chunk_rows`` follow the data's density. Finding where to cut takes one pass over the keys;
+        every row then finds its chunk by binary search among its symbol's cuts, which are few enough to broadcast.
         """
-        lot = F.shiftrightunsigned(F.xxhash64(SYMBOL, *order), 1)
-        elected = rows.select(SYMBOL, *order).where(lot <= (2**63 - 1) // chunk_rows)
-        cut_rows = elected.orderBy(lot).limit(MAX_CUTS).toArrow()
+        cut_rows = _cut_points(rows.select(SYMBOL, *order), order, chunk_rows).toArrow()
         chunked = rows.withColumn(CHUNK, F.lit(0))
-        if cut_rows.num_rows:
-            place = F.struct(*order)
-            cuts = rows.sparkSession.createDataFrame(cut_rows, elected.schema).groupBy(SYMBOL)
-            cuts = cuts.agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-            chunked = chunked.join(F.broadcast(cuts), SYMBOL, "left")
-            for power in reversed(range(cut_rows.num_rows.bit_length())):
-                further = F.col(CHUNK) + 2**power
-                is_reached = F.get("_cuts", further - 1) <= place
-                chunked = chunked.withColumn(CHUNK, F.when(is_reached, further).otherwise(F.col(CHUNK)))
+        if not cut_rows.num_rows:
+            return cls(chunked, tuple(order), is_cut=False)
+        place = F.struct(*order)
+        cuts = rows.sparkSession.createDataFrame(cut_rows, rows.select(SYMBOL, *order).schema).groupBy(SYMBOL)
+        chunked = chunked.join(F.broadcast(cuts.agg(F.sort_array(F.collect_list(place)).alias("_cuts"))), SYMBOL, "left")
+        most_cuts = max(Counter(cut_rows[SYMBOL].to_pylist()).values())
+        for power in reversed(range(most_cuts.bit_length())):
+            further = F.col(CHUNK) + 2**power
+            is_reached = F.get("_cuts", further - 1) <= place
+            chunked = chunked.withColumn(CHUNK, F.when(is_reached, further).otherwise(F.col(CHUNK)))
         return cls(chunked.select(*rows.columns, CHUNK), tuple(order))
 
     @property
@@ -76,6 +81,9 @@ class Series:
     def with_columns(self, columns: dict[str, Column]) -> Series:
         return replace(self, chunked=self.chunked.withColumns(columns))
 
+    def where(self, condition: Column) -> Series:
+        return replace(self, chunked=self.chunked.where(condition))
+
     def windowed(self, columns: Callable[[WindowSpec], dict[str, Column]], before: int, after: int = 0) -> Series:
         """Add window columns that look at most ``before`` rows back and ``after`` rows ahead."""
         return self.over_window(lambda rows, window: rows.withColumns(columns(window)), before, after)
@@ -90,6 +98,8 @@ class Series:
         The result equals that of one window per symbol. Rows deep enough in their chunk are computed there. The others
         are computed on the *seams*: the series with the middle of every chunk left out.
         """
+        if not self.is_cut:
+            return replace(self, chunked=extend(self.chunked, self.within_chunk))
 
         def has_room(back: int, ahead: int) -> Column:
             first, last = (F.lead(self.order[0], step).over(self.within_chunk) for step in (-back, ahead))
@@ -113,25 +123,31 @@ class Series:
         row_no = F.col("_before") + F.row_number().over(self.within_chunk)
         return self._carry(sizes, carried, {"row_no": row_no, "series_rows": F.col("_length")})
 
-    def running_max(self, name: str, value: Column, from_end: bool = False) -> Series:
-        """Add the greatest ``value`` from the start of the series, or from its end, through each row; nulls aside."""
-        direction = F.desc if from_end else F.asc
-        rows = Window.partitionBy(SYMBOL, CHUNK).orderBy(*map(direction, self.order))
-        chunks = earlier_chunks().orderBy(direction(CHUNK))
+    def running_max(self, name: str, value: Column) -> Series:
+        """Add the greatest ``value`` from the start of the series through each row, ignoring nulls."""
+        in_chunk = F.max(value).over(self._so_far)
+        if not self.is_cut:
+            return self.with_columns({name: in_chunk})
         peaks = self.chunked.groupBy(SYMBOL, CHUNK).agg(F.max(value).alias("_peak"))
-        peak = F.greatest("_before", F.max(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)))
-        return self._carry(peaks, {"_before": F.max("_peak").over(chunks)}, {name: peak})
+        carried = {"_before": F.max("_peak").over(earlier_chunks())}
+        return self._carry(peaks, carried, {name: F.greatest("_before", in_chunk)})
 
     def sum_after_first(self, name: str, value: Column) -> Series:
         """Add the sum of ``value`` from the second row of the series through each row; 0 on the first."""
-        opens = F.row_number().over(self.within_chunk) == 1
-        parted = self.with_columns({"_head": F.when(opens, value), "_rest": F.when(opens, 0).otherwise(value)})
-        totals = parted.chunked.groupBy(SYMBOL, CHUNK).agg(F.sum("_head").alias("_head"), F.sum("_rest").alias("_rest"))
-        head = F.when(F.count("*").over(earlier_chunks()) > 0, F.col("_head")).otherwise(0)
-        before = F.zeroifnull(F.sum(F.col("_head") + F.col("_rest")).over(earlier_chunks())) + F.col("_head")
-        total = F.col("_before") + F.sum("_rest").over(self.within_chunk.rowsBetween(Window.unboundedPreceding, 0))
-        summed = parted._carry(totals.withColumn("_head", head), {"_before": before}, {name: total})
-        return replace(summed, chunked=summed.chunked.drop("_head", "_rest"))
+        opens_chunk = F.row_number().over(self.within_chunk) == 1
+        in_chunk = F.sum(F.when(opens_chunk, 0).otherwise(value)).over(self._so_far)
+        if not self.is_cut:
+            return self.with_columns({name: in_chunk})
+        first, total = F.col("_first"), F.col("_total")
+        totals = self.chunked.groupBy(SYMBOL, CHUNK).agg(
+            F.min_by(value, F.struct(*self.order)).alias("_first"), F.sum(value).alias("_total")
+        )
+        before = F.sum(total).over(earlier_chunks()) - F.first(first).over(earlier_chunks())
+        return self._carry(totals, {"_opening": F.zeroifnull(before + first)}, {name: F.col("_opening") + in_chunk})
+
+    @property
+    def _so_far(self) -> WindowSpec:
+        return self.within_chunk.rowsBetween(Window.unboundedPreceding, 0)
 
     def _carry(self, totals: DataFrame, carried: dict[str, Column], columns: dict[str, Column]) -> Series:
         """Compute ``carried`` on a table with one row per chunk, hand it to the chunk's rows, and add ``columns``."""
@@ -165,6 +181,15 @@ def earlier_chunks() -> WindowSpec:
     return Window.partitionBy(SYMBOL).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _cut_points(keys: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
+    """The keys at which a new chunk starts: every eighth of the candidates that a hash elects, to even out the sizes."""
+    lot = F.shiftrightunsigned(F.xxhash64(*keys.columns), 1)
+    highest_lot = (2**63 - 1) // max(1, chunk_rows // _CANDIDATES_PER_CUT)
+    candidates = keys.where(lot <= highest_lot).orderBy(lot).limit(MAX_CANDIDATES)
+    numbered = candidates.withColumn("_number", F.row_number().over(Window.partitionBy(SYMBOL).orderBy(*order)))
+    return numbered.where(F.col("_number") % _CANDIDATES_PER_CUT == 0).drop("_number")
+
+
 def _fold_runs(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,13 +1,22 @@
-"""A Spark session with the settings that suit this library."""
+"""Starting a Spark session, and running independent actions in one at the same time."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One job generates more classes than the default of 100, so a stream would compile them anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than a small micro-batch takes to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +29,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """
     builder = SparkSession.builder.appName("closecast").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """The results of ``actions``, whose jobs share the cluster. All have ended before a failure is raised."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -108,13 +108,28 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else scratch_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared scratch space. Unlike a cache, the copy outlives any executor."""
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+def _written_to(scratch: Folder, rows: DataFrame) -> DataFrame:
+    path = (scratch / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into shared scratch space. Unlike a cache, the copy outlives any executor."""
+    return _written_to(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for jobs that never end: the scratch folder made here goes when the block is left."""
+    scratch = scratch_folder(rows.sparkSession)
+    try:
+        yield _written_to(scratch, rows)
+    finally:
+        scratch._file_system.delete(scratch._location, True)
+        scratch._file_system.cancelDeleteOnExit(scratch._location)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""

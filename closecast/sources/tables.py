@@ -1,6 +1,10 @@
 """The input tables, always read with their fixed schemas."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from closecast.schemas import INPUT_TABLES
 
@@ -15,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, f"{data_dir}/{table}.parquet", table)
 
 
+def report_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """One or a few rows of findings as a DataFrame. Going through Arrow spares the start of Python workers."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], schema.names), schema)
+
+
 def stream_files(spark: SparkSession, path: str, ddl: str, **options: str) -> DataFrame:
     """The Parquet file at ``path``, or those that appear anywhere below it, as a stream."""
     # A file stream accepts a single file only if it is named by a pattern.

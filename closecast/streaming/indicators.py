@@ -1,6 +1,7 @@
 """Indicators computed live on the bar stream, by the very expressions that training uses."""
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,13 @@ from closecast.operators.ranks import top_rows
 from closecast.operators.rows import lowest_per_key
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INDICATORS, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
-from closecast.sources.folders import Folder, cached
+from closecast.session import run_together
+from closecast.sources.folders import Folder, staged
 from closecast.sources.stored import AppendTable, VersionedTable
 from closecast.sources.topics import Topic
 from closecast.streaming.job import StreamJob
 
 _CLOSE = "msg_offset bigint, stock_symbol string, bar_time timestamp_ntz, close double"
-_BEFORE_ALL_OFFSETS = -(2**63)
 
 
 class LiveSeriesJob(StreamJob):
@@ -44,24 +45,27 @@ class LiveSeriesJob(StreamJob):
     def emit(self, messages: DataFrame, batch_id: int) -> None:
         """Write a batch, which now has computed indicators and ``is_late``."""
 
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """The batch is staged rather than cached, since Spark does not reuse shuffles that start from a cache."""
+        if not self.recent_closes.has_batch(batch_id):
+            with staged(batch) as messages:
+                self.process(messages, batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.recent_closes.has_batch(batch_id):
-            return
-        remembered = self.recent_closes.read().withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS))
-        closes = remembered.union(accepted(batch).select(remembered.columns))
-        with cached(with_indicators(_on_time(closes))) as series:
-            computed = series.select("msg_offset", *INDICATORS, F.lit(False).alias("is_late"))
+        remembered = self.recent_closes.read()
+        with staged(with_indicators(_on_time(remembered, accepted(batch).select(remembered.columns)))) as series:
+            computed = series.where("is_new").select("msg_offset", *INDICATORS, F.lit(False).alias("is_late"))
             self.emit(batch.join(computed, "msg_offset", "left").fillna({"is_late": True}), batch_id)
             latest = top_rows(series, SYMBOL, [F.desc("bar_time")], LOOKBACK, "age")
             self.recent_closes.replace(latest.select(remembered.columns), {"batch_id": batch_id})
 
 
-def _on_time(closes: DataFrame) -> Series:
-    """The messages that came before every other message of their symbol with the same or a later time."""
-    earliness = F.bitwise_not("msg_offset")
-    firsts = Series.on_grid(lowest_per_key(closes, [SYMBOL, "bar_time"], "msg_offset"), "bar_time")
-    compared = firsts.running_max("_earliest", earliness, from_end=True)
-    return Series(compared.chunked.where(earliness == F.col("_earliest")).drop("_earliest"), compared.order)
+def _on_time(remembered: DataFrame, arrived: DataFrame) -> Series:
+    """The closes that, in order of arrival, were the first to reach a later ``bar_time`` for their symbol."""
+    closes = remembered.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
+    standing = F.struct("bar_time", ~F.col("is_new"), F.bitwise_not("msg_offset"))
+    arrivals = Series.of_events(closes, ["is_new", "msg_offset"])
+    return arrivals.running_max("_record", standing).where(standing == F.col("_record"))
 
 
 class LiveIndicators(LiveSeriesJob):
@@ -98,6 +102,7 @@ class IndicatorScorer(LiveSeriesJob):
     def emit(self, messages: DataFrame, batch_id: int) -> None:
         forest = self._registry.current()
         reason = F.coalesce("reject_reason", F.when(F.col("is_late"), "late").when(~is_complete(), "incomplete"))
-        with cached(messages.withColumn("reject_reason", reason)) as judged:
-            self._topic.send(encode(score(accepted(judged), forest), PREDICTION_MESSAGE), batch_id)
-            self.rejects.append(rejected(judged), batch_id)
+        judged = messages.withColumn("reject_reason", reason)
+        predictions = encode(score(accepted(judged), forest), PREDICTION_MESSAGE)
+        writes = [partial(self._topic.send, predictions, batch_id), partial(self.rejects.append, rejected(judged), batch_id)]
+        run_together(messages.sparkSession, writes)

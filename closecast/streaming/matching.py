@@ -7,6 +7,7 @@ from closecast.functions.times import period_start
 from closecast.operators.forecasts import target_minute
 from closecast.operators.messages import timed_messages
 from closecast.schemas import BAR_MESSAGE, PREDICTION_MESSAGE, SYMBOL
+from closecast.session import run_together
 from closecast.sources.folders import Folder
 from closecast.sources.stored import AppendTable, by_day
 from closecast.streaming.job import FirstSeen, StreamJob
@@ -48,8 +49,11 @@ class ForecastMatcher(StreamJob):
         new_bars = self._first_bars.add(batch.where("is_bar").drop("is_bar"), batch_id)
         bars_so_far = self._first_bars.table.read_beside(predictions, before_batch=batch_id + 1)
         waiting = self._waiting.read_beside(new_bars, before_batch=batch_id)
-        self.matches.append(_match(predictions, bars_so_far).union(_match(waiting, new_bars)), batch_id)
-        self._waiting.append(predictions.join(bars_so_far, _MINUTE, "left_anti"), batch_id)
+        writes = [
+            lambda: self.matches.append(_match(predictions, bars_so_far).union(_match(waiting, new_bars)), batch_id),
+            lambda: self._waiting.append(predictions.join(bars_so_far, _MINUTE, "left_anti"), batch_id),
+        ]
+        run_together(batch.sparkSession, writes)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("batch_id")

@@ -5,11 +5,21 @@ import pytest
 
 from closecast.session import build_session
 from closecast.sources.folders import Folder
+from tests.made_up import write_awkward_tables
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # A zone with daylight saving time shows up any expression that depends on the session's zone.
+    "spark.sql.session.timeZone": "America/New_York",
+    # The tests' jobs are too short to repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -20,6 +30,17 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> str:
+    """The smallest sample tables with made-up awkward rows added."""
+    return str(write_awkward_tables(data_root / "sf0.001", tmp_path_factory.mktemp("awkward")))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
