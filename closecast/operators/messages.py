@@ -35,11 +35,9 @@ def decode(messages: DataFrame, layout: MessageLayout) -> DataFrame:
         .when(~all_finite(f"_parsed.{name}" for name in layout.numbers), NON_FINITE)
     )
     fields = {name: F.expr(f"_parsed.`{name}`") for name in layout.fields}
-    return (
-        messages.select("*", json_text.read_object("value", layout.ddl).alias("_parsed", "_is_malformed"))
-        .withColumns(fields | {"reject_reason": reason})
-        .drop("_parsed", "_is_malformed")
-    )
+    parsed = messages.select("*", json_text.read_object("value", layout.ddl).alias("_parsed", "_is_malformed"))
+    # Inlined into a filter, the reason would make the optimizer derive one constraint per subset of the fields.
+    return with_computed_once(parsed, {"reject_reason": reason}).withColumns(fields).drop("_parsed", "_is_malformed")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -195,5 +195,9 @@ class RecordLog:
     def add(self, number: int, record: dict[str, Any]) -> None:
         self.folder.write_json(f"{number}.json", record)
 
+    def get(self, number: int) -> dict[str, Any]:
+        """One record, or an empty one if there is none of that number."""
+        return self.folder.read_json(f"{number}.json") if number in self else {}
+
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self._ddl).json(self.folder.path)

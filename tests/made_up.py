@@ -120,10 +120,15 @@ def _awkward_rows(draw: random.Random) -> dict[str, list]:
     return rows
 
 
-def write_awkward_tables(sample: Path, target: Path) -> Path:
-    """Copy the sample tables, adding rows that sit on boundaries, tie, repeat, arrive late or are broken."""
-    for name, rows in _awkward_rows(random.Random(7)).items():
+def write_tables(sample: Path, target: Path, added: dict[str, list]) -> Path:
+    """Copy the sample tables, with rows ``added`` by table name."""
+    for name in INPUT_TABLES:
         given = pq.read_table(sample / f"{name}.parquet")
-        added = pa.Table.from_pylist([dict(zip(given.column_names, row)) for row in rows], given.schema)
-        pq.write_table(pa.concat_tables([added, given]), target / f"{name}.parquet")
+        rows = [dict(zip(given.column_names, row)) for row in added.get(name, [])]
+        pq.write_table(pa.concat_tables([pa.Table.from_pylist(rows, given.schema), given]), target / f"{name}.parquet")
     return target
+
+
+def write_awkward_tables(sample: Path, target: Path) -> Path:
+    """Copy the sample tables, adding rows that sit on boundaries, tie, repeat, arrive late or are broken."""
+    return write_tables(sample, target, _awkward_rows(random.Random(7)))
