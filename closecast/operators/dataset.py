@@ -12,6 +12,7 @@ from closecast.operators.indicators import with_price_columns
 from closecast.operators.ranks import nth_smallest
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, DELIVERED_FEATURES, FEATURES
+from closecast.sources.folders import staged
 
 TRAIN, TEST = "train", "test"
 TRAIN_SHARE = Fraction(4, 5)
@@ -49,7 +50,8 @@ def split_at_one_time(bars: Series, train_share: Fraction = TRAIN_SHARE) -> Data
 
     ``label_crosses`` marks the training bars whose label comes from a test bar.
     """
-    second = nth_smallest(bars.rows, second_number("timestamp"), lambda count: int(count * train_share) + 1)
+    with staged(bars.rows.groupBy(second_number("timestamp").alias("second")).count()) as times:
+        second = nth_smallest(times, F.col("second"), lambda count: int(count * train_share) + 1, F.col("count"))
     cutoff = time_of_second(F.lit(second).cast("bigint"))
     paired = bars.windowed(lambda window: {"_next": F.lead("timestamp").over(window)}, before=0, after=1).rows
     is_early = F.col("timestamp") < cutoff

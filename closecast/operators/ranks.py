@@ -17,14 +17,17 @@ def top_rows(rows: DataFrame, group: str, order: Sequence[Column], count: int, r
     return ranked.where(F.col(rank) <= count)
 
 
-def nth_smallest(rows: DataFrame, value: Column, position: Callable[[int], int]) -> int | None:
+def nth_smallest(
+    rows: DataFrame, value: Column, position: Callable[[int], int], repeats: Column | None = None
+) -> int | None:
     """The whole number at ``position(n)``, counted from 1, among the n values in rising order; None if n is 0.
 
-    Each pass counts the values in a few thousand equal buckets and keeps the bucket that holds the position, so six
-    passes settle any 64-bit range and nothing is sorted.
+    A row stands for ``repeats`` equal values, by default one. Each pass counts the values in a few thousand equal
+    buckets and keeps the bucket that holds the position, so six passes settle any 64-bit range and nothing is sorted.
     """
-    values = rows.select(value.alias("value"))
-    summary = F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+    weight = F.lit(1) if repeats is None else repeats
+    values = rows.select(value.alias("value"), weight.alias("repeats")).dropna()
+    summary = F.zeroifnull(F.sum("repeats")), F.min("value"), F.max("value")
     size, low, high = values.agg(*summary).collect()[0]
     wanted = position(size)
     while low != high:

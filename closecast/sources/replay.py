@@ -12,12 +12,13 @@ from closecast.sources.folders import scratch_folder
 
 DEFAULT_BATCHES = 3
 _BATCH = "replay_batch"
+_MIN_FILE_ROWS = 10_000
 
 
 class Replay:
     """An archive cut into batches, which reach a file stream one at a time in the order of their ``batch`` number.
 
-    A batch is a folder of as many files as its size takes, so it is read in parallel like any other table. If
+    A batch is a folder of enough files to keep the cluster busy, and is read like any other table. If
     ``archive`` has columns that only serve to compute ``batch``, ``columns`` names the ones to play back.
     """
 
@@ -25,7 +26,9 @@ class Replay:
         folder = scratch_folder(archive.sparkSession)
         self._schema = archive.select(*columns).schema
         self._waiting, self._live = folder / "waiting", (folder / "live").create()
-        archive.select(*columns, batch.alias(_BATCH)).write.partitionBy(_BATCH).parquet(self._waiting.path)
+        files = DEFAULT_BATCHES * archive.sparkSession.sparkContext.defaultParallelism
+        writer = archive.select(*columns, batch.alias(_BATCH)).write.partitionBy(_BATCH)
+        writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, archive.count() // files + 1)).parquet(self._waiting.path)
         self.numbers = self._waiting.numbers(f"{_BATCH}=")
         self._pending = list(self.numbers)
 
