@@ -3,8 +3,8 @@
 One window fetches the neighbours, and everything after it is generated code. Sliding aggregates would add up their
 frame anew for every row and indicator, outside code generation. Periods count rows, not minutes, and include the row.
 
-Prices are finite, so NaN can stand for a row beyond the end of a series. It spreads through a formula as null would, but
-needs no checks, which keeps the generated methods small enough for the JVM to compile them.
+Prices are finite, so NaN can stand for a row beyond the end of a series. It spreads through a formula as null would,
+but needs no checks, which keeps the generated methods small enough for the JVM to compile them.
 """
 
 from __future__ import annotations

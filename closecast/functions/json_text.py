@@ -17,7 +17,7 @@ def utf8_text(name: str) -> Column:
 
 
 def read_object(name: str, ddl: str) -> Column:
-    """A generator of two columns: the fields ``ddl`` of the JSON object in a binary column, and whether it is malformed.
+    """A generator of two columns: the fields ``ddl`` of the JSON object in a binary column, and if it is malformed.
 
     Without exactly one UTF-8 object the fields are null, and the value is malformed unless it is null or blank. A field
     of the wrong type is null and makes the value malformed too. As a generator, the parse is never repeated.
@@ -29,7 +29,8 @@ def read_object(name: str, ddl: str) -> Column:
         is_object = parsed.isNotNull() & (~has_complaint | starts_with_object(text)) & nothing_follows_object(text)
         is_blank = text.isNull() | (parsed.isNull() & checked.isNotNull())
         as_read = F.struct(parsed.alias("fields"), has_complaint.alias("malformed"))
-        return F.when(is_object, as_read).otherwise(F.struct(F.lit(None).alias("fields"), (~is_blank).alias("malformed")))
+        unread = F.struct(F.lit(None).alias("fields"), (~is_blank).alias("malformed"))
+        return F.when(is_object, as_read).otherwise(unread)
 
     return F.inline(F.transform(F.array(F.from_json(checked, f"{ddl}, {_CORRUPT} string", _OPTIONS)), judge))
 

@@ -1,6 +1,5 @@
 """Tests and measures on numbers."""
 
-import math
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -45,7 +44,7 @@ def mean_gap_percent(estimate: str, truth: str) -> Column:
 def two_decimals(name: str) -> Column:
     """A price as text with two decimals, rounded half to even from its exact binary value.
 
-    The JVM's formatters start from a double's shortest decimal form and so round some prices the other way.
+    The JVM's formatters start from a double's shortest decimal form and so are a cent off for some prices.
     This one runs in Python and is meant for the few rows that people read.
     """
 

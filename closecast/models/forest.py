@@ -121,7 +121,8 @@ class Forest:
 
         # Marked non-deterministic only so that the optimizer never evaluates the walk twice.
         walked = walk_forest.asNondeterministic()(*(F.expr(f"double({name})") for name in self.features))
-        return rows.withColumn("_walk", walked).withColumns({name: F.col("_walk")[name] for name in names}).drop("_walk")
+        measured = {name: F.col("_walk")[name] for name in names}
+        return rows.withColumn("_walk", walked).withColumns(measured).drop("_walk")
 
     def _walk_by_joins(self, rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
         """Add aggregates over the leaves of each distinct feature vector. Salting spreads the busy upper nodes."""
@@ -138,6 +139,7 @@ class Forest:
             F.lit(-1).alias("_tested"),
             *(F.lit(0.0).alias(name) for name in ["_value", *credits]),
         )
+        credited = [f"{name} + IF(_tested = {i}, node_value - _value, 0) AS {name}" for i, name in enumerate(credits)]
         for _ in range(depth + 1):
             paths = paths.join(nodes, ["node_id", "_salt"]).selectExpr(
                 "_point",
@@ -145,7 +147,7 @@ class Forest:
                 "IF(_point[feature_index] <= threshold, left_id, right_id) AS node_id",
                 "feature_index AS _tested",
                 "node_value AS _value",
-                *(f"{name} + IF(_tested = {index}, node_value - _value, 0) AS {name}" for index, name in enumerate(credits)),
+                *credited,
             )
         measured = paths.groupBy("_point").agg(*(measure.alias(name) for name, measure in measures.items()))
         return rows.drop(*measures).join(measured, "_point").drop("_point")

@@ -18,7 +18,8 @@ def fit_ridge(training: DataFrame, penalty: float = PENALTY) -> Column:
     """
     names = [*FEATURES, "label"]
     # The mean of a constant column is taken exactly, so that its variance is 0 and not rounding noise.
-    means = training.selectExpr(*(f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in names)).collect()[0]
+    exact_means = [f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in names]
+    means = training.selectExpr(*exact_means).collect()[0]
     if means[-1] is None:
         raise NoTrainingRows("no complete, labelled bars to train on")
     centred = [f"({name} - {mean!r}D)" for name, mean in zip(names, means)]

@@ -52,7 +52,8 @@ class SymbolForests:
             return some.drop_columns("_slice").append_column("predicted_price", prices)
 
         layout = rows.withColumn("predicted_price", F.lit(None).cast("double")).schema
-        return sliced_rows.groupBy(SYMBOL, "_slice").cogroup(sliced_nodes.groupBy(SYMBOL, "_slice")).applyInArrow(score, layout)
+        paired = sliced_rows.groupBy(SYMBOL, "_slice").cogroup(sliced_nodes.groupBy(SYMBOL, "_slice"))
+        return paired.applyInArrow(score, layout)
 
     def evaluate(self, examples: DataFrame) -> DataFrame:
         """For each symbol with both training and test rows: its label range and its forest's test error."""
@@ -70,4 +71,5 @@ class SymbolForests:
         tested = self.predict(holdout_rows(examples)).groupBy(SYMBOL).agg(
             F.count("*").alias("test_rows"), *(measure.alias(name) for name, measure in measures.items())
         )
-        return trained.join(tested, SYMBOL).select(SYMBOL, "train_rows", "test_rows", "label_min", "label_max", *measures)
+        both = trained.join(tested, SYMBOL)
+        return both.select(SYMBOL, "train_rows", "test_rows", "label_min", "label_max", *measures)

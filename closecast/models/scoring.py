@@ -13,7 +13,7 @@ from closecast.operators.bars import HALF_SPREAD
 from closecast.operators.dataset import is_complete
 from closecast.operators.rows import first_of_new_keys
 from closecast.operators.series import Series
-from closecast.schemas import BAR_KEY, FEATURES, PREDICTION_MESSAGE, SYMBOL
+from closecast.schemas import BAR_KEY, PREDICTION_MESSAGE, SYMBOL
 from closecast.sources.folders import Folder
 from closecast.sources.stored import AppendTable
 
@@ -68,7 +68,8 @@ def forecast_ahead(bars: Series, forest: Forest, horizons: int = HORIZONS) -> Da
         return CLOSES.neighbours(window) | {"_next_hour": F.lead(hour).over(window)}
 
     indicators = CLOSES.model_indicators()
-    hour_ends = bars.windowed(columns, before=CLOSES.lookback, after=1).rows.where(~hour.eqNullSafe(F.col("_next_hour")))
+    neighboured = bars.windowed(columns, before=CLOSES.lookback, after=1).rows
+    hour_ends = neighboured.where(~hour.eqNullSafe(F.col("_next_hour")))
     paths = hour_ends.withColumns(indicators).where(is_complete())
     imagined_bar = dict(zip(CLOSES.recent, [predicted, *map(F.col, CLOSES.recent)])) | {
         "open": close,

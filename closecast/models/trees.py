@@ -28,7 +28,8 @@ def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
 def pack(nodes: pa.Table) -> dict[str, np.ndarray]:
     """A node table as arrays in which nodes point to each other by position."""
     nodes = nodes.sort_by("node_id")
-    children = [np.searchsorted(nodes["node_id"].to_numpy(), nodes[side].to_numpy()) for side in ("right_id", "left_id")]
+    ids = nodes["node_id"].to_numpy()
+    children = [np.searchsorted(ids, nodes[side].to_numpy()) for side in ("right_id", "left_id")]
     return {
         "depth": nodes["node_depth"].to_numpy(),
         "feature": nodes["feature_index"].to_numpy().astype(np.intp),
@@ -71,7 +72,7 @@ def path_credits(forest: dict[str, np.ndarray], feature_count: int) -> np.ndarra
 
 
 def grow(examples: np.ndarray, tree_ids: Sequence[int], max_depth: int, seed: int) -> pa.Table:
-    """The nodes of regression trees, each grown on its own bootstrap draw. The last column of ``examples`` is the label.
+    """The nodes of regression trees, each grown on its own bootstrap draw. The examples' last column is the label.
 
     A tree depends only on the examples, the seed and its id: not on their order, nor on the trees grown beside it.
     """

@@ -24,7 +24,7 @@ def is_complete() -> Column:
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:
-    """The current bars that are complete, found without computing indicators: only a zero close leaves one undefined."""
+    """The complete current bars, found without computing indicators: only a zero close leaves one undefined."""
     return bars.where(all_finite(DELIVERED_FEATURES) & (F.col("close") != 0))
 
 

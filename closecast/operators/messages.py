@@ -47,7 +47,8 @@ def accepted(decoded: DataFrame) -> DataFrame:
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The decoded messages with a reject reason, with their original bytes."""
-    return decoded.where(F.col("reject_reason").isNotNull()).select("msg_offset", "broker_time", "reject_reason", "value")
+    invalid = decoded.where(F.col("reject_reason").isNotNull())
+    return invalid.select("msg_offset", "broker_time", "reject_reason", "value")
 
 
 def without_accepted_bytes(decoded: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ SPIKE_TOLERANCE = 0.1
 
 
 def quality_report(history: DataFrame) -> DataFrame:
-    """Per symbol: how its raw rows divide into copies, unusable, superseded and current ones, and the latter's flaws."""
+    """Per symbol: its rows divided into copies, unusable, superseded and current ones, and the flaws of the last."""
     flaws = {
         "non_positive_closes": F.col("close") <= 0,
         "inverted_ranges": all_finite(["high", "low"]) & (F.col("high") < F.col("low")),
@@ -58,10 +58,11 @@ def gaps(bars: DataFrame) -> DataFrame:
 
 
 def spikes(bars: Series, neighbours: int = SPIKE_NEIGHBOURS, tolerance: float = SPIKE_TOLERANCE) -> DataFrame:
-    """Closes that stray by more than ``tolerance`` from the median of themselves and ``neighbours`` bars either side."""
+    """Closes more than ``tolerance`` off the median of themselves and ``neighbours`` bars on either side."""
 
     def nearby_closes(window: WindowSpec) -> dict[str, Column]:
-        return {"_nearby": F.array(*(F.lead("close", step).over(window) for step in range(-neighbours, neighbours + 1)))}
+        steps = range(-neighbours, neighbours + 1)
+        return {"_nearby": F.array(*(F.lead("close", step).over(window) for step in steps))}
 
     # Nulls sort first, so the first item tells whether every neighbour exists.
     ordered = F.sort_array("_nearby")

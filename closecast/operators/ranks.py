@@ -51,7 +51,8 @@ def exact_quantiles(
     """
 
     def with_count_below(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        return counts.withColumn("below", F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count"))
+        up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
+        return counts.withColumn("below", up_to_here - F.col("count"))
 
     holds_position = (F.col("position") - F.col("below")).between(1, F.col("count"))
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)

@@ -61,7 +61,8 @@ class Series:
             return cls(chunked, tuple(order), is_cut=False)
         place = F.struct(*order)
         cuts = rows.sparkSession.createDataFrame(cut_rows, rows.select(SYMBOL, *order).schema).groupBy(SYMBOL)
-        chunked = chunked.join(F.broadcast(cuts.agg(F.sort_array(F.collect_list(place)).alias("_cuts"))), SYMBOL, "left")
+        cut_lists = cuts.agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+        chunked = chunked.join(F.broadcast(cut_lists), SYMBOL, "left")
         most_cuts = max(Counter(cut_rows[SYMBOL].to_pylist()).values())
         for power in reversed(range(most_cuts.bit_length())):
             further = F.col(CHUNK) + 2**power
@@ -182,7 +183,7 @@ def earlier_chunks() -> WindowSpec:
 
 
 def _cut_points(keys: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
-    """The keys at which a new chunk starts: every eighth of the candidates that a hash elects, to even out the sizes."""
+    """The keys at which a chunk starts: every eighth of the candidates that a hash elects, to even out the sizes."""
     lot = F.shiftrightunsigned(F.xxhash64(*keys.columns), 1)
     highest_lot = (2**63 - 1) // max(1, chunk_rows // _CANDIDATES_PER_CUT)
     candidates = keys.where(lot <= highest_lot).orderBy(lot).limit(MAX_CANDIDATES)

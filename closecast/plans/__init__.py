@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of input tables.
 
 Every public function of the modules here takes ``(spark, data_dir)`` and returns its result as a DataFrame. A job that
-stores something also takes ``output``, the folder to keep it in; without one it uses scratch space that lasts as long as
-the application. ``sql/`` states the same results in plain single-machine SQL, which the tests compare them with.
+stores something also takes ``output``, the folder to keep it in; without one it uses scratch space that lasts as long
+as the application. ``sql/`` states the same results in plain single-machine SQL, which the tests compare them with.
 """

@@ -23,7 +23,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bar's side of one cutoff time for all symbols, so that none trains on a period in which another is tested."""
+    """Each bar's side of one cutoff time, so that no symbol trains on a period in which another is tested."""
     split = dataset.split_at_one_time(inputs.series(spark, data_dir))
     return split.select(*BAR_KEY, "cutoff", "split", "label_crosses")
 

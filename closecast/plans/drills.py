@@ -51,7 +51,8 @@ def _run_into(failure: type[Exception], scorer: Scorer, stream: DataFrame) -> No
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score half of the topic and stop, restart on the rest, then restart on nothing; no bar is lost or repeated."""
     folder, messages = output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
-    registry, warehouse = inputs.registry_with_newest(data_dir, folder), AppendTable(folder / "warehouse", WAREHOUSE_ROW)
+    registry = inputs.registry_with_newest(data_dir, folder)
+    warehouse = AppendTable(folder / "warehouse", WAREHOUSE_ROW)
     halves = Replay(messages, F.when(_after_first_share(messages, 2), 2).otherwise(1))
     for run_no in (1, 2, 3):
         halves.release(up_to=run_no)

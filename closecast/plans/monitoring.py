@@ -12,7 +12,8 @@ from closecast.sources.stored import VersionedTable
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.settled(first_per_bar_time(inputs.timed_predictions(spark, data_dir)), inputs.bars(spark, data_dir))
+    published = first_per_bar_time(inputs.timed_predictions(spark, data_dir))
+    return forecasts.settled(published, inputs.bars(spark, data_dir))
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ def score_bars(spark: SparkSession, data_dir: str, output: str | None = None) ->
     decoded, seen = decode(read_table(spark, data_dir, "bar_messages"), BAR_MESSAGE), Observation()
     valid = accepted(decoded.observe(seen, F.count("*").alias("messages"), F.count("reject_reason").alias("skipped")))
     scored = scoring.score(valid, inputs.newest_forest(spark, data_dir))
-    stored = VersionedTable(output_folder(spark, output)).replace(scored.select("msg_offset", *PREDICTION_MESSAGE.fields))
+    predictions = scored.select("msg_offset", *PREDICTION_MESSAGE.fields)
+    stored = VersionedTable(output_folder(spark, output)).replace(predictions)
     log.info("Skipped %(skipped)d invalid messages of %(messages)d", seen.get)
     return stored
 

@@ -1,3 +1,4 @@
 -- uses: series
-SELECT stock_symbol, timestamp, bar_id, open, high, low, close, volume, bid_price, ask_price, market_sentiment, loaded_at
+SELECT stock_symbol, timestamp, bar_id, open, high, low, close, volume, bid_price, ask_price, market_sentiment,
+    loaded_at
 FROM series

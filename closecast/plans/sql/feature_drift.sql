@@ -10,7 +10,9 @@ WITH measured AS (
     ))
 ), edges AS (
     SELECT feature, [ordered[(tenth * len(ordered) + 9) // 10] FOR tenth IN range(1, 10)] AS edges
-    FROM (SELECT feature, list(value ORDER BY value) AS ordered FROM measured WHERE arrival_day IS NULL GROUP BY feature)
+    FROM (
+        SELECT feature, list(value ORDER BY value) AS ordered FROM measured WHERE arrival_day IS NULL GROUP BY feature
+    )
 ), shares AS (
     SELECT feature, arrival_day, bin, count(*) AS messages,
         (count(*) FILTER (bin = own_bin) + 0.5) / (count(*) + 5) AS share
@@ -20,7 +22,8 @@ WITH measured AS (
     )
     GROUP BY feature, arrival_day, bin
 )
-SELECT feature, live.arrival_day, live.messages, sum((live.share - trained.share) * ln(live.share / trained.share)) AS psi
+SELECT feature, live.arrival_day, live.messages,
+    sum((live.share - trained.share) * ln(live.share / trained.share)) AS psi
 FROM shares AS live JOIN shares AS trained USING (feature, bin)
 WHERE live.arrival_day IS NOT NULL AND trained.arrival_day IS NULL
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: featured
 WITH RECURSIVE bars AS (
-    SELECT row_number() OVER () AS id, rsi / 100 AS x, least(1, 100 * volatility / close) AS y, abs(label - close) AS miss
+    SELECT row_number() OVER () AS id, rsi / 100 AS x, least(1, 100 * volatility / close) AS y,
+        abs(label - close) AS miss
     FROM featured WHERE row_no >= 14 AND close > 0
 ), centres(step, regime, centre_x, centre_y, bars, naive_mae) AS (
     SELECT 0, unnest([1, 2, 3, 4]), unnest([0.25, 0.75, 0.25, 0.75])::DOUBLE, unnest([0.1, 0.1, 0.5, 0.5])::DOUBLE,

@@ -4,7 +4,8 @@ WITH credits AS (
     FROM walks_of_points_of_valid_bars GROUP BY id, credited
 ), wanted AS (
     SELECT id, stock_symbol, unnest(range(11)) AS credited, unnest([
-        'open', 'high', 'low', 'volume', 'returns', 'volatility', 'bid_price', 'ask_price', 'rsi', 'ma_5', 'market_sentiment'
+        'open', 'high', 'low', 'volume', 'returns', 'volatility', 'bid_price', 'ask_price', 'rsi', 'ma_5',
+        'market_sentiment'
     ]) AS feature
     FROM points_of_valid_bars
 )

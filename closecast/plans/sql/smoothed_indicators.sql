@@ -1,6 +1,7 @@
 -- uses: featured
 WITH RECURSIVE smoothed AS (
-    SELECT stock_symbol, timestamp, row_no, close AS ema_5, avg_gain AS gain, avg_loss AS loss FROM featured WHERE row_no = 1
+    SELECT stock_symbol, timestamp, row_no, close AS ema_5, avg_gain AS gain, avg_loss AS loss
+    FROM featured WHERE row_no = 1
     UNION ALL
     SELECT bar.stock_symbol, bar.timestamp, bar.row_no, (close + 2 * ema_5) / 3,
         if(bar.row_no <= 14, avg_gain, (13 * gain + greatest(delta, 0)) / 14),

@@ -1,6 +1,7 @@
 -- uses: series
 SELECT stock_symbol, timestamp, cutoff, if(timestamp < cutoff, 'train', 'test') AS split,
-    coalesce(timestamp < cutoff AND lead(timestamp) OVER (PARTITION BY stock_symbol ORDER BY timestamp) >= cutoff, false)
+    coalesce(timestamp < cutoff
+        AND lead(timestamp) OVER (PARTITION BY stock_symbol ORDER BY timestamp) >= cutoff, false)
         AS label_crosses
 FROM (
     SELECT *, (

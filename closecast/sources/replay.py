@@ -28,7 +28,8 @@ class Replay:
         self._waiting, self._live = folder / "waiting", (folder / "live").create()
         files = DEFAULT_BATCHES * archive.sparkSession.sparkContext.defaultParallelism
         writer = archive.select(*columns, batch.alias(_BATCH)).write.partitionBy(_BATCH)
-        writer.option("maxRecordsPerFile", max(_MIN_FILE_ROWS, archive.count() // files + 1)).parquet(self._waiting.path)
+        file_rows = max(_MIN_FILE_ROWS, archive.count() // files + 1)
+        writer.option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
         self.numbers = self._waiting.numbers(f"{_BATCH}=")
         self._pending = list(self.numbers)
 

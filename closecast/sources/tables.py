@@ -29,7 +29,8 @@ def stream_files(spark: SparkSession, path: str, ddl: str, **options: str) -> Da
     """The Parquet file at ``path``, or those that appear anywhere below it, as a stream."""
     # A file stream accepts a single file only if it is named by a pattern.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(ddl).options(recursiveFileLookup="true", **options).parquet(f"{parent}{slash}{{{name}}}")
+    reader = spark.readStream.schema(ddl).options(recursiveFileLookup="true", **options)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

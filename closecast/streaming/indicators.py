@@ -1,7 +1,6 @@
 """Indicators computed live on the bar stream, by the very expressions that training uses."""
 
 from abc import abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from closecast.operators.dataset import is_complete
 from closecast.operators.indicators import with_indicators
 from closecast.operators.messages import accepted, decode, encode, rejected, with_bar_time
 from closecast.operators.ranks import top_rows
-from closecast.operators.rows import lowest_per_key
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INDICATORS, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
 from closecast.session import run_together
@@ -104,5 +102,8 @@ class IndicatorScorer(LiveSeriesJob):
         reason = F.coalesce("reject_reason", F.when(F.col("is_late"), "late").when(~is_complete(), "incomplete"))
         judged = messages.withColumn("reject_reason", reason)
         predictions = encode(score(accepted(judged), forest), PREDICTION_MESSAGE)
-        writes = [partial(self._topic.send, predictions, batch_id), partial(self.rejects.append, rejected(judged), batch_id)]
+        writes = [
+            lambda: self._topic.send(predictions, batch_id),
+            lambda: self.rejects.append(rejected(judged), batch_id),
+        ]
         run_together(messages.sparkSession, writes)

@@ -44,7 +44,8 @@ class StreamJob(ABC):
             log.info("Continuing from %s", progress)
         elif any(output.holds_batches() for output in self._outputs):
             raise FileExistsError(f"{progress} is new, but an output already holds another stream's batches")
-        writer = self.prepare(*streams).writeStream.option("checkpointLocation", progress.path).foreachBatch(self.handle)
+        rows = self.prepare(*streams)
+        writer = rows.writeStream.option("checkpointLocation", progress.path).foreachBatch(self.handle)
         return (writer.trigger(availableNow=True) if drain else writer).start()
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -60,6 +60,12 @@ def messages(spark: SparkSession, values: Iterable[bytes | None], first_offset:
     return table(spark, rows, ENVELOPE)
 
 
+def one_split(feature: int, threshold: float, left: float, right: float) -> list[tuple]:
+    """The nodes of a tree with two leaves. The ids are in no particular order."""
+    root = (9, 1, 0, False, feature, threshold, 4, 7, (left + right) / 2)
+    return [root, (4, 1, 1, True, 0, 0.0, 4, 4, left), (7, 1, 1, True, 0, 0.0, 7, 7, right)]
+
+
 def _bar_times(draw: random.Random) -> dict[str, list[datetime]]:
     """Series that are dense, sparse over months, very old, and in the hour that some clocks skip."""
     time, uneven = START - timedelta(weeks=30), []
@@ -93,7 +99,8 @@ def _awkward_rows(draw: random.Random) -> dict[str, list]:
         for _ in range(draw.choices([0, 1, 2], [2, 16, 2])[0]):
             delay = draw.choices([draw.randrange(2_000_000) * MICROSECOND, timedelta(hours=9)], [19, 1])[0]
             arrival = time if abs(time - START) < timedelta(days=1) else START
-            rows[topic].append([arrival + delay, value if draw.random() > 0.02 else draw.choice([None, b"", value[:-9]])])
+            as_received = value if draw.random() > 0.02 else draw.choice([None, b"", value[:-9]])
+            rows[topic].append([arrival + delay, as_received])
 
     for symbol, times in _bar_times(draw).items():
         close = 40.0 + 25 * len(symbol)
@@ -105,7 +112,8 @@ def _awkward_rows(draw: random.Random) -> dict[str, list]:
                 add("bar_history", history_row(next(ids), symbol, time, close * (1 + version), load), kept=(0, 11))
             moments = [time, time, time + 20 * SECOND, time + MINUTE - MICROSECOND]
             for moment in draw.sample(moments, draw.randrange(4)):
-                add("trade_ticks", [next(ids), moment, symbol, round(close + draw.random(), 2), draw.choice([1, -5, 2**33])])
+                traded, size = round(close + draw.random(), 2), draw.choice([1, -5, 2**33])
+                add("trade_ticks", [next(ids), moment, symbol, traded, size])
             if draw.random() < 0.1:
                 add("quote_ticks", [next(ids), draw.choice(moments), symbol, close - draw.random(), close + 0.1])
             if draw.random() < 0.2:
@@ -114,7 +122,8 @@ def _awkward_rows(draw: random.Random) -> dict[str, list]:
             for second in draw.choices([0, 30, 59], k=draw.choices([0, 1, 2], [4, 5, 1])[0]):
                 sent, price = time + second * SECOND, close if draw.random() > 0.02 else 0.0
                 send("bar_messages", sent, bar_json(sent, symbol, price, volume=draw.randrange(9000)))
-                send("prediction_messages", sent, prediction_json(sent, symbol, price + draw.choice([-1, 0, 0.125]), price))
+                predicted = price + draw.choice([-1, 0, 0.125])
+                send("prediction_messages", sent, prediction_json(sent, symbol, predicted, price))
     for topic in ("bar_messages", "prediction_messages"):
         rows[topic] = [[next(ids), *message] for message in sorted(rows[topic], key=lambda message: message[0])]
     return rows

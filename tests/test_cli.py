@@ -32,7 +32,8 @@ def test_train_publish_score_and_consume(spark, closecast, data_dir, folder, cap
     sent = run_sql(data_dir, sql.statement("publish_bars")).select(["timestamp", "stock_symbol", "close"])
     assert f"Sent {sent.num_rows} bar messages" in caplog.text
     for name in ("dwh", "table"):
-        assert_same_rows(spark.read.parquet((folder / name).path).select("timestamp", "stock_symbol", "actual_price"), sent)
+        stored = spark.read.parquet((folder / name).path)
+        assert_same_rows(stored.select("timestamp", "stock_symbol", "actual_price"), sent)
     assert LiveIndicators(folder / "live").read().where("NOT is_late").count() == sent.num_rows
 
 

@@ -17,7 +17,7 @@ from closecast.schemas import BAR_KEY, FEATURES, INPUT_TABLES, TREE_NODE
 from closecast.sources.folders import materialize
 from tests.brute_force import forest_predictor
 from tests.comparing import as_tuples, assert_same_rows
-from tests.made_up import MINUTE, START, history_row, table
+from tests.made_up import MINUTE, START, history_row, one_split, table
 
 SMALL = ForestSettings(num_trees=8, max_depth=4)
 
@@ -25,7 +25,8 @@ SMALL = ForestSettings(num_trees=8, max_depth=4)
 @pytest.fixture(scope="module")
 def waves(spark):
     """Examples from two learnable series at different price levels."""
-    bars = [(symbol, i, level + 10 * math.sin(i / 20)) for symbol, level, n in [("A", 100, 2000), ("B", 130, 400)] for i in range(n)]
+    shapes = [("A", 100, 2000), ("B", 130, 400)]
+    bars = [(symbol, i, level + 10 * math.sin(i / 20)) for symbol, level, length in shapes for i in range(length)]
     rows = [history_row(bar_id, symbol, START + i * MINUTE, close) for bar_id, (symbol, i, close) in enumerate(bars)]
     return materialize(examples(bar_series(table(spark, rows, INPUT_TABLES["bar_history"]))))
 
@@ -65,7 +66,8 @@ def test_every_split_is_the_best_possible():
 
 def test_a_tree_ignores_row_order_and_its_neighbours():
     rows = np.random.default_rng(4).normal(size=(200, 4)).round(1)
-    together = [node for node in trees.grow(rows, range(6), 6, 42).sort_by("node_id").to_pylist() if node["tree_id"] == 3]
+    six_trees = trees.grow(rows, range(6), 6, 42).sort_by("node_id").to_pylist()
+    together = [node for node in six_trees if node["tree_id"] == 3]
     assert trees.grow(rows[::-1], [3], 6, 42).sort_by("node_id").to_pylist() == together
 
 
@@ -84,7 +86,7 @@ def test_predictions_equal_a_plain_walk(waves, forest):
 
 @pytest.mark.parametrize("max_broadcast_nodes", [100, 1])
 def test_a_value_on_the_threshold_goes_left_and_a_missing_one_right(spark, max_broadcast_nodes):
-    nodes = [(9, 1, 0, False, 0, 2.5, 4, 7, 0.0), (4, 1, 1, True, 0, 0.0, 4, 4, -1.0), (7, 1, 1, True, 0, 0.0, 7, 7, 1.0)]
+    nodes = one_split(feature=0, threshold=2.5, left=-1.0, right=1.0)
     stump = Forest(table(spark, nodes, TREE_NODE), ["x"], max_broadcast_nodes=max_broadcast_nodes)
     points = table(spark, enumerate([2.5, 2.5, math.nextafter(2.5, 3), None, math.nan]), "id int, x double")
     assert_same_rows(stump.predict(points).drop("x"), enumerate([-1.0, -1.0, 1.0, 1.0, 1.0]))
@@ -125,7 +127,7 @@ def test_registry_keeps_feature_order_and_survives_failed_training(waves, forest
     with pytest.raises(NoTrainingRows):
         train_and_publish(holdout_rows(waves), writer, SMALL)
     with pytest.raises(Exception, match="disk full"):
-        writer.publish(Forest(forest.nodes.withColumn("gain", F.expr("IF(tree_id = 7, raise_error('disk full'), gain)"))))
+        writer.publish(Forest(forest.nodes.where("IF(tree_id = 7, raise_error('disk full'), true)")))
     assert (reader.current().version, reader.current().features) == (2, ("ma_5", "open"))
 
     writer.publish(writer.load(1))

@@ -48,7 +48,8 @@ def test_worked_example(column):
 
 def test_percentage_error_is_a_ratio_of_means(computed):
     errors = no_change_error(holdout_rows(computed).where("stock_symbol = 'worked'"))
-    assert_same_rows(errors, [(*scope, 4, 113.5, 2.25, 1.982379) for scope in [("symbol", "worked"), ("all", None)]], 1e-6)
+    measures = (4, 113.5, 2.25, 1.982379)
+    assert_same_rows(errors, [("symbol", "worked", *measures), ("all", None, *measures)], 1e-6)
 
 
 def test_equal_closes_give_exact_zeros(column):

@@ -90,7 +90,8 @@ def test_encoding_loses_nothing(spark):
 
 
 def test_profile_counts_last_top_level_values_of_whole_objects(spark):
-    values = [rb'{"close": 1, "close": "1", "a\":\"": {"x": 1, "x": 2}}', b'{"close": NaN, "": "true"}', b'{"b": 1} {', b"[]"]
+    repeats = rb'{"close": 1, "close": "1", "a\":\"": {"x": 1, "x": 2}}'
+    values = [repeats, b'{"close": NaN, "": "true"}', b'{"b": 1} {', b"[]"]
     assert_same_rows(
         field_profile(messages(spark, values), BAR_MESSAGE),
         [

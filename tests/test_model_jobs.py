@@ -113,7 +113,8 @@ def test_change_forest_calls_most_moves_right(spark, data_root):
 
 def test_linear_baseline_equals_least_squares(spark, sample_dir, train, holdout):
     features = list(FEATURES)
-    scaled_train, scaled_test = ((rows[features] - train[features].mean()) / train[features].std(ddof=0) for rows in (train, holdout))
+    means, deviations = train[features].mean(), train[features].std(ddof=0)
+    scaled_train, scaled_test = ((rows[features] - means) / deviations for rows in (train, holdout))
     penalty = np.sqrt(0.01 * len(train)) * np.eye(len(features))
     targets = np.concatenate([train.label - train.label.mean(), np.zeros(len(features))])
     weights = np.linalg.lstsq(np.vstack([scaled_train, penalty]), targets)[0]
@@ -127,7 +128,8 @@ def test_walk_forward_evaluation(spark, sample_dir, examples):
     assert [row.fold for row in folds] == [1, 2, 3, 4]
     for row in folds:
         in_past = examples.row_no <= examples.series_rows * row.fold // 5
-        past, following = examples[in_past], examples[~in_past & (examples.row_no <= examples.series_rows * (row.fold + 1) // 5)]
+        in_reach = examples.row_no <= examples.series_rows * (row.fold + 1) // 5
+        past, following = examples[in_past], examples[in_reach & ~in_past]
         assert (row.train_rows, row.test_rows) == (len(past), len(following))
         assert row.naive_mae == pytest.approx(mae(following.close, following.label))
         assert row.constant_mae == pytest.approx(mae(past.label.mean(), following.label))
@@ -137,7 +139,8 @@ def test_walk_forward_evaluation(spark, sample_dir, examples):
 def test_forest_tuning(spark, sample_dir, train, holdout, folder):
     trials = training.forest_tuning(spark, sample_dir, folder.path).orderBy("validation_mae").collect()
     fit_rows = (train.groupby("stock_symbol").size() * 4 // 5).sum()
-    assert {row[:4] for row in trials} == {(n, depth, fit_rows, len(train) - fit_rows) for n in (20, 100) for depth in (5, 10)}
+    counts = (fit_rows, len(train) - fit_rows)
+    assert {row[:4] for row in trials} == {(size, depth, *counts) for size in (20, 100) for depth in (5, 10)}
     assert [(row.chosen, row.test_mae is not None) for row in trials] == [(True, True)] + [(False, False)] * 3
     assert max(trials[0].test_mae, trials[-1].validation_mae) < mae(train.label.mean(), holdout.label) / 2
     saved = ModelRegistry(folder / "models").notes()["settings"]
@@ -159,7 +162,8 @@ def test_forecast_end_to_end(spark, sample_dir, train, folder):
     found = replays.forecast_end_to_end(spark, sample_dir, folder.path).toArrow()
     predict = forest_predictor(ModelRegistry(folder / "models").current().nodes.toArrow().to_pylist())
     bars = run_sql(sample_dir, "-- uses: points_of_valid_bars\nSELECT * FROM points_of_valid_bars").to_pylist()
-    assert_same_rows(found, [(bar["timestamp"], bar["stock_symbol"], predict(bar["point"]), bar["close"]) for bar in bars])
+    expected = [(bar["timestamp"], bar["stock_symbol"], predict(bar["point"]), bar["close"]) for bar in bars]
+    assert_same_rows(found, expected)
     prices = found.to_pandas()
     assert (prices.predicted_price - prices.actual_price).abs().median() < prices.actual_price.median() / 10
 
@@ -191,7 +195,8 @@ def test_multi_step_forecast_equals_a_loop(spark, awkward_dir):
     newest = "SELECT * FROM forest_nodes QUALIFY model_version = max(model_version) OVER ()"
     predict = forest_predictor(run_sql(awkward_dir, newest).to_pylist())
     bars = """-- uses: featured
-        SELECT *, timestamp = max(timestamp) OVER (PARTITION BY stock_symbol, date_trunc('hour', timestamp)) AS ends_hour
+        SELECT *,
+            timestamp = max(timestamp) OVER (PARTITION BY stock_symbol, date_trunc('hour', timestamp)) AS ends_hour
         FROM featured ORDER BY timestamp"""
     history, expected = defaultdict(list), []
     for bar in run_sql(awkward_dir, bars).to_pylist():
@@ -214,7 +219,8 @@ def assert_near_rank(estimate: float, ordered, share: float, slack: float) -> No
 
 def test_approx_feature_bins(spark, sample_dir, train):
     edges = datasets.approx_feature_bins(spark, sample_dir).collect()
-    assert sorted(row[:3] for row in edges) == sorted((name, no, len(train)) for name in FEATURES for no in range(1, 256))
+    expected = [(name, edge_no, len(train)) for name in FEATURES for edge_no in range(1, 256)]
+    assert_same_rows([row[:3] for row in edges], expected)
     ordered = {name: np.sort(train[name]) for name in FEATURES}
     for row in edges:
         assert_near_rank(row.edge, ordered[row.feature], row.edge_no / 256, 0.001)
@@ -223,8 +229,10 @@ def test_approx_feature_bins(spark, sample_dir, train):
 def test_approx_error_quantiles(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     select = """-- uses: outcomes
-        SELECT stock_symbol, list_sort(list(100 * abs(forecast_error) / outcome)) FROM outcomes WHERE outcome > 0 GROUP BY 1"""
-    errors, found = dict(as_tuples(run_sql(data_dir, select))), monitoring.approx_error_quantiles(spark, data_dir).collect()
+        SELECT stock_symbol, list_sort(list(100 * abs(forecast_error) / outcome))
+        FROM outcomes WHERE outcome > 0 GROUP BY 1"""
+    errors = dict(as_tuples(run_sql(data_dir, select)))
+    found = monitoring.approx_error_quantiles(spark, data_dir).collect()
     assert {row.stock_symbol: row.forecasts for row in found} == {symbol: len(own) for symbol, own in errors.items()}
     for row in found:
         for estimate, share in [(row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)]:

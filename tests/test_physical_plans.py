@@ -27,7 +27,9 @@ def test_scoring_parses_and_walks_once_without_a_shuffle(spark, sample_dir):
     assert plan.count("from_json(StructField(timestamp") == plan.count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("job", [monitoring.worst_forecasts, monitoring.top_predicted_movers, messages.preview_predictions])
+@pytest.mark.parametrize(
+    "job", [monitoring.worst_forecasts, monitoring.top_predicted_movers, messages.preview_predictions]
+)
 def test_top_lists_are_trimmed_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(job(spark, sample_dir)))
 

@@ -69,9 +69,12 @@ def test_exact_quantiles(spark, few_groups):
         "narrow": [100 + draw.randrange(50) / 1e6 for _ in range(500)],
         "lone": [0.0],
     }
-    rows = table(spark, [(name, value) for name in groups for value in [*groups[name], None]], "name string, value double")
+    with_nulls = [(name, value) for name in groups for value in [*groups[name], None]]
+    rows = table(spark, with_nulls, "name string, value double")
     parts = [1, 50, 99, 100]
     expected = [
-        (name, part, sorted(values)[-(-len(values) * part // 100) - 1]) for name, values in groups.items() for part in parts
+        (name, part, sorted(values)[(len(values) * part - 1) // 100])
+        for name, values in groups.items()
+        for part in parts
     ]
     assert_same_rows(exact_quantiles(rows, "name", "value", parts, 100, few_groups), expected, tolerance=0)

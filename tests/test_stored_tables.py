@@ -116,7 +116,8 @@ def test_folder_topic_numbers_later_messages_higher(spark, folder):
 def test_kafka_locations_and_records(spark):
     # The broker addresses are made up; nothing connects to them.
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/bars")
-    assert isinstance(topic, KafkaTopic) and (topic.servers, topic.name) == ("one.invalid:9092,two.invalid:9092", "bars")
+    assert isinstance(topic, KafkaTopic)
+    assert (topic.servers, topic.name) == ("one.invalid:9092,two.invalid:9092", "bars")
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://one.invalid:9092")
 

@@ -23,7 +23,7 @@ from closecast.streaming.scorer import Scorer
 from closecast.streaming.summaries import FeedSessions, LatestPredictions, LiveBars, RejectRates
 from tests.brute_force import indicators_at_end
 from tests.comparing import as_tuples, assert_same_rows, run_sql
-from tests.made_up import MINUTE, SECOND, START, bar_json, messages, prediction_json, table
+from tests.made_up import MINUTE, SECOND, START, bar_json, messages, one_split, prediction_json, table
 
 LONG_AGO = START - timedelta(days=400)
 
@@ -53,7 +53,7 @@ def inbox(folder):
 @pytest.fixture
 def registry(spark, folder):
     """Holds a one-split model that predicts 1 if ``ma_5`` is at most 50, and otherwise 2."""
-    nodes = [(1, 1, 0, False, 9, 50.0, 2, 3, 1.5), (2, 1, 1, True, 0, 0.0, 2, 2, 1.0), (3, 1, 1, True, 0, 0.0, 3, 3, 2.0)]
+    nodes = one_split(feature=9, threshold=50.0, left=1.0, right=2.0)
     models = ModelRegistry(folder / "models")
     models.publish(Forest(table(spark, nodes, TREE_NODE)), {"metrics": {"mae_pct": 10.0}})
     return models
@@ -160,7 +160,8 @@ def test_indicator_scorer_ignores_supplied_indicators_and_says_why_it_skips(fold
 
 
 def test_a_late_prediction_is_counted_but_does_not_win(folder, inbox):
-    for values in [[prediction_json(START, "A", 1, 1), prediction_json(START, "A", 2, 2)], [prediction_json(LONG_AGO, "A", 3, 3)]]:
+    tied = [prediction_json(START, "A", 1, 1), prediction_json(START, "A", 2, 2)]
+    for values in [tied, [prediction_json(LONG_AGO, "A", 3, 3)]]:
         job = crash_then_restart(lambda: LatestPredictions(folder / "job"), inbox.add(*values))
     assert as_tuples(job.read()) == [("A", START, 1, 2.0, 2.0, 3)]
 
@@ -192,7 +193,10 @@ def test_either_side_of_a_match_can_wait_across_a_crash(folder, inbox):
     bars = Inbox(folder / "bars")
     for predicted, traded in [
         ([prediction_json(LONG_AGO, "A", 5, 0)], [bar_json(START + 90 * SECOND, "A", 20.0)]),
-        ([prediction_json(START, "A", 23, 0)], [bar_json(START + MINUTE, "A", 99.0), bar_json(LONG_AGO + MINUTE, "A", 7.0)]),
+        (
+            [prediction_json(START, "A", 23, 0)],
+            [bar_json(START + MINUTE, "A", 99.0), bar_json(LONG_AGO + MINUTE, "A", 7.0)],
+        ),
         ([prediction_json(START, "B", 1, 0)], [bar_json(LONG_AGO + MINUTE, "A", 8.0)]),
     ]:
         job = crash_then_restart(lambda: ForecastMatcher(folder / "job"), inbox.add(*predicted), bars.add(*traded))
