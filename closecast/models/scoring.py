@@ -101,6 +101,22 @@ def contributions_by_symbol(bars: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def band_coverage(test_rows: DataFrame, forest: Forest) -> DataFrame:
+    """Per symbol: how often the next close fell below, within or above the forest's band, and the band's mean width."""
+    label, low, high = F.col("label"), F.col("band_low"), F.col("band_high")
+    return (
+        forest.predict_with_spread(test_rows)
+        .groupBy(SYMBOL)
+        .agg(
+            F.count("*").alias("test_rows"),
+            F.count_if(label < low).alias("below_band"),
+            F.count_if(label > high).alias("above_band"),
+            F.avg(label.between(low, high).cast("int")).alias("coverage"),
+            F.avg(high - low).alias("mean_band_width"),
+        )
+    )
+
+
 def compare_versions(test_rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """Every forest's error per symbol, from one pass over the rows. At a tie the newer version counts as best."""
     for index, forest in enumerate(forests):

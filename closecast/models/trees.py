@@ -98,7 +98,7 @@ def _grow_levels(
     """
     drawn = weights > 0
     draw_numbers = np.cumsum(drawn).reshape(drawn.shape) - 1
-    orders = np.stack([draw_numbers[:, rows][drawn[:, rows]] for rows in sorted_rows])
+    orders = np.stack([draw_numbers.take(rows, 1).compress(drawn.take(rows, 1).ravel()) for rows in sorted_rows])
     values, weight = columns.take(np.nonzero(drawn)[1], axis=1), weights[drawn]
     tree, number, sizes = tree_ids, np.ones_like(tree_ids), drawn.sum(axis=1)
     residual, side = np.zeros(len(weight)), np.zeros(len(weight), np.int8)
@@ -132,10 +132,12 @@ def _grow_levels(
 
         goes_left = values[feature[node], members] <= threshold[node]
         side[members] = np.where(goes_left, -1, 1) * splits[node]
-        sides = side.take(orders).ravel()
-        orders = np.hstack([orders.compress(sides == way).reshape(len(orders), -1) for way in (-1, 1)])
         left_sizes = np.add.reduceat(goes_left, starts, dtype=int)[splits]
         sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+        for order in orders:
+            sides = side.take(order)
+            np.concatenate([order.compress(sides < 0), order.compress(sides > 0)], out=order[: sizes.sum()])
+        orders = orders[:, : sizes.sum()]
         tree, number = np.tile(tree[splits], 2), np.concatenate([2 * number[splits], 2 * number[splits] + 1])
 
 
@@ -148,19 +150,25 @@ def _best_splits(
     for everything left of each possible cut.
     """
     totals = np.add.reduceat(moments.take(orders[0]), starts)
-    before, weight = (np.cumsum(totals) - totals)[node], totals.real[node]
-    scores = np.zeros(orders.shape)
-    for score, order, feature_values in zip(scores, orders, values):
-        left = np.cumsum(moments.take(order)) - before
-        ordered = feature_values.take(order)
-        score[:] = left.imag**2 / np.maximum(left.real * (weight - left.real), 1)
-        score[:-1] *= ordered[:-1] < ordered[1:]
-    scores[:, starts - 1] = 0
-
-    by_cut = scores.max(axis=0)
-    best = np.maximum.reduceat(by_cut, starts)
-    cut = np.minimum.reduceat(np.where(by_cut == best[node], np.arange(len(node)), len(node) - 1), starts)
-    feature = scores[:, cut].argmax(axis=0)
-    below, above = (values[feature, orders[feature, place]] for place in (cut, np.minimum(cut + 1, len(node) - 1)))
+    node_weight, places = totals.real[node], np.arange(len(node))
+
+    def cut_scores(order: np.ndarray, ordered_values: np.ndarray) -> np.ndarray:
+        """For a cut after each draw: the drop in squared error per unit of the node's weight."""
+        left = moments.take(order)
+        left[starts[1:]] -= totals[:-1]
+        np.cumsum(left, out=left)
+        balance = left.real * (node_weight - left.real)
+        balance[starts - 1] = np.inf
+        scores = np.divide(left.imag**2, balance, out=balance)
+        scores[:-1] *= ordered_values[:-1] < ordered_values[1:]
+        return scores
+
+    by_feature = [np.maximum.reduceat(cut_scores(order, own.take(order)), starts) for order, own in zip(orders, values)]
+    feature, best = np.argmax(by_feature, axis=0), np.max(by_feature, axis=0)
+
+    best_order = orders[feature[node], places]
+    ordered = values[feature[node], best_order]
+    cut = np.minimum.reduceat(np.where(cut_scores(best_order, ordered) == best[node], places, places[-1]), starts)
+    below, above = ordered[cut], ordered.take(cut + 1, mode="clip")
     middle = below / 2 + above / 2
     return feature, np.where(middle < above, middle, below), best * totals.real

@@ -2,16 +2,16 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from closecast.functions.indicators import CLOSES, Prices
-from closecast.functions.numbers import all_finite, floor_share
+from closecast.functions.numbers import all_finite, floor_share, mean_absolute_gap
 from closecast.functions.times import second_number, time_of_second
 from closecast.operators.indicators import with_price_columns
 from closecast.operators.ranks import nth_smallest
 from closecast.operators.series import Series
-from closecast.schemas import BAR_KEY, DELIVERED_FEATURES, FEATURES
+from closecast.schemas import BAR_KEY, DELIVERED_FEATURES, FEATURES, SYMBOL
 from closecast.sources.folders import staged
 
 TRAIN, TEST = "train", "test"
@@ -39,6 +39,26 @@ def with_indicators_and_label(bars: Series) -> DataFrame:
     return with_price_columns(bars, CLOSES.model_indicators() | {"label": CLOSES.label()})
 
 
+def label_reach(bars: Series) -> DataFrame:
+    """Per symbol: its labels by how far ahead they lie (``next_minute``, ``same_day`` or ``later_day``).
+
+    A model is told nothing about gaps, so ``naive_mae`` shows how much of its error the far labels bring in.
+    """
+
+    def next_bar(window: WindowSpec) -> dict[str, Column]:
+        return {"label": F.lead("close").over(window), "label_time": F.lead("timestamp").over(window)}
+
+    ahead = (second_number("label_time") - second_number("timestamp")) / 60
+    is_same_day = F.to_date("label_time") == F.to_date("timestamp")
+    horizon = F.when(ahead == 1, "next_minute").when(is_same_day, "same_day").otherwise("later_day")
+    followed = bars.windowed(next_bar, before=0, after=1).rows.where(F.col("label").isNotNull())
+    return followed.groupBy(SYMBOL, horizon.alias("horizon")).agg(
+        F.count("*").alias("bars"),
+        F.avg(ahead).alias("mean_minutes_ahead"),
+        mean_absolute_gap("close", "label").alias("naive_mae"),
+    )
+
+
 def split_each_series(bars: Series, train_share: Fraction = TRAIN_SHARE) -> Series:
     """Add ``split``: each symbol's earliest bars train and the rest test. Also adds ``row_no`` and ``series_rows``."""
     is_early = F.col("row_no") <= floor_share(F.col("series_rows"), *train_share.as_integer_ratio())

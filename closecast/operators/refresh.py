@@ -9,7 +9,7 @@ from closecast.operators.history import current_bars, is_usable_bar, latest_vers
 from closecast.operators.rows import highest_per_key
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, INDICATORS, INPUT_TABLES, SYMBOL
-from closecast.sources.folders import Folder, materialize
+from closecast.sources.folders import Folder, staged
 from closecast.sources.stored import AppendTable, VersionedTable, by_day
 
 # A changed bar moves the label of the bar before it and the indicators of the LOOKBACK bars after it. Recomputing
@@ -37,27 +37,38 @@ class BarStore:
 class FeatureStore:
     """Every current bar with its indicators and label, partitioned by day.
 
-    A row also records the table versions in which its bar was inserted, last corrected and last computed.
+    A row also records the table versions in which its bar was inserted, last corrected and last computed. A small
+    calendar of bars per symbol and day tells where a bar's neighbours are, so an update never scans the whole table.
     """
 
     _STAMPS = ("inserted_in", "corrected_in")
     _BAR = (*BAR_KEY, "bar_id", "close")
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, by_day("timestamp"))
+        self.table = VersionedTable(folder / "bars", by_day("timestamp"))
+        self._calendar = VersionedTable(folder / "calendar")
 
     def update(self, delivery: DataFrame) -> None:
         """Apply delivered rows, recomputing only the bars near a change. A repeated delivery changes nothing."""
-        version = self.table.version() + 1
-        delivered = current_bars(delivery).select(*self._BAR, *(F.lit(version).alias(name) for name in self._STAMPS))
+        version = F.lit(self.table.version() + 1)
+        delivered = current_bars(delivery).select(*self._BAR, *(version.alias(name) for name in self._STAMPS))
         if self.table.is_empty():
+            self._calendar.replace(_count_days(delivered, version))
             computed = with_indicators_and_label(Series.on_grid(delivered))
-            self.table.replace(computed.withColumn("computed_in", F.lit(version)))
+            self.table.replace(computed.withColumn("computed_in", version), self._notes())
             return
-        changes = materialize(self._changes(delivered, self.table.read_beside(delivery)))
-        if not changes.isEmpty():
-            computed = materialize(self._recompute_near(changes).withColumn("computed_in", F.lit(version)))
-            self.table.merge(computed, lambda rows: highest_per_key(rows, BAR_KEY, "computed_in"))
+        with staged(self._changes(delivered, self.table.read_beside(delivery))) as changes:
+            if changes.isEmpty():
+                return
+            stored_days = self._calendar.read(self.table.notes()["calendar"])
+            calendar = self._calendar.replace(_count_days(changes, version, stored_days))
+            computed = self._recompute_near(changes, _days_near_changes(calendar))
+            with staged(computed.withColumn("computed_in", version)) as rows:
+                self.table.merge(rows, lambda both: highest_per_key(both, BAR_KEY, "computed_in"), notes=self._notes())
+
+    def _notes(self) -> dict[str, int]:
+        """A table version names its calendar, so one that an interrupted update left behind is never used."""
+        return {"calendar": self._calendar.version()}
 
     def read(self, since_version: int) -> DataFrame:
         """The table, with a ``bar_state`` that says if a bar was inserted, corrected or kept since that version."""
@@ -78,27 +89,8 @@ class FeatureStore:
             .select(delivered.columns)
         )
 
-    def _days_near(self, changes: DataFrame) -> DataFrame:
-        """The symbols and days that hold a change or a bar within reach of one, however long ago that bar was."""
-        day = F.to_date("timestamp").alias("_day")
-        stored = self.table.read().select(SYMBOL, day, F.lit(1).alias("bars"), F.lit(False).alias("changed"))
-        days = (
-            stored.union(changes.select(SYMBOL, day, F.lit(0), F.lit(True)))
-            .groupBy(SYMBOL, "_day")
-            .agg(F.sum("bars").alias("bars"), F.max("changed").alias("changed"))
-        )
-        forwards, backwards = (Window.partitionBy(SYMBOL).orderBy(order("_day")) for order in (F.asc, F.desc))
-
-        def bars_since_change(window: WindowSpec) -> Column:
-            passed = F.sum("bars").over(window)
-            return passed - F.col("bars") - F.max(F.when(F.col("changed"), passed)).over(window)
-
-        measured = days.withColumn("distance", F.least(bars_since_change(forwards), bars_since_change(backwards)))
-        return measured.where(F.col("distance") < _CONTEXT_BARS).select(SYMBOL, "_day")
-
-    def _recompute_near(self, changes: DataFrame) -> DataFrame:
-        """The changed bars and their affected neighbours, with fresh indicators and labels."""
-        days = materialize(self._days_near(changes))
+    def _recompute_near(self, changes: DataFrame, days: DataFrame) -> DataFrame:
+        """The changed bars and their affected neighbours in ``days``, with fresh indicators and labels."""
         neighbours = (
             self.table.read_beside(days.select(F.col("_day").alias("timestamp")))
             .withColumn("_day", F.to_date("timestamp"))
@@ -114,3 +106,25 @@ class FeatureStore:
         affected = Series.on_grid(stretches).windowed(columns, before=LOOKBACK, after=1).rows.where("_affected")
         computed = affected.withColumns(CLOSES.model_indicators() | {"label": CLOSES.label()})
         return computed.drop("_changed", "_affected", *CLOSES.helpers)
+
+
+def _count_days(changes: DataFrame, version: Column, stored_days: DataFrame | None = None) -> DataFrame:
+    """The calendar after ``changes``: per symbol and day, its ``bars`` and whether any of them has just ``changed``."""
+    is_new = (F.col("inserted_in") == version).cast("bigint")
+    days = changes.select(SYMBOL, F.to_date("timestamp").alias("_day"), is_new.alias("bars"))
+    days = days.withColumn("changed", F.lit(True))
+    if stored_days is not None:
+        days = days.unionByName(stored_days.withColumn("changed", F.lit(False)))
+    return days.groupBy(SYMBOL, "_day").agg(F.sum("bars").alias("bars"), F.max("changed").alias("changed"))
+
+
+def _days_near_changes(calendar: DataFrame) -> DataFrame:
+    """The symbols and days that hold a change or a bar within reach of one, however long ago that bar was."""
+
+    def bars_since_change(order: Column) -> Column:
+        window = Window.partitionBy(SYMBOL).orderBy(order)
+        passed = F.sum("bars").over(window)
+        return passed - F.col("bars") - F.max(F.when(F.col("changed"), passed)).over(window)
+
+    distance = F.least(bars_since_change(F.asc("_day")), bars_since_change(F.desc("_day")))
+    return calendar.withColumn("distance", distance).where(F.col("distance") < _CONTEXT_BARS).select(SYMBOL, "_day")

@@ -16,6 +16,11 @@ def next_close_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.with_label(inputs.series(spark, data_dir)).select(*BAR_KEY, "close", "label")
 
 
+def label_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's labels really are the next minute's close, and how much harder the others are."""
+    return dataset.label_reach(inputs.series(spark, data_dir))
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's position and side: a symbol's first 80 percent train and the rest test."""
     split = dataset.split_each_series(inputs.series(spark, data_dir))

@@ -13,7 +13,7 @@ from closecast.operators.messages import decode
 from closecast.operators.ranks import nth_smallest
 from closecast.plans import inputs
 from closecast.schemas import BAR_MESSAGE, PREDICTION_MESSAGE
-from closecast.sources.folders import Folder, output_folder
+from closecast.sources.folders import Folder, unused_output_folder
 from closecast.sources.replay import Replay
 from closecast.sources.stored import AppendTable
 from closecast.sources.tables import read_table
@@ -50,7 +50,7 @@ def _run_into(failure: type[Exception], scorer: Scorer, stream: DataFrame) -> No
 
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score half of the topic and stop, restart on the rest, then restart on nothing; no bar is lost or repeated."""
-    folder, messages = output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
+    folder, messages = unused_output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
     registry = inputs.registry_with_newest(data_dir, folder)
     warehouse = AppendTable(folder / "warehouse", WAREHOUSE_ROW)
     halves = Replay(messages, F.when(_after_first_share(messages, 2), 2).otherwise(1))
@@ -62,7 +62,7 @@ def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_model_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the newest forest over the oldest halfway through the topic; the running scorer picks it up."""
-    folder, messages = output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
+    folder, messages = unused_output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
     forests, publisher = inputs.forests(spark, data_dir), ModelRegistry(folder / "models")
     warehouse = AppendTable(folder / "warehouse", WAREHOUSE_ROW)
     halves = Replay(messages, F.when(_after_first_share(messages, 2), 2).otherwise(1))
@@ -79,7 +79,7 @@ def stream_batch_guards(spark: SparkSession, data_dir: str, output: str | None =
 
     Returns the scorer's log of the three. Batch 1 is the first third of the topic.
     """
-    folder, messages = output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
+    folder, messages = unused_output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
     registry, topic = ModelRegistry(folder / "models"), FolderTopic(folder / "prediction_topic")
     batch_no = F.when(~_after_first_share(messages, 3), 1).when(F.isnotnull("reject_reason"), 2).otherwise(3)
     batches = Replay(decode(messages, BAR_MESSAGE), batch_no, columns=messages.columns)
@@ -94,7 +94,7 @@ def stream_batch_guards(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_failure_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Under the fail policy, stop on a missing model, then crash mid-batch, then finish; the output is undisturbed."""
-    folder, bars = output_folder(spark, output), inputs.bar_replay(spark, data_dir)
+    folder, bars = unused_output_folder(spark, output), inputs.bar_replay(spark, data_dir)
     registry, warehouse = ModelRegistry(folder / "models"), AppendTable(folder / "warehouse", WAREHOUSE_ROW)
 
     def scorer(table: AppendTable) -> Scorer:

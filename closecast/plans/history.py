@@ -8,14 +8,14 @@ from closecast.operators import quality
 from closecast.operators.ranks import nth_smallest
 from closecast.operators.refresh import BarStore, FeatureStore
 from closecast.plans import inputs
-from closecast.sources.folders import cached, output_folder
+from closecast.sources.folders import output_folder, staged
 from closecast.sources.tables import read_table
 
 
 def _deliveries(history: DataFrame, parts: list[int], whole: int) -> list[DataFrame]:
     """Cut the history, oldest load first, after ``floor(k * part / whole)`` of its k loads for each of ``parts``."""
     load = microsecond_number("loaded_at")
-    with cached(history.select("loaded_at").distinct()) as loads:
+    with staged(history.select("loaded_at").distinct()) as loads:
         starts = [nth_smallest(loads, load, lambda count, part=part: count * part // whole + 1) for part in parts]
     delivery = sum((load >= F.lit(start)).cast("int") for start in starts)
     return [history.where(delivery == number) for number in range(len(parts) + 1)]

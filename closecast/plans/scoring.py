@@ -56,6 +56,12 @@ def prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread.select("msg_offset", SYMBOL, "predicted_price", "tree_stddev", "band_low", "band_high")
 
 
+def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the uncertainty band can be trusted: how often it held each symbol's hold-out closes."""
+    test_rows = holdout_rows(inputs.labelled_examples(spark, data_dir))
+    return scoring.band_coverage(test_rows, inputs.newest_forest(spark, data_dir))
+
+
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features drive each symbol's predictions, from the paths its bar messages take through the trees."""
     return scoring.contributions_by_symbol(inputs.valid_bars(spark, data_dir), inputs.newest_forest(spark, data_dir))

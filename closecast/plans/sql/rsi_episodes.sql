@@ -4,7 +4,8 @@ SELECT stock_symbol, min(timestamp) AS episode_start, max(timestamp) AS episode_
 FROM (
     SELECT *, row_no - row_number() OVER (PARTITION BY stock_symbol, zone ORDER BY row_no) AS run
     FROM (
-        SELECT *, if(rsi > 70, 'overbought', 'oversold') AS zone FROM featured WHERE row_no >= 14 AND (rsi > 70 OR rsi < 30)
+        SELECT *, if(rsi > 70, 'overbought', 'oversold') AS zone
+        FROM featured WHERE row_no >= 14 AND (rsi > 70 OR rsi < 30)
     )
 )
 GROUP BY stock_symbol, zone, run

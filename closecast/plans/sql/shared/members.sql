@@ -4,5 +4,6 @@ SELECT msg_offset, name, json_type(member) AS kind, member ->> '$' AS text,
     CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (member ->> '$') IN ('NaN', 'Infinity', '-Infinity')
         THEN (member ->> '$')::DOUBLE END AS number
 FROM (
-    SELECT msg_offset, unnest(json_keys(doc)) AS name, unnest(json_extract(doc, '$.*')) AS member FROM objects_of_{source}
+    SELECT msg_offset, unnest(json_keys(doc)) AS name, unnest(json_extract(doc, '$.*')) AS member
+    FROM objects_of_{source}
 )

@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -55,34 +55,33 @@ class Folder:
         pattern = re.compile(rf"{re.escape(prefix)}(-?\d+){re.escape(suffix)}")
         return sorted(int(match[1]) for name in self.names() if (match := pattern.fullmatch(name)))
 
-    def staging(self) -> Folder:
-        """A new location inside this folder that readers do not see."""
-        return self / f"_staging-{uuid.uuid4().hex}"
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A new location inside this folder that readers do not see. What is not published from it is cleared away."""
+        draft = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._file_system.delete(draft._location, True)
 
-    def publish(self, staged: Folder, name: str) -> None:
-        """Make ``staged`` appear here as ``name``, all at once. An entry that exists is never replaced."""
+    def publish(self, draft: Folder, name: str) -> None:
+        """Make ``draft`` appear here as ``name``, all at once. An entry that exists is never replaced."""
         target = self.create() / name
         if target.exists():
             raise FileExistsError(f"{target} already exists; is a second writer running?")
-        if not self._file_system.rename(staged._location, target._location):
-            raise OSError(f"could not rename {staged} to {target}")
+        if not self._file_system.rename(draft._location, target._location):
+            raise OSError(f"could not rename {draft} to {target}")
 
     def write_json(self, name: str, record: dict[str, Any]) -> None:
         """Publish a small one-line JSON file. Dates and times are written as text."""
-        staged = self.staging()
-        stream = self._file_system.create(staged._location, False)
-        try:
-            stream.write(json.dumps(record, default=str).encode())
-        finally:
-            stream.close()
-        self.publish(staged, name)
+        with self.staging() as draft:
+            with closing(self._file_system.create(draft._location, False)) as stream:
+                stream.write(json.dumps(record, default=str).encode())
+            self.publish(draft, name)
 
     def read_json(self, name: str) -> dict[str, Any]:
-        stream = self._file_system.open((self / name)._location)
-        try:
+        with closing(self._file_system.open((self / name)._location)) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -108,6 +107,14 @@ def output_folder(spark: SparkSession, path: str | None) -> Folder:
     return Folder(spark, path) if path else scratch_folder(spark)
 
 
+def unused_output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """Like :func:`output_folder`, for a job that builds its output from nothing and would otherwise count twice."""
+    folder = output_folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{folder} is not empty")
+    return folder
+
+
 def _written_to(scratch: Folder, rows: DataFrame) -> DataFrame:
     path = (scratch / "rows").path
     rows.write.parquet(path)

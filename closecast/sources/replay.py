@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closecast.sources.folders import scratch_folder
 
-DEFAULT_BATCHES = 3
+MIN_BATCHES = 3
+BATCH_ROWS_PER_CORE = 4_000_000
 _BATCH = "replay_batch"
 _MIN_FILE_ROWS = 10_000
 
@@ -26,7 +27,7 @@ class Replay:
         folder = scratch_folder(archive.sparkSession)
         self._schema = archive.select(*columns).schema
         self._waiting, self._live = folder / "waiting", (folder / "live").create()
-        files = DEFAULT_BATCHES * archive.sparkSession.sparkContext.defaultParallelism
+        files = MIN_BATCHES * archive.sparkSession.sparkContext.defaultParallelism
         writer = archive.select(*columns, batch.alias(_BATCH)).write.partitionBy(_BATCH)
         file_rows = max(_MIN_FILE_ROWS, archive.count() // files + 1)
         writer.option("maxRecordsPerFile", file_rows).parquet(self._waiting.path)
@@ -34,10 +35,12 @@ class Replay:
         self._pending = list(self.numbers)
 
     @classmethod
-    def in_order(cls, archive: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> Replay:
-        """Batches of about equal size, in the order of the column ``arrival``."""
-        cuts = archive.approxQuantile(arrival, [part / batches for part in range(1, batches)], 0.01)
-        return cls(archive, sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0)))
+    def in_order(cls, archive: DataFrame, arrival: str) -> Replay:
+        """Batches of about equal size that the cluster can hold, in the order of the column ``arrival``."""
+        batch_rows = BATCH_ROWS_PER_CORE * archive.sparkSession.sparkContext.defaultParallelism
+        batches = max(MIN_BATCHES, archive.count() // batch_rows + 1)
+        cuts = archive.approxQuantile(arrival, [part / batches for part in range(1, batches)], 0.03 / batches)
+        return cls(archive, F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col(arrival))))
 
     def stream(self) -> DataFrame:
         reader = self._live.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")

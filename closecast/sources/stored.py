@@ -60,18 +60,19 @@ class AppendTable:
 
         After an interruption, only the partitions that are still missing are added.
         """
-        name, staged = f"batch_id={batch_id}", self.folder.staging()
-        if self._partition is None:
-            if not (self.folder / name).exists():
-                _write(rows.select(self._columns), staged, None)
-                self.folder.publish(staged, name)
+        name = f"batch_id={batch_id}"
+        if (self.folder / name).exists():
             return [self.folder / name]
-        _write(rows.select(self._columns), staged, self._partition)
-        parts = staged.names()
-        for part in parts:
-            if not (self.folder / part / name).exists():
-                (self.folder / part).publish(staged / part, name)
-        return [self.folder / part / name for part in parts]
+        with self.folder.staging() as draft:
+            _write(rows.select(self._columns), draft, self._partition)
+            if self._partition is None:
+                moves = [(draft, self.folder)]
+            else:
+                moves = [(draft / part, self.folder / part) for part in draft.names()]
+            for written, home in moves:
+                if not (home / name).exists():
+                    home.publish(written, name)
+        return [home / name for _, home in moves]
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders, each with the ``batch_id`` that added it."""
@@ -79,11 +80,18 @@ class AppendTable:
         reader = self.folder.spark.read.schema(f"{self._ddl}, batch_id bigint").option("basePath", self.folder.path)
         return reader.parquet(*paths).drop(_PART)
 
-    def read_beside(self, rows: DataFrame, before_batch: int) -> DataFrame:
-        """What earlier batches stored in the partitions that ``rows`` belong in. No other folder is even listed."""
-        folders = (self.folder / part for part in _partitions_of(rows, self._partition))
+    def read_beside(self, rows: DataFrame, before_batch: int, within_range_of: str) -> DataFrame:
+        """What earlier batches stored in the partitions of ``rows``, within their range of one column.
+
+        No other folder is even listed, and the range lets Parquet skip most files of a partition.
+        """
+        column = F.col(within_range_of)
+        summary = F.collect_set(self._partition), F.min(column).cast("string"), F.max(column).cast("string")
+        parts, *ends = rows.agg(*summary).collect()[0]
+        low, high = (F.lit(end).cast(rows.schema[within_range_of].dataType) for end in ends)
+        folders = (self.folder / f"{_PART}={part}" for part in parts)
         stored = self.read(folder for folder in folders if folder.exists())
-        return stored.where(F.col("batch_id") < before_batch).drop("batch_id")
+        return stored.where((F.col("batch_id") < before_batch) & column.between(low, high)).drop("batch_id")
 
 
 class VersionedTable:
@@ -137,14 +145,21 @@ class VersionedTable:
         self._commit(rows, {}, notes or {}, compact)
         return self.read()
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        notes: dict[str, Any] | None = None,
+    ) -> None:
         """Upsert: ``combine`` gets the changes with the stored rows of their partitions and returns the rows to keep.
 
-        A stream passes its ``batch_id``, which makes a replayed batch change nothing even if ``combine`` counts.
+        It must leave every row in its partition and no partition empty. A stream passes its ``batch_id``, which makes a
+        replayed batch change nothing even if ``combine`` counts.
         """
         if batch_id is not None and self.has_batch(batch_id):
             return
-        notes = {} if batch_id is None else {"batch_id": batch_id}
+        notes = (notes or {}) | ({} if batch_id is None else {"batch_id": batch_id})
         if self.is_empty():
             self._commit(combine(changes), {}, notes)
         else:

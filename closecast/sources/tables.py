@@ -34,5 +34,6 @@ def stream_files(spark: SparkSession, path: str, ddl: str, **options: str) -> Da
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table as a stream of its files."""
-    return stream_files(spark, f"{data_dir}/{table}.parquet", INPUT_TABLES[table])
+    """An input table as a stream of its files, in no particular order and about 256 MB per core at a time."""
+    batch_size = str(2**28 * spark.sparkContext.defaultParallelism)
+    return stream_files(spark, f"{data_dir}/{table}.parquet", INPUT_TABLES[table], maxBytesPerTrigger=batch_size)

@@ -11,7 +11,7 @@ from closecast.operators.messages import (
     with_bar_time,
     without_accepted_bytes,
 )
-from closecast.schemas import BAR_KEY, BAR_MESSAGE, PREDICTION_MESSAGE, REJECTED_MESSAGE
+from closecast.schemas import BAR_MESSAGE, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
 from closecast.sources.folders import Folder
 from closecast.sources.stored import AppendTable, by_day
 from closecast.streaming.job import FirstSeen, StreamJob
@@ -44,7 +44,8 @@ class BarArchiver(StreamJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         layout = f"msg_offset bigint, {BAR_MESSAGE.ddl}"
-        self._bars = FirstSeen(folder / "bars", layout, BAR_KEY, "msg_offset", by_day(from_wire_time("timestamp")))
+        keys = ["timestamp", SYMBOL]
+        self._bars = FirstSeen(folder / "bars", layout, keys, "msg_offset", by_day(from_wire_time("timestamp")))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return valid_messages(messages, BAR_MESSAGE).drop("broker_time")

@@ -82,7 +82,8 @@ class StreamJob(ABC):
 class FirstSeen:
     """A table that keeps the first row of every key, however much later a repeat arrives.
 
-    ``partition`` must follow from the keys, so that a repeat is looked for in one partition only.
+    ``partition`` must follow from the keys, so that a repeat is looked for in one partition only. Within it,
+    Parquet skips the files outside the batch's range of the first key, which should therefore rise with arrival.
     """
 
     def __init__(self, folder: Folder, ddl: str, keys: Sequence[str], arrival: str, partition: Column):
@@ -92,6 +93,6 @@ class FirstSeen:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows whose key is new and return them. A replayed batch returns the same rows."""
-        known = self.table.read_beside(rows, before_batch=batch_id)
+        known = self.table.read_beside(rows, before_batch=batch_id, within_range_of=self._keys[0])
         fresh = first_of_new_keys(rows, known, self._keys, self._arrival)
         return self.table.read(self.table.append(fresh, batch_id)).drop("batch_id")

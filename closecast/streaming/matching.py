@@ -19,7 +19,7 @@ MATCH = (
 
 # Both kinds of message state a price for one symbol and minute: a bar its close, a prediction its guess at that close.
 _PRICE = "stock_symbol string, minute timestamp_ntz, msg_offset bigint, bar_time timestamp_ntz, price double"
-_MINUTE = [SYMBOL, "minute"]
+_MINUTE = ["minute", SYMBOL]
 
 
 class ForecastMatcher(StreamJob):
@@ -47,8 +47,8 @@ class ForecastMatcher(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         predictions = batch.where("NOT is_bar").drop("is_bar")
         new_bars = self._first_bars.add(batch.where("is_bar").drop("is_bar"), batch_id)
-        bars_so_far = self._first_bars.table.read_beside(predictions, before_batch=batch_id + 1)
-        waiting = self._waiting.read_beside(new_bars, before_batch=batch_id)
+        bars_so_far = self._first_bars.table.read_beside(predictions, batch_id + 1, within_range_of="minute")
+        waiting = self._waiting.read_beside(new_bars, batch_id, within_range_of="minute")
         writes = [
             lambda: self.matches.append(_match(predictions, bars_so_far).union(_match(waiting, new_bars)), batch_id),
             lambda: self._waiting.append(predictions.join(bars_so_far, _MINUTE, "left_anti"), batch_id),
