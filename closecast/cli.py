@@ -2,7 +2,9 @@
 
 import argparse
 import logging
+import signal
 from collections.abc import Callable, Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,7 @@ from closecast.sources.tables import read_input, stream_files
 from closecast.sources.topics import open_topic
 from closecast.streaming.archives import BarArchiver, PredictionConsumer
 from closecast.streaming.indicators import IndicatorScorer, LiveIndicators
+from closecast.streaming.job import StreamJob
 from closecast.streaming.matching import ForecastMatcher
 from closecast.streaming.retraining import Retrainer
 from closecast.streaming.scorer import WAREHOUSE_ROW, OnError, Scorer
@@ -75,6 +78,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace, source: str) -> DataF
     return open_topic(spark, location).stream(**options)
 
 
+def _serve(job: StreamJob, args: argparse.Namespace, *sources: str) -> None:
+    """Run a streaming job, and let Ctrl-C or a termination request end it cleanly."""
+    stop, streams = Event(), [_stream(job.folder.spark, args, source) for source in sources]
+    previous = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        job.run(*streams, drain=args.drain, stop=stop)
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forest on the bar history, report its hold-out error and publish it."""
     train_and_publish(_examples(spark, args), _registry(spark, args), _settings(args))
@@ -90,26 +104,26 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = AppendTable(Folder(spark, args.warehouse), WAREHOUSE_ROW) if args.warehouse else None
     topic = open_topic(spark, args.predictions)
     scorer = Scorer(Folder(spark, args.state), _registry(spark, args), topic, warehouse, args.on_error)
-    scorer.run(_stream(spark, args, "bars"), drain=args.drain)
+    _serve(scorer, args, "bars")
 
 
 def score_recomputed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the bar topic on indicators computed from its closes, not on those the senders supply."""
     scorer = IndicatorScorer(Folder(spark, args.state), _registry(spark, args), open_topic(spark, args.predictions))
-    scorer.run(_stream(spark, args, "bars"), drain=args.drain)
+    _serve(scorer, args, "bars")
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read the prediction topic into a typed table."""
     consumer = PredictionConsumer(Folder(spark, args.state), Folder(spark, args.table) if args.table else None)
-    consumer.run(_stream(spark, args, "predictions"), drain=args.drain)
+    _serve(consumer, args, "predictions")
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the live error, retrain when it rises, and publish the new model if it is better."""
     history = training_rows(_examples(spark, args))
     retrainer = Retrainer(Folder(spark, args.state), _registry(spark, args), history, _settings(args))
-    retrainer.run(_stream(spark, args, "bars"), drain=args.drain)
+    _serve(retrainer, args, "bars")
 
 
 def end_to_end(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,7 +136,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from live streams."""
     job_type, sources = LIVE_TABLES[args.table]
     job = job_type(Folder(spark, args.state))
-    job.run(*(_stream(spark, args, source) for source in sources), drain=args.drain)
+    _serve(job, args, *sources)
     job.read().show()
 
 

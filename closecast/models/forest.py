@@ -21,7 +21,6 @@ MAX_BROADCAST_NODES = 1_000_000
 # The uncertainty band leaves out one part in this many of the trees at each end.
 BAND_PARTS = 20
 
-_WALKED = ("node_id", "node_depth", "feature_index", "threshold", "left_id", "right_id", "node_value")
 _JOIN_SALTS = 16
 
 
@@ -47,10 +46,11 @@ class Forest:
         self.features = tuple(features)
         self.version = version
         self._max_broadcast_nodes = max_broadcast_nodes
+        self._walks: dict[str, Column] = {}
 
     @cached_property
     def _packed(self) -> Broadcast | None:
-        nodes = self.nodes.select(*_WALKED).limit(self._max_broadcast_nodes + 1).toArrow()
+        nodes = self.nodes.select(*trees.WALKED_COLUMNS).limit(self._max_broadcast_nodes + 1).toArrow()
         if not nodes.num_rows:
             raise ModelUnavailable("the forest has no trees")
         if nodes.num_rows > self._max_broadcast_nodes:
@@ -113,22 +113,23 @@ class Forest:
         self, rows: DataFrame, names: list[str], measure: Callable[[dict[str, np.ndarray], np.ndarray], np.ndarray]
     ) -> DataFrame:
         """Add the columns ``names``, which ``measure`` returns as the rows of a matrix."""
-        packed = self._packed
+        packed, layout = self._packed, ", ".join(f"`{name}` double" for name in names)
 
-        @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
         def walk_forest(*features: pa.Array) -> pa.Array:
             return pa.StructArray.from_arrays(list(measure(packed.value, trees.matrix(features))), names)
 
-        # Marked non-deterministic only so that the optimizer never evaluates the walk twice.
-        walked = walk_forest.asNondeterministic()(*(F.expr(f"double({name})") for name in self.features))
-        measured = {name: F.col("_walk")[name] for name in names}
-        return rows.withColumn("_walk", walked).withColumns(measured).drop("_walk")
+        if layout not in self._walks:
+            # Marked non-deterministic only so that the optimizer never evaluates the walk twice.
+            function = F.arrow_udf(walk_forest, layout).asNondeterministic()
+            self._walks[layout] = function(*(F.col(name).cast("double") for name in self.features))
+        kept = [f"`{name}`" for name in rows.columns if name not in names]
+        return rows.withColumn("_walk", self._walks[layout]).select(*kept, "_walk.*")
 
     def _walk_by_joins(self, rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
         """Add aggregates over the leaves of each distinct feature vector. Salting spreads the busy upper nodes."""
         roots = self.nodes.where("node_depth = 0").agg(F.collect_list("node_id")).collect()[0][0]
         depth = self.nodes.agg(F.max("node_depth")).collect()[0][0]
-        nodes = self.nodes.select(*_WALKED, F.explode(F.lit(list(range(_JOIN_SALTS)))).alias("_salt"))
+        nodes = self.nodes.select(*trees.WALKED_COLUMNS, F.explode(F.lit(list(range(_JOIN_SALTS)))).alias("_salt"))
         credits = [f"_credit_{index}" for index in range(len(self.features))]
 
         rows = rows.withColumn("_point", F.array(*self.features).cast("array<double>"))

@@ -11,7 +11,7 @@ from closecast.models.training import ForestSettings, fit_forest_per_symbol
 from closecast.operators.dataset import holdout_rows, training_rows
 from closecast.operators.joins import join_per_symbol
 from closecast.schemas import SYMBOL
-from closecast.sources.folders import Folder
+from closecast.sources.folders import Folder, materialize
 from closecast.sources.stored import VersionedTable
 
 ROWS_PER_TASK = 200_000
@@ -38,12 +38,15 @@ class SymbolForests:
         A symbol's rows are cut into slices of bounded size, and each slice meets its own copy of the forest.
         """
         features = self._table.notes()["features"]
-        slices = rows.groupBy(SYMBOL).agg(ceil_share(F.count("*"), 1, rows_per_task).alias("_slices"))
-        sliced_rows = join_per_symbol(rows, slices, spread_by=["timestamp"], how="left").select(
-            *rows.columns, F.pmod(F.xxhash64("timestamp"), F.col("_slices")).alias("_slice")
+        sizes = rows.groupBy(SYMBOL).agg(ceil_share(F.count("*"), 1, rows_per_task).alias("_slices"))
+        # Once stored, the short list of large symbols has a known size, and Spark joins it without a shuffle.
+        large, slices = materialize(sizes.where("_slices > 1")), F.coalesce("_slices", F.lit(1))
+        sliced_rows = join_per_symbol(rows, large, spread_by=["timestamp"], how="left").select(
+            *rows.columns, F.pmod(F.xxhash64("timestamp"), slices).alias("_slice")
+        )
+        sliced_nodes = self._table.read().join(large, SYMBOL, "left").select(
+            SYMBOL, *trees.WALKED_COLUMNS, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
         )
-        sliced_nodes = self._table.read().join(slices, SYMBOL)
-        sliced_nodes = sliced_nodes.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
         def score(some: pa.Table, nodes: pa.Table) -> pa.Table:
             prices = pa.nulls(some.num_rows, pa.float64())

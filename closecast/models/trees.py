@@ -13,6 +13,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A node's id is its tree's id times this, plus its number within the tree.
 NODE_IDS_PER_TREE = 2**32
 
+# What scoring needs of a node table.
+WALKED_COLUMNS = ("node_id", "node_depth", "feature_index", "threshold", "left_id", "right_id", "node_value")
+
 # (Row, tree) pairs handled at once: enough to hide NumPy's call overhead, few enough to stay in the CPU cache.
 _PAIRS_PER_STEP = 32_768
 

@@ -8,6 +8,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Event
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from closecast.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
+_STOP_CHECK_SECONDS = 1
+
 
 class StreamJob(ABC):
     """A job that handles a stream in micro-batches. Its progress and its own tables live in ``folder``."""
@@ -62,13 +65,13 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def run(self, *streams: DataFrame, drain: bool = False) -> None:
-        """Run until drained or interrupted. A failed batch raises, and the next run replays it."""
+    def run(self, *streams: DataFrame, drain: bool = False, stop: Event | None = None) -> None:
+        """Run until drained or until ``stop`` is set. A failed batch raises, and the next run replays it."""
         with self.running(*streams, drain=drain) as query:
-            try:
-                query.awaitTermination()
-            except KeyboardInterrupt:
-                log.info("Interrupted; the next run continues from the last finished batch")
+            while not query.awaitTermination(_STOP_CHECK_SECONDS):
+                if stop is not None and stop.is_set():
+                    log.info("Stopping; the next run continues after the last finished batch")
+                    return
 
     def replay(self, *archives: Replay) -> Self:
         """Run over archives instead of live streams, taking one batch of each at a time until all are used up."""

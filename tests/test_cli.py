@@ -1,4 +1,6 @@
 import logging
+import os
+import signal
 
 import pytest
 
@@ -6,6 +8,7 @@ from closecast.cli import main
 from closecast.operators.refresh import BarStore, FeatureStore
 from closecast.plans import sql
 from closecast.plans.catalog import JOBS
+from closecast.streaming.archives import PredictionConsumer
 from closecast.streaming.indicators import LiveIndicators
 from tests.comparing import assert_same_rows, run_sql
 
@@ -42,6 +45,13 @@ def test_end_to_end_on_an_archived_topic(closecast, capsys):
     assert "predicted_price" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])
+def test_a_signal_ends_a_running_stream_cleanly(spark, closecast, monkeypatch, caplog, request_to_stop):
+    monkeypatch.setattr(PredictionConsumer, "process", lambda *_: os.kill(os.getpid(), request_to_stop))
+    closecast("consume --predictions $/prediction_messages.parquet --state ~")
+    assert "Stopping" in caplog.text and not spark.streams.active
+
+
 def test_load(closecast, folder):
     closecast("load --history $/bar_history.parquet --store ~ --load-id 1")
     assert BarStore(folder).read().count() == FeatureStore(folder / "features").table.read().count() > 0
