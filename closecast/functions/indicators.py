@@ -63,6 +63,7 @@ class Stretch:
         shift = _total(_times(count, offset) for count, offset in offsets)
         between = _total(_times(count, f"{offset} * {offset}") for count, offset in offsets)
         within = _total(part.squares for part in parts if part.rows > 1)
+        # Multiplying by the reciprocal avoids the null checks that come with a division.
         return cls(
             rows,
             mean=f"({anchor} + {shift} * {1 / rows!r}D)",

@@ -116,7 +116,9 @@ def _grow_levels(
 
         feature, threshold, gain = np.zeros((3, len(sizes)), int)
         if depth < max_depth:
-            feature, threshold, gain = _best_splits(values, orders, weight * (1 + 1j * residual), starts, node)
+            moments = weight * (1 + 1j * residual)
+            found = [_best_splits(values, moments, *some) for some in _few_nodes_at_a_time(orders, sizes)]
+            feature, threshold, gain = map(np.concatenate, zip(*found))
         splits, base = gain > 0, tree * NODE_IDS_PER_TREE
         yield {
             "node_id": base + number,
@@ -144,14 +146,22 @@ def _grow_levels(
         tree, number = np.tile(tree[splits], 2), np.concatenate([2 * number[splits], 2 * number[splits] + 1])
 
 
+def _few_nodes_at_a_time(orders: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``orders`` and ``sizes``, cut between nodes into pieces that fit the CPU cache."""
+    starts = np.cumsum(sizes) - sizes
+    cuts = np.flatnonzero(np.diff(starts // _PAIRS_PER_STEP)) + 1
+    return zip(np.split(orders, starts[cuts], axis=1), np.split(sizes, cuts))
+
+
 def _best_splits(
-    values: np.ndarray, orders: np.ndarray, moments: np.ndarray, starts: np.ndarray, node: np.ndarray
+    values: np.ndarray, moments: np.ndarray, orders: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every node: the feature and threshold that lower the squared error most, and by how much.
 
     ``moments`` holds each draw's weight and weighted residual as one complex number, so that one running sum gives both
     for everything left of each possible cut.
     """
+    starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
     totals = np.add.reduceat(moments.take(orders[0]), starts)
     node_weight, places = totals.real[node], np.arange(len(node))
 

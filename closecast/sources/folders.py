@@ -58,11 +58,11 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new location inside this folder that readers do not see. What is not published from it is cleared away."""
-        draft = self / f"_staging-{uuid.uuid4().hex}"
+        draft = OwnFolder(self, "_staging-")
         try:
             yield draft
         finally:
-            self._file_system.delete(draft._location, True)
+            draft.remove()
 
     def publish(self, draft: Folder, name: str) -> None:
         """Make ``draft`` appear here as ``name``, all at once. An entry that exists is never replaced."""
@@ -84,6 +84,21 @@ class Folder:
             return json.loads(stream.readAllBytes())
 
 
+class OwnFolder(Folder):
+    """A location with a fresh random name. It is the only kind that this library ever removes."""
+
+    def __init__(self, parent: Folder, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        super().__init__(parent.spark, f"{parent}/{self.name}")
+
+    def remove_at_exit(self) -> None:
+        self.create()._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -95,10 +110,10 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new, empty folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    folder = (Folder(spark, _shared_root(spark)) / f"closecast-{uuid.uuid4().hex}").create()
-    folder._file_system.deleteOnExit(folder._location)
+    folder = OwnFolder(Folder(spark, _shared_root(spark)), "closecast-")
+    folder.remove_at_exit()
     return folder
 
 
@@ -133,8 +148,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written_to(scratch, rows)
     finally:
-        scratch._file_system.delete(scratch._location, True)
-        scratch._file_system.cancelDeleteOnExit(scratch._location)
+        scratch.remove()
 
 
 @contextmanager

@@ -1,10 +1,9 @@
 """Tables that jobs write to again and again.
 
 All of them write new files out of sight and show them with a rename, so a job can be killed at any moment and run
-again. None overwrites or deletes anything. Each table has one writer at a time.
+again. None overwrites anything. Each table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -12,7 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.sources.folders import Folder
+from closecast.sources.folders import Folder, OwnFolder
+
+# How many of the versions that a running stream has written stay readable.
+KEPT_STREAM_VERSIONS = 100
 
 _PART = "part"
 
@@ -36,6 +38,10 @@ def _write(rows: DataFrame, target: Folder, partition: Column | None, compact: b
     (rows.hint("rebalance", _PART) if compact else rows).write.partitionBy(_PART).parquet(target.path)
 
 
+def _data_folders(manifest: dict[str, Any]) -> set[str]:
+    return {path.partition("/")[0] for path in manifest["parts"].values()}
+
+
 class AppendTable:
     """A table that grows by numbered batches; a batch that is delivered again adds nothing.
 
@@ -99,14 +105,17 @@ class VersionedTable:
 
     ``versions/N.json`` lists the folders under ``data/`` that make up version N. A merge writes new folders for the
     partitions it touches and carries the others over. With ``ddl``, the table reads as empty until it is first written.
+
+    A stream writes a version per batch, so it clears away its own data folders once they have long been superseded.
     """
 
     def __init__(self, folder: Folder, partition: Column | None = None, ddl: str | None = None):
         self.folder = folder
         self._ddl = ddl
-        self._versions = folder / "versions"
+        self._versions, self._data = folder / "versions", folder / "data"
         self._partition = partition
         self._last_seen = 0
+        self._last_used: dict[OwnFolder, int] = {}
 
     def version(self) -> int:
         """The number of the latest version, 0 before the first."""
@@ -168,8 +177,8 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest version does not use, for a retention job to clear away."""
-        in_use = {path.split("/")[1] for path in self._manifest()["parts"].values()}
-        return [(self.folder / "data" / name).path for name in (self.folder / "data").names() if name not in in_use]
+        in_use = _data_folders(self._manifest())
+        return [(self._data / name).path for name in self._data.names() if name not in in_use]
 
     def _manifest(self, version: int | None = None) -> dict[str, Any]:
         version = version or self.version()
@@ -180,18 +189,29 @@ class VersionedTable:
         return {"schema": StructType.fromDDL(self._ddl).jsonValue(), "parts": {}, "notes": {}}
 
     def _read(self, manifest: dict[str, Any], parts: Iterable[str]) -> DataFrame:
-        paths = [(self.folder / manifest["parts"][part]).path for part in parts if part in manifest["parts"]]
+        paths = [(self._data / manifest["parts"][part]).path for part in parts if part in manifest["parts"]]
         return self.folder.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
     def _commit(self, rows: DataFrame, kept: dict[str, str], notes: dict[str, Any], compact: bool = True) -> None:
-        version, data = self.version() + 1, f"data/{uuid.uuid4().hex}"
-        _write(rows, self.folder / data, self._partition, compact)
+        version, data = self.version() + 1, OwnFolder(self._data)
+        _write(rows, data, self._partition, compact)
         if self._partition is None:
-            written = {"all": data}
+            written = {"all": data.name}
         else:
-            written = {part: f"{data}/{part}" for part in (self.folder / data).names()}
+            written = {part: f"{data.name}/{part}" for part in data.names()}
         manifest = {"schema": rows.schema.jsonValue(), "parts": kept | written, "notes": notes}
         self._versions.write_json(f"{version}.json", manifest)
+        if "batch_id" in notes:
+            self._last_used[data] = version
+            self._clear_superseded(version, _data_folders(manifest))
+
+    def _clear_superseded(self, version: int, in_use: set[str]) -> None:
+        for data, last_used in list(self._last_used.items()):
+            if data.name in in_use:
+                self._last_used[data] = version
+            elif last_used <= version - KEPT_STREAM_VERSIONS:
+                data.remove()
+                del self._last_used[data]
 
 
 class RecordLog:

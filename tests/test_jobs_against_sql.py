@@ -1,9 +1,15 @@
 """Every job whose result plain SQL can state must return exactly that, also for awkward rows."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
+from closecast.models.training import NoTrainingRows
+from closecast.operators.series import Series
 from closecast.plans import sql
 from closecast.plans.catalog import JOBS
+from closecast.schemas import INPUT_TABLES
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -14,3 +20,33 @@ def test_job_returns_what_its_sql_states(spark, awkward_dir, job):
     assert expected.num_rows > 0
     assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("job", ["tick_indicators", "compound_returns", "stream_indicators"])
+def test_cutting_events_into_many_chunks_changes_nothing(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(Series, "of_events", partial(Series.of_events, chunk_rows=40))
+    assert_same_rows(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, sql.statement(job)))
+
+
+@pytest.fixture(scope="module")
+def without_history(data_root, tmp_path_factory) -> str:
+    target = tmp_path_factory.mktemp("without_history")
+    for name in INPUT_TABLES:
+        rows = pq.read_table(data_root / "sf0.001" / f"{name}.parquet")
+        pq.write_table(rows.slice(0, 0) if name == "bar_history" else rows, target / f"{name}.parquet")
+    return str(target)
+
+
+@pytest.mark.parametrize(
+    "job", ["naive_forecast_error", "time_cutoff_split", "market_regimes", "feature_drift", "training_coverage"]
+)
+def test_reports_without_history(spark, without_history, job):
+    assert_same_rows(JOBS[job](spark, without_history), run_sql(without_history, sql.statement(job)))
+
+
+def test_models_without_history(spark, without_history):
+    assert JOBS["linear_baseline"](spark, without_history).collect() == []
+    folds = JOBS["walk_forward_evaluation"](spark, without_history)
+    assert_same_rows(folds, [(fold, 0, 0, None, None, None) for fold in range(1, 5)])
+    with pytest.raises(NoTrainingRows):
+        JOBS["forecast_end_to_end"](spark, without_history)

@@ -45,6 +45,17 @@ def test_merge_rewrites_only_touched_partitions_and_skips_replays(spark, folder)
     assert stored.read_partition("b").inputFiles() == untouched
 
 
+def test_a_stream_clears_only_its_own_superseded_versions(spark, folder, monkeypatch):
+    monkeypatch.setattr("closecast.sources.stored.KEPT_STREAM_VERSIONS", 2)
+    VersionedTable(folder, F.col("name")).merge(table(spark, [("a", 1)], COUNTS), add_up, batch_id=0)
+    stored = VersionedTable(folder, F.col("name"))
+    for batch_id, name in enumerate("baaa", 1):
+        stored.merge(table(spark, [(name, 1)], COUNTS), add_up, batch_id)
+    assert len((folder / "data").names()) == 4
+    for version, rows in {1: [("a", 1)], 4: [("a", 3), ("b", 1)], 5: [("a", 4), ("b", 1)]}.items():
+        assert_same_rows(stored.read(version), rows)
+
+
 def test_an_interrupted_merge_shows_nothing_and_can_be_run_again(spark, folder):
     stored, rows = VersionedTable(folder), table(spark, [("a", 1), ("b", 2)], COUNTS)
     stored.replace(rows)

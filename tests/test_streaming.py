@@ -117,6 +117,12 @@ def test_a_new_stream_refuses_an_output_that_would_swallow_its_batches(folder, i
         Scorer(folder / "second", registry, topic).run(bars, drain=True)
 
 
+def test_a_replay_refuses_an_output_that_it_would_count_twice(spark, sample_dir, folder):
+    (folder / "table").create()
+    with pytest.raises(FileExistsError):
+        replays.stream_reject_rate(spark, sample_dir, folder.path)
+
+
 def test_warehouse_and_topic_get_the_same_predictions(spark, awkward_dir, folder):
     warehouse = replays.stream_score_to_warehouse(spark, awkward_dir, folder.path)
     assert warehouse.select("batch_id").distinct().count() == 3
