@@ -51,6 +51,7 @@ def population_stability(training: DataFrame, bars: DataFrame, bins: int = DRIFT
     trained = feature_values(materialize(training.select(*rounded)))
     streamed = feature_values(bars.select(F.to_date("broker_time").alias("arrival_day"), *rounded), "arrival_day")
 
+    # The edges that are collected here and the baseline that is broadcast below have a fixed size per feature.
     quantiles = exact_quantiles(trained, "feature_index", "value", range(1, bins), bins, few_groups=True)
     edges = F.lit([value for _, _, value in sorted(quantiles.collect())]).cast("array<double>")
     first_edge = F.col("feature_index") * (bins - 1)

@@ -9,6 +9,7 @@ from closecast.operators.history import current_bars, is_usable_bar, latest_vers
 from closecast.operators.rows import highest_per_key
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, INDICATORS, INPUT_TABLES, SYMBOL
+from closecast.session import run_together
 from closecast.sources.folders import Folder, staged
 from closecast.sources.stored import AppendTable, VersionedTable, by_day
 
@@ -26,8 +27,11 @@ class BarStore:
 
     def load(self, delivery: DataFrame, load_id: int) -> None:
         """Merge a delivery, rewriting only the days it touches. Loads may come in any order, and more than once."""
-        self.unusable.append(delivery.where(~is_usable_bar()), load_id)
-        self.bars.merge(delivery.where(is_usable_bar()), latest_versions)
+        writes = [
+            lambda: self.bars.merge(delivery.where(is_usable_bar()), latest_versions),
+            lambda: self.unusable.append(delivery.where(~is_usable_bar()), load_id),
+        ]
+        run_together(delivery.sparkSession, writes)
 
     def read(self) -> DataFrame:
         bars = self.bars.read()

@@ -62,7 +62,7 @@ class AppendTable:
         return max(self.folder.numbers("batch_id="), default=-1) + 1
 
     def append(self, rows: DataFrame, batch_id: int) -> list[Folder]:
-        """Add the table's columns of ``rows``, and return the batch's folders.
+        """Add the table's columns of ``rows``, and return the batch's folders: none if it has no rows.
 
         After an interruption, only the partitions that are still missing are added.
         """
@@ -70,15 +70,14 @@ class AppendTable:
         if (self.folder / name).exists():
             return [self.folder / name]
         with self.folder.staging() as draft:
-            _write(rows.select(self._columns), draft, self._partition)
-            if self._partition is None:
-                moves = [(draft, self.folder)]
-            else:
-                moves = [(draft / part, self.folder / part) for part in draft.names()]
-            for written, home in moves:
+            # A write into one constant partition, unlike a plain one, leaves no file behind if there are no rows.
+            is_flat = self._partition is None
+            _write(rows.select(self._columns), draft, F.lit(0) if is_flat else self._partition, compact=not is_flat)
+            homes = {part: self.folder if is_flat else self.folder / part for part in draft.names()}
+            for part, home in homes.items():
                 if not (home / name).exists():
-                    home.publish(written, name)
-        return [home / name for _, home in moves]
+                    home.publish(draft / part, name)
+        return [home / name for home in homes.values()]
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders, each with the ``batch_id`` that added it."""

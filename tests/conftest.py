@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.driver.memory": "6g",
     # A zone with daylight saving time shows up any expression that depends on the session's zone.
     "spark.sql.session.timeZone": "America/New_York",
+    # Small local folders are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # The tests' jobs are too short to repay the optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

@@ -32,6 +32,7 @@ def test_a_batch_is_appended_once(spark, folder, partition):
         stored.append(table(spark, rows, COUNTS), batch_id)
     assert_same_rows(stored.read(), [("a", 1, 0), ("b", 2, 0), ("a", 3, 1)])
     assert spark.read.parquet(folder.path).count() == 3
+    assert not [path for path in Path(folder.path).rglob("*") if "batch_id=2" in path.name or "staging" in path.name]
 
 
 def test_merge_rewrites_only_touched_partitions_and_skips_replays(spark, folder):
