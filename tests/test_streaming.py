@@ -211,9 +211,9 @@ def test_either_side_of_a_match_can_wait_across_a_crash(folder, inbox):
 
 def test_retrainer_publishes_only_a_better_model(spark, folder, inbox, registry):
     no_history = Retrainer(folder / "job", registry, None).examples.read()
-    accurate, misleading, shifted = [1.0] * 6, [9.0] * 8 + [1.0] * 2, [70.0] * 20
+    one_in_cents, misleading, shifted = [1.0, 1.0, 100.0, 1.0, 1.0, 1.0], [1.9] * 8 + [1.0] * 2, [70.0] * 20
     sent = 0
-    for prices in (accurate, misleading, shifted):
+    for prices in (one_in_cents, misleading, shifted):
         # The features tell only the last price level apart.
         features = json.loads(bar_json(close=70.0 if prices is shifted else 1.0))
         values = [
@@ -223,5 +223,6 @@ def test_retrainer_publishes_only_a_better_model(spark, folder, inbox, registry)
         sent += len(prices)
         job = Retrainer(folder / "job", registry, no_history, ForestSettings(num_trees=8, max_depth=2))
         job.run(inbox.add(*values), drain=True)
-    decisions = job.decisions.read().orderBy("batch_id").select("labelled_bars", "decision", "next_model_version")
-    assert as_tuples(decisions) == [(5, "kept", 1), (10, "rejected", 1), (20, "published", 2)]
+    decisions = job.decisions.read().orderBy("batch_id")
+    found = as_tuples(decisions.select("labelled_bars", "implausible_bars", "decision", "next_model_version"))
+    assert found == [(5, 2, "kept", 1), (10, 0, "rejected", 1), (20, 1, "published", 2)]
