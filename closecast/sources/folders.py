@@ -130,9 +130,9 @@ def unused_output_folder(spark: SparkSession, path: str | None) -> Folder:
     return folder
 
 
-def _written_to(scratch: Folder, rows: DataFrame) -> DataFrame:
+def _written_to(scratch: Folder, rows: DataFrame, compression: str | None = None) -> DataFrame:
     path = (scratch / "rows").path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -142,11 +142,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for jobs that never end: the scratch folder made here goes when the block is left."""
     scratch = scratch_folder(rows.sparkSession)
     try:
-        yield _written_to(scratch, rows)
+        yield _written_to(scratch, rows, compression)
     finally:
         scratch.remove()
 
