@@ -62,6 +62,12 @@ class Forest:
         _ = self._packed
         return self
 
+    def unload(self) -> None:
+        """Free the executors' copies of the nodes. They are read again at the next use."""
+        if packed := self.__dict__.pop("_packed", None):
+            packed.unpersist()
+        self._walks.clear()
+
     def predict(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
         """Add the mean, over the trees, of the leaf value that each row reaches."""
         if self._packed is None:

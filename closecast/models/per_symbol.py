@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from closecast.functions.numbers import ceil_share, mean_absolute_gap, mean_gap_percent
 from closecast.models import trees
 from closecast.models.forest import Forest
-from closecast.models.training import ForestSettings, fit_forest_per_symbol
+from closecast.models.symbol_training import fit_forest_per_symbol
+from closecast.models.training import ForestSettings
 from closecast.operators.dataset import holdout_rows, training_rows
 from closecast.operators.joins import join_per_symbol
 from closecast.schemas import SYMBOL

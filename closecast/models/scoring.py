@@ -1,6 +1,7 @@
 """What to do with a forest: score bars, look further ahead, explain it, compare versions and repair lost output."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from closecast.operators.dataset import is_complete
 from closecast.operators.rows import first_of_new_keys
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, PREDICTION_MESSAGE, SYMBOL
-from closecast.sources.folders import Folder
+from closecast.sources.folders import Folder, materialize
 from closecast.sources.stored import AppendTable
 
 HORIZONS = 5
+FORESTS_PER_PASS = 4
 
 # What makes a bar the same bar on both topics.
 _BAR_IDENTITY = [SYMBOL, "timestamp", "actual_price"]
@@ -118,14 +120,28 @@ def band_coverage(test_rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def compare_versions(test_rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
-    """Every forest's error per symbol, from one pass over the rows. At a tie the newer version counts as best."""
+    """Every forest's error per symbol. At a tie the newer version counts as best.
+
+    One pass over the rows serves ``FORESTS_PER_PASS`` versions, which bounds what is broadcast at any time.
+    """
+    passes = []
+    for first in range(0, len(forests), FORESTS_PER_PASS):
+        some = forests[first : first + FORESTS_PER_PASS]
+        passes.append(materialize(_errors_by_version(test_rows, some)))
+        for forest in some:
+            forest.unload()
+    ranking = Window.partitionBy(SYMBOL).orderBy("mae", F.desc("model_version"))
+    return reduce(DataFrame.union, passes).withColumn("is_best", F.row_number().over(ranking) == 1)
+
+
+def _errors_by_version(test_rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     for index, forest in enumerate(forests):
         test_rows = forest.predict(test_rows, f"_price_{index}")
     predictions = [
         F.expr(f"struct({forest.version}L AS model_version, _price_{index} AS predicted_price)")
         for index, forest in enumerate(forests)
     ]
-    errors = (
+    return (
         test_rows.select(SYMBOL, "close", "label", F.inline(F.array(*predictions)))
         .groupBy("model_version", SYMBOL)
         .agg(
@@ -135,5 +151,3 @@ def compare_versions(test_rows: DataFrame, forests: Sequence[Forest]) -> DataFra
             mean_absolute_gap("close", "label").alias("naive_mae"),
         )
     )
-    ranking = Window.partitionBy(SYMBOL).orderBy("mae", F.desc("model_version"))
-    return errors.withColumn("is_best", F.row_number().over(ranking) == 1)

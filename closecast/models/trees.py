@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside tasks: growing a few trees on a bounded shard, and walking rows down a forest."""
+"""Walking rows down a forest, inside tasks."""
 
 import sys
 from collections.abc import Iterator, Sequence
@@ -19,9 +19,6 @@ WALKED_COLUMNS = ("node_id", "node_depth", "feature_index", "threshold", "left_i
 # (Row, tree) pairs handled at once: enough to hide NumPy's call overhead, few enough to stay in the CPU cache.
 _PAIRS_PER_STEP = 32_768
 
-# Residuals are rounded to this many steps of their node's label range. Sums are then exact in any order.
-_RESIDUAL_STEPS = 2.0**30
-
 
 def matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """Columns of doubles as a matrix with one row per table row; nulls become NaN."""
@@ -72,116 +69,3 @@ def path_credits(forest: dict[str, np.ndarray], feature_count: int) -> np.ndarra
             credits[children] = credits[parents]
             credits[children, forest["feature"][parents]] += forest["value"][children] - forest["value"][parents]
     return credits
-
-
-def grow(examples: np.ndarray, tree_ids: Sequence[int], max_depth: int, seed: int) -> pa.Table:
-    """The nodes of regression trees, each grown on its own bootstrap draw. The examples' last column is the label.
-
-    A tree depends only on the examples, the seed and its id: not on their order, nor on the trees grown beside it.
-    """
-    columns = np.ascontiguousarray(examples[np.lexsort(examples.T)].T)
-    sorted_rows = np.argsort(columns[:-1], axis=1, kind="stable")
-    count, at_once = len(examples), max(1, _PAIRS_PER_STEP // len(examples))
-    levels = []
-    for first in range(0, len(tree_ids), at_once):
-        some_ids = np.array(tree_ids[first : first + at_once])
-        draws = [np.random.default_rng([seed, tree_id]).integers(count, size=count) for tree_id in some_ids]
-        weights = np.stack([np.bincount(draw, minlength=count) for draw in draws])
-        levels += _grow_levels(columns, sorted_rows, weights, some_ids, max_depth)
-    return pa.table({name: np.concatenate([level[name] for level in levels]) for name in levels[0]})
-
-
-def _grow_levels(
-    columns: np.ndarray, sorted_rows: np.ndarray, weights: np.ndarray, tree_ids: np.ndarray, max_depth: int
-) -> Iterator[dict[str, np.ndarray]]:
-    """Grow several trees together, yielding the nodes of each depth.
-
-    A *draw* is a row that a tree drew. ``orders`` lists the draws once per feature: node after node, and within a node
-    by that feature's value. Splitting keeps that order, so nothing is sorted twice.
-    """
-    drawn = weights > 0
-    draw_numbers = np.cumsum(drawn).reshape(drawn.shape) - 1
-    orders = np.stack([draw_numbers.take(rows, 1).compress(drawn.take(rows, 1).ravel()) for rows in sorted_rows])
-    values, weight = columns.take(np.nonzero(drawn)[1], axis=1), weights[drawn]
-    tree, number, sizes = tree_ids, np.ones_like(tree_ids), drawn.sum(axis=1)
-    residual, side = np.zeros(len(weight)), np.zeros(len(weight), np.int8)
-
-    for depth in range(max_depth + 1):
-        members, starts, node = orders[0], np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        labels = values[-1, members]
-        low, high = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
-        mean = np.add.reduceat(labels * weight[members], starts) / np.add.reduceat(weight[members], starts)
-        mean, step = np.clip(mean, low, high), np.where(high > low, high - low, 1) / _RESIDUAL_STEPS
-        residual[members] = np.rint((labels - mean[node]) / step[node])
-
-        feature, threshold, gain = np.zeros((3, len(sizes)), int)
-        if depth < max_depth:
-            moments = weight * (1 + 1j * residual)
-            found = [_best_splits(values, moments, *some) for some in _few_nodes_at_a_time(orders, sizes)]
-            feature, threshold, gain = map(np.concatenate, zip(*found))
-        splits, base = gain > 0, tree * NODE_IDS_PER_TREE
-        yield {
-            "node_id": base + number,
-            "tree_id": tree,
-            "node_depth": np.full(len(tree), depth, np.int32),
-            "is_leaf": ~splits,
-            "feature_index": np.where(splits, feature, 0).astype(np.int32),
-            "threshold": np.where(splits, threshold, 0.0),
-            "left_id": base + np.where(splits, 2 * number, number),
-            "right_id": base + np.where(splits, 2 * number + 1, number),
-            "node_value": mean,
-            "gain": gain * step**2,
-        }
-        if not splits.any():
-            return
-
-        goes_left = values[feature[node], members] <= threshold[node]
-        side[members] = np.where(goes_left, -1, 1) * splits[node]
-        left_sizes = np.add.reduceat(goes_left, starts, dtype=int)[splits]
-        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
-        for order in orders:
-            sides = side.take(order)
-            np.concatenate([order.compress(sides < 0), order.compress(sides > 0)], out=order[: sizes.sum()])
-        orders = orders[:, : sizes.sum()]
-        tree, number = np.tile(tree[splits], 2), np.concatenate([2 * number[splits], 2 * number[splits] + 1])
-
-
-def _few_nodes_at_a_time(orders: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``orders`` and ``sizes``, cut between nodes into pieces that fit the CPU cache."""
-    starts = np.cumsum(sizes) - sizes
-    cuts = np.flatnonzero(np.diff(starts // _PAIRS_PER_STEP)) + 1
-    return zip(np.split(orders, starts[cuts], axis=1), np.split(sizes, cuts))
-
-
-def _best_splits(
-    values: np.ndarray, moments: np.ndarray, orders: np.ndarray, sizes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every node: the feature and threshold that lower the squared error most, and by how much.
-
-    ``moments`` holds each draw's weight and weighted residual as one complex number, so that one running sum gives both
-    for everything left of each possible cut.
-    """
-    starts, node = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-    totals = np.add.reduceat(moments.take(orders[0]), starts)
-    node_weight, places = totals.real[node], np.arange(len(node))
-
-    def cut_scores(order: np.ndarray, ordered_values: np.ndarray) -> np.ndarray:
-        """For a cut after each draw: the drop in squared error per unit of the node's weight."""
-        left = moments.take(order)
-        left[starts[1:]] -= totals[:-1]
-        np.cumsum(left, out=left)
-        balance = left.real * (node_weight - left.real)
-        balance[starts - 1] = np.inf
-        scores = np.divide(left.imag**2, balance, out=balance)
-        scores[:-1] *= ordered_values[:-1] < ordered_values[1:]
-        return scores
-
-    by_feature = [np.maximum.reduceat(cut_scores(order, own.take(order)), starts) for order, own in zip(orders, values)]
-    feature, best = np.argmax(by_feature, axis=0), np.max(by_feature, axis=0)
-
-    best_order = orders[feature[node], places]
-    ordered = values[feature[node], best_order]
-    cut = np.minimum.reduceat(np.where(cut_scores(best_order, ordered) == best[node], places, places[-1]), starts)
-    below, above = ordered[cut], ordered.take(cut + 1, mode="clip")
-    middle = below / 2 + above / 2
-    return feature, np.where(middle < above, middle, below), best * totals.real

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,20 +73,29 @@ class Folder:
         if not self._file_system.rename(draft._location, target._location):
             raise OSError(f"could not rename {draft} to {target}")
 
-    def write_json(self, name: str, record: dict[str, Any]) -> None:
-        """Publish a small one-line JSON file. Dates and times are written as text."""
+    def write_json(self, name: str, record: dict[str, Any]) -> OwnEntry:
+        """Publish a new, small one-line JSON file. Dates and times are written as text."""
         with self.staging() as draft:
             with closing(self._file_system.create(draft._location, False)) as stream:
                 stream.write(json.dumps(record, default=str).encode())
             self.publish(draft, name)
+        return OwnEntry(self.spark, f"{self}/{name}")
 
     def read_json(self, name: str) -> dict[str, Any]:
         with closing(self._file_system.open((self / name)._location)) as stream:
             return json.loads(stream.readAllBytes())
 
 
-class OwnFolder(Folder):
-    """A location with a fresh random name. It is the only kind that this library ever removes."""
+class OwnEntry(Folder):
+    """A file or folder that this run has made. It is the only kind that this library ever removes."""
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+class OwnFolder(OwnEntry):
+    """A location with a fresh random name."""
 
     def __init__(self, parent: Folder, prefix: str = ""):
         self.name = prefix + uuid.uuid4().hex
@@ -94,20 +104,16 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         self.create()._file_system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
-
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine may do without, and use its temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="closecast-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -130,7 +136,8 @@ def unused_output_folder(spark: SparkSession, path: str | None) -> Folder:
     return folder
 
 
-def _written_to(scratch: Folder, rows: DataFrame, compression: str | None = None) -> DataFrame:
+def written_to(scratch: Folder, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """``rows``, written once into ``scratch`` and read from there."""
     path = (scratch / "rows").path
     rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -138,19 +145,26 @@ def _written_to(scratch: Folder, rows: DataFrame, compression: str | None = None
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space. Unlike a cache, the copy outlives any executor."""
-    return _written_to(scratch_folder(rows.sparkSession), rows)
+    return written_to(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for jobs that never end: the scratch folder made here goes when the block is left."""
-    scratch = scratch_folder(rows.sparkSession)
+def scratch_space(spark: SparkSession) -> Iterator[Folder]:
+    """Like :func:`scratch_folder`, for jobs that never end: the folder made here goes when the block is left."""
+    scratch = scratch_folder(spark)
     try:
-        yield _written_to(scratch, rows, compression)
+        yield scratch
     finally:
         scratch.remove()
 
 
+@contextmanager
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy goes when the block is left."""
+    with scratch_space(rows.sparkSession) as scratch:
+        yield written_to(scratch, rows, compression)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""

@@ -20,8 +20,8 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -10,7 +10,8 @@ from closecast.models.evaluation import evaluate, train_and_publish
 from closecast.models.forest import Forest, ModelUnavailable
 from closecast.models.per_symbol import SymbolForests
 from closecast.models.registry import ModelRegistry
-from closecast.models.training import ForestSettings, NoTrainingRows, fit_forest
+from closecast.models.symbol_training import bootstrap_weights, fit_forest_per_symbol
+from closecast.models.training import ForestSettings, NoTrainingRows, bin_edges, fit_forest
 from closecast.operators.dataset import examples, holdout_rows, training_rows
 from closecast.operators.history import bar_series
 from closecast.schemas import BAR_KEY, FEATURES, INPUT_TABLES, TREE_NODE
@@ -20,6 +21,7 @@ from tests.comparing import as_tuples, assert_same_rows
 from tests.made_up import MINUTE, START, history_row, one_split, table
 
 SMALL = ForestSettings(num_trees=8, max_depth=4)
+TINY = replace(SMALL, features=("a", "b", "c"))
 
 
 @pytest.fixture(scope="module")
@@ -36,10 +38,26 @@ def forest(waves):
     return fit_forest(training_rows(waves), SMALL)
 
 
-def test_every_split_is_the_best_possible():
+@pytest.fixture(scope="module")
+def scattered(spark):
+    """A busy symbol over many partitions, one with equal labels, and one with a single row."""
     draw = np.random.default_rng(3)
-    rows = np.column_stack([draw.integers(4, size=60), draw.normal(size=60), np.ones(60), draw.normal(size=60)])
-    nodes = {node["node_id"]: node for node in trees.grow(rows, [5, 6], max_depth=4, seed=1).to_pylist()}
+    points = np.column_stack([draw.integers(4, size=60), draw.normal(size=60), np.ones(60), draw.normal(size=60)])
+    rows = [("BUSY", *point) for point in points.tolist()]
+    rows += [("FLAT", x, x, x, 3.1) for x in (1.0, 2.0, 5.0)] + [("LONE", 1.0, 1.0, 1.0, 3.1)]
+    layout = "timestamp timestamp_ntz, stock_symbol string, a double, b double, c double, label double"
+    return table(spark, [(START + i * MINUTE, *row) for i, row in enumerate(rows)], layout).repartition(7)
+
+
+@pytest.fixture(scope="module")
+def grown_in_blocks(scattered):
+    return materialize(fit_forest_per_symbol(scattered, TINY, block_rows=7))
+
+
+def test_every_split_is_the_best_on_all_rows_of_a_symbol_in_many_blocks(scattered, grown_in_blocks):
+    nodes = {node.node_id: node for node in grown_in_blocks.where("stock_symbol = 'BUSY'").collect()}
+    busy = as_tuples(scattered.where("stock_symbol = 'BUSY'").select(*TINY.features, "label", bootstrap_weights(TINY)))
+    rows, weights = np.array([row[:-1] for row in busy]), np.array([row[-1] for row in busy])
 
     def error(drawn):
         return drawn[:, -1].var() * len(drawn) if len(drawn) else 0
@@ -50,32 +68,31 @@ def test_every_split_is_the_best_possible():
 
     def check(node, drawn):
         best = max(gain(drawn, feature, value) for feature in range(3) for value in drawn[:, feature])
-        assert node["node_value"] == pytest.approx(drawn[:, -1].mean())
-        if node["is_leaf"]:
-            assert node["node_depth"] == 4 or best == pytest.approx(0)
+        assert node.node_value == pytest.approx(drawn[:, -1].mean())
+        if node.is_leaf:
+            assert node.node_depth == 4 or best == pytest.approx(0)
             return
-        assert gain(drawn, node["feature_index"], node["threshold"]) == pytest.approx(best) == node["gain"]
-        goes_left = drawn[:, node["feature_index"]] <= node["threshold"]
-        check(nodes[node["left_id"]], drawn[goes_left])
-        check(nodes[node["right_id"]], drawn[~goes_left])
+        assert gain(drawn, node.feature_index, node.threshold) == pytest.approx(best) == node.gain
+        goes_left = drawn[:, node.feature_index] <= node.threshold
+        check(nodes[node.left_id], drawn[goes_left])
+        check(nodes[node.right_id], drawn[~goes_left])
 
-    for tree_id in (5, 6):
-        bootstrap = rows[np.lexsort(rows.T)][np.random.default_rng([1, tree_id]).integers(60, size=60)]
-        check(nodes[tree_id * trees.NODE_IDS_PER_TREE + 1], bootstrap)
+    assert weights.mean() == pytest.approx(1, abs=0.15) and weights.var() == pytest.approx(1, abs=0.25)
+    for tree_id in range(TINY.num_trees):
+        check(nodes[tree_id * trees.NODE_IDS_PER_TREE + 1], np.repeat(rows, weights[:, tree_id], axis=0))
 
 
-def test_a_tree_ignores_row_order_and_its_neighbours():
-    rows = np.random.default_rng(4).normal(size=(200, 4)).round(1)
-    six_trees = trees.grow(rows, range(6), 6, 42).sort_by("node_id").to_pylist()
-    together = [node for node in six_trees if node["tree_id"] == 3]
-    assert trees.grow(rows[::-1], [3], 6, 42).sort_by("node_id").to_pylist() == together
+def test_a_symbols_trees_ignore_blocks_row_order_and_their_neighbours(scattered, grown_in_blocks):
+    busy = scattered.where("stock_symbol = 'BUSY'").orderBy(F.desc("timestamp"))
+    alone = fit_forest_per_symbol(busy, replace(TINY, num_trees=3))
+    assert_same_rows(alone, grown_in_blocks.where("stock_symbol = 'BUSY' AND tree_id < 3"), tolerance=0)
 
 
-@pytest.mark.parametrize("rows", [[[1.0, 3.1]], [[1.0, 3.1], [2.0, 3.1], [5.0, 3.1]]])
-def test_equal_labels_are_predicted_exactly(rows):
-    nodes = trees.grow(np.array(rows), range(100), 10, 42)
-    assert nodes.num_rows == 100
-    assert trees.predict(trees.pack(nodes), np.array([[9.0]])).tolist() == [3.1]
+@pytest.mark.parametrize("symbol", ["FLAT", "LONE"])
+def test_equal_labels_are_predicted_exactly(grown_in_blocks, symbol):
+    nodes = grown_in_blocks.where(F.col("stock_symbol") == symbol).toArrow()
+    assert nodes.num_rows == TINY.num_trees
+    assert trees.predict(trees.pack(nodes), np.array([[9.0, 9.0, 9.0]])).tolist() == [3.1]
 
 
 def test_predictions_equal_a_plain_walk(waves, forest):
@@ -99,9 +116,12 @@ def test_a_forest_too_large_to_broadcast_gives_the_same_answers(waves, forest):
     assert_same_rows(*credits)
 
 
-@pytest.mark.parametrize("max_shard_rows", [10_000, 500, 100], ids=["one shard", "four shards", "mllib"])
-def test_each_way_of_growing_learns(waves, max_shard_rows):
-    forest = fit_forest(training_rows(waves), replace(SMALL, max_shard_rows=max_shard_rows))
+def test_bin_edges_fall_between_price_levels():
+    assert bin_edges([1.0] * 50 + [2.0, 3.0, 100.0, 101.0, 899.0], max_bins=3) == [51.5, 500.0]
+    assert bin_edges([7.0, 7.0], max_bins=3) == [7.0]
+
+
+def test_the_pooled_forest_learns(waves, forest):
     metrics, importances = evaluate(forest, waves), forest.importances()
     assert metrics.mae < metrics.constant_mae / 8
     assert tuple(forest.nodes.agg(F.count_if(F.col("node_depth") == 0), F.max("node_depth")).first()) == (8, 4)
@@ -136,12 +156,11 @@ def test_registry_keeps_feature_order_and_survives_failed_training(waves, forest
     assert reader.current().version == 3
 
 
-@pytest.mark.parametrize("max_shard_rows", [10_000, 100], ids=["in tasks", "largest in mllib"])
-def test_a_symbols_forest_sees_only_that_symbol(waves, folder, max_shard_rows):
-    settings, forests = replace(SMALL, max_shard_rows=max_shard_rows), SymbolForests(folder)
-    forests.fit(training_rows(waves), settings)
-    alone = fit_forest(training_rows(waves).where("stock_symbol = 'B'"), settings)
-    assert_same_rows(forests.forest("B").nodes, alone.nodes, tolerance=0)
+def test_a_symbols_forest_sees_only_that_symbol(waves, folder):
+    forests = SymbolForests(folder)
+    forests.fit(training_rows(waves), SMALL)
+    alone = fit_forest_per_symbol(training_rows(waves).where("stock_symbol = 'B'"), SMALL)
+    assert_same_rows(forests.forest("B").nodes, alone.drop("stock_symbol"), tolerance=0)
 
     rows = holdout_rows(waves)
     stranger = rows.where("stock_symbol = 'B'").withColumn("stock_symbol", F.lit("C"))
