@@ -1,5 +1,8 @@
 """Strict readings of JSON text, where ``from_json`` alone is too forgiving."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,29 +13,56 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _CORRUPT}
 _WHITE_SPACE = " \t\r\n"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Spellings that Spark's parser takes for infinities, bare or quoted, although messages may not use them.
+_FOREIGN_INFINITIES = "+INF", "-INF", "+Infinity"
+
 
 def utf8_text(name: str) -> Column:
     """The text that a binary column encodes, or null if it is not UTF-8."""
     return F.try_validate_utf8(F.col(name).cast("string"))
 
 
-def read_object(name: str, ddl: str) -> Column:
+def read_object(name: str, ddl: str, numbers: Sequence[str]) -> Column:
     """A generator of two columns: the fields ``ddl`` of the JSON object in a binary column, and if it is malformed.
 
     Without exactly one UTF-8 object the fields are null, and the value is malformed unless it is null or blank. A field
-    of the wrong type is null and makes the value malformed too. As a generator, the parse is never repeated.
+    of the wrong type is null and makes the value malformed too, and so does one of the ``numbers`` that holds a text
+    such as "+INF". As a generator, the parse is never repeated.
     """
     checked, text = utf8_text(name), F.col(name).cast("string")
 
+    def respell(parsed: Column) -> Column:
+        def without_foreign(spelled: Column) -> Column:
+            strict = parsed
+            for number in numbers:
+                is_allowed = ~spelled[number].isin(*_FOREIGN_INFINITIES)
+                strict = strict.withField(number, F.when(is_allowed, parsed[number]))
+            return F.when(strict == parsed, parsed).otherwise(strict.withField(_CORRUPT, text))
+
+        as_texts = F.from_json(text, ", ".join(f"{number} string" for number in numbers), _OPTIONS)
+        is_suspect = parsed.isNotNull() & (_may_hold_foreign_infinity(text) | text.contains("\\u00"))
+        return F.when(is_suspect, F.transform(F.array(as_texts), without_foreign)[0]).otherwise(parsed)
+
     def judge(parsed: Column) -> Column:
         has_complaint = parsed[_CORRUPT].isNotNull()
-        is_object = parsed.isNotNull() & (~has_complaint | starts_with_object(text)) & nothing_follows_object(text)
+        is_object = parsed.isNotNull() & (~has_complaint | starts_with_object(text)) & is_only_json(text)
         is_blank = text.isNull() | (parsed.isNull() & checked.isNotNull())
         as_read = F.struct(parsed.alias("fields"), has_complaint.alias("malformed"))
         unread = F.struct(F.lit(None).alias("fields"), (~is_blank).alias("malformed"))
         return F.when(is_object, as_read).otherwise(unread)
 
-    return F.inline(F.transform(F.array(F.from_json(checked, f"{ddl}, {_CORRUPT} string", _OPTIONS)), judge))
+    parsed = F.array(F.from_json(checked, f"{ddl}, {_CORRUPT} string", _OPTIONS))
+    return F.inline(F.transform(F.transform(parsed, respell), judge))
+
+
+def _may_hold_foreign_infinity(text: Column) -> Column:
+    return text.contains("INF") | text.contains("+Inf")
+
+
+def is_only_json(text: Column) -> Column:
+    """For text in which the parser found an object: whether nothing follows it, and no foreign infinity stands bare."""
+    bare = F.regexp_replace(text, _STRING_LITERAL, "").rlike("|".join(map(re.escape, _FOREIGN_INFINITIES)))
+    return nothing_follows_object(text) & ~(_may_hold_foreign_infinity(text) & bare)
 
 
 def starts_with_object(text: Column) -> Column:

@@ -25,7 +25,7 @@ def decode(messages: DataFrame, layout: MessageLayout) -> DataFrame:
     - ``malformed``: not one UTF-8 JSON object, which leaves every field null; or a numeric field that holds something
       else, such as ``"1.5"``, which leaves only that field null.
     - ``missing_field``: a null or blank value, or an absent or null field. Names match exactly.
-    - ``non_finite``: NaN or an infinity, bare or quoted, in any spelling that Spark's JSON reader knows.
+    - ``non_finite``: ``NaN``, ``Infinity`` or ``-Infinity``, bare or quoted, or a number too large for a double.
 
     Extra fields are ignored, and a non-string in a text field gives its JSON text.
     """
@@ -35,7 +35,8 @@ def decode(messages: DataFrame, layout: MessageLayout) -> DataFrame:
         .when(~all_finite(f"_parsed.{name}" for name in layout.numbers), NON_FINITE)
     )
     fields = {name: F.expr(f"_parsed.`{name}`") for name in layout.fields}
-    parsed = messages.select("*", json_text.read_object("value", layout.ddl).alias("_parsed", "_is_malformed"))
+    reading = json_text.read_object("value", layout.ddl, layout.numbers)
+    parsed = messages.select("*", reading.alias("_parsed", "_is_malformed"))
     # Inlined into a filter, the reason would make the optimizer derive one constraint per subset of the fields.
     return with_computed_once(parsed, {"reject_reason": reason}).withColumns(fields).drop("_parsed", "_is_malformed")
 
@@ -99,7 +100,7 @@ def field_profile(messages: DataFrame, layout: MessageLayout) -> DataFrame:
     text, names, place = json_text.utf8_text("value"), F.map_keys("members"), F.col("place")
     objects = (
         with_computed_once(messages, {"members": json_text.tagged_members(text)})
-        .where(F.col("members").isNotNull() & json_text.nothing_follows_object(text))
+        .where(F.col("members").isNotNull() & json_text.is_only_json(text))
         .select("msg_offset", "members", (F.size(F.array_distinct(names)) < F.size(names)).alias("has_repeats"))
     )
     is_overridden = F.col("has_repeats") & F.array_contains(F.slice(names, place + 2, F.size(names)), F.col("name"))

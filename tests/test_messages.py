@@ -13,6 +13,12 @@ from tests.comparing import as_tuples, assert_same_rows
 from tests.made_up import ODD_SYMBOLS, SKIPPED_TIME, bar_json, messages, table
 
 GOOD = bar_json()
+FOREIGN_INFINITIES = "+INF", "-INF", "+Infinity"
+
+
+def with_close(text: str) -> bytes:
+    return GOOD.replace(b'"close": 100.0', f'"close": {text}'.encode())
+
 
 # Made-up messages, most of them corrupted on purpose: the value, its reject reason, and what is left of its close.
 CASES = {
@@ -32,6 +38,13 @@ CASES = {
     "bare NaN": (bar_json(rsi=math.nan), "non_finite", 100),
     "quoted infinity": (bar_json(rsi="-Infinity"), "non_finite", 100),
     "overflow": (GOOD.replace(b'"close": 100.0', b'"close": 1e999'), "non_finite", math.inf),
+    "infinity as a symbol": (bar_json(symbol="+INF", note="-INF"), None, 100),
+    "escaped foreign infinity": (GOOD.replace(b'"close": 100.0', rb'"close": "+\u0049NF"'), "malformed", None),
+    "foreign beside real infinity": (bar_json(close=math.inf, open="+INF"), "malformed", math.inf),
+    **{f"quoted {word}": (with_close(f'"{word}"'), "malformed", None) for word in FOREIGN_INFINITIES},
+    **{f"quoted {word} elsewhere": (bar_json(rsi=word), "malformed", 100) for word in FOREIGN_INFINITIES},
+    **{f"bare {word}": (with_close(word), "malformed", None) for word in FOREIGN_INFINITIES},
+    **{f"bare {word} as extra": (with_close(f'1, "x": [{word}]'), "malformed", None) for word in FOREIGN_INFINITIES},
     "quoted number": (bar_json(open="1.5"), "malformed", 100),
     "empty text for number": (bar_json(open=""), "malformed", 100),
     "boolean for number": (bar_json(open=True, rsi=None), "malformed", 100),
@@ -103,6 +116,11 @@ def test_profile_counts_last_top_level_values_of_whole_objects(spark):
     )
 
 
+def test_profile_takes_a_foreign_infinity_for_a_string_or_for_no_json(spark):
+    values = [f'{{"close": {quote}{word}{quote}}}'.encode() for quote in ('"', "") for word in FOREIGN_INFINITIES]
+    assert_same_rows(field_profile(messages(spark, values), BAR_MESSAGE), [("close", "string", 3, 0, 2, False)])
+
+
 def test_prices_are_rounded_from_their_binary_value(spark):
     texts = {0.125: "0.12", 0.375: "0.38", 2.675: "2.67", 0.005: "0.01", -1234.5: "-1234.50", 1e23: f"{int(1e23)}.00"}
     prices = table(spark, [(price,) for price in texts], "price double")
