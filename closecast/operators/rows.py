@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Set costly columns through a one-row generator, so that the optimizer cannot copy them into later filters."""
-    kept = [name for name in rows.columns if name not in columns]
+    kept = ["`" + name.replace("`", "``") + "`" for name in rows.columns if name.lower() not in map(str.lower, columns)]
     return rows.select(*kept, F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 

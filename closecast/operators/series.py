@@ -7,7 +7,6 @@ meet in a per-symbol window.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,14 +15,14 @@ from pyspark.sql import functions as F
 
 from closecast.functions.indicators import CLOSES, Prices
 from closecast.functions.times import days_number
+from closecast.operators.rows import with_computed_once
 from closecast.schemas import SYMBOL
+from closecast.sources.folders import materialize
 
 CHUNK = "_chunk"
 CHUNK_DAYS = 7
 CHUNK_EVENTS = 50_000
 
-# The most rows from which cut points are picked. Larger feeds get longer chunks, not more cuts.
-MAX_CANDIDATES = 1_000_000
 _CANDIDATES_PER_CUT = 8
 
 
@@ -50,25 +49,30 @@ class Series:
 
     @classmethod
     def of_events(cls, rows: DataFrame, order: Sequence[str], chunk_rows: int = CHUNK_EVENTS) -> Series:
-        """A series of events, unique in ``order``, of which any number may share a day or an instant.
+        """A series of events, unique in ``order``, which starts with a time. Any number may share an instant.
 
-        Chunks of about ``chunk_rows`` follow the data's density. Finding where to cut takes one pass over the keys;
-        every row then finds its chunk by binary search among its symbol's cuts, which are few enough to broadcast.
+        A symbol's day is one chunk, unless it has more than about ``chunk_rows`` events. One pass over the keys lists
+        where to cut such days, in a table that is joined to the rows; each then finds its chunk by binary search.
         """
-        cut_rows = _cut_points(rows.select(SYMBOL, *order), order, chunk_rows).toArrow()
-        chunked = rows.withColumn(CHUNK, F.lit(0))
-        if not cut_rows.num_rows:
-            return cls(chunked, tuple(order), is_cut=False)
-        place = F.struct(*order)
-        cuts = rows.sparkSession.createDataFrame(cut_rows, rows.select(SYMBOL, *order).schema).groupBy(SYMBOL)
-        cut_lists = cuts.agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-        chunked = chunked.join(F.broadcast(cut_lists), SYMBOL, "left")
-        most_cuts = max(Counter(cut_rows[SYMBOL].to_pylist()).values())
+        dated = rows.withColumn("_day", days_number(order[0], 1))
+        cuts = materialize(_cuts_by_day(dated, order, chunk_rows))
+        most_cuts = cuts.agg(F.zeroifnull(F.max(F.size("_cuts")))).collect()[0][0]
+        chunked = dated.join(cuts, [SYMBOL, "_day"], "left").withColumn(CHUNK, F.lit(0))
         for power in reversed(range(most_cuts.bit_length())):
             further = F.col(CHUNK) + 2**power
-            is_reached = F.get("_cuts", further - 1) <= place
+            is_reached = F.get("_cuts", further - 1) <= F.struct(*order)
             chunked = chunked.withColumn(CHUNK, F.when(is_reached, further).otherwise(F.col(CHUNK)))
-        return cls(chunked.select(*rows.columns, CHUNK), tuple(order))
+        return cls(chunked.select(*rows.columns, (F.shiftleft("_day", 32) + F.col(CHUNK)).alias(CHUNK)), tuple(order))
+
+    @classmethod
+    def of_offsets(cls, rows: DataFrame, lead: str, offset: str, count: int, chunk_rows: int = CHUNK_EVENTS) -> Series:
+        """A series of ``count`` messages in the order of their unique offsets, whose ranges bound a chunk.
+
+        Ahead of them come a few rows per symbol for which the flag ``lead`` is false.
+        """
+        stretch = F.expr(f"IF(`{lead}`, `{offset}` div {chunk_rows}, {-(2**63)})")
+        is_cut = count > chunk_rows
+        return cls(rows.withColumn(CHUNK, stretch if is_cut else F.lit(0)), (lead, offset), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -82,6 +86,10 @@ class Series:
     def with_columns(self, columns: dict[str, Column]) -> Series:
         return replace(self, chunked=self.chunked.withColumns(columns))
 
+    def only(self, *names: str) -> Series:
+        """The series with no other columns than these, its symbol and its order."""
+        return replace(self, chunked=self.chunked.select(SYMBOL, *self.order, *names, CHUNK))
+
     def where(self, condition: Column) -> Series:
         return replace(self, chunked=self.chunked.where(condition))
 
@@ -116,7 +124,7 @@ class Series:
 
     def numbered(self) -> Series:
         """Add ``row_no``, a row's position in its series from 1, and ``series_rows``, the series' length."""
-        sizes = self.chunked.groupBy(SYMBOL, CHUNK).count()
+        sizes = [F.count("*").alias("count")]
         carried = {
             "_before": F.zeroifnull(F.sum("count").over(earlier_chunks())),
             "_length": F.sum("count").over(Window.partitionBy(SYMBOL)),
@@ -129,7 +137,7 @@ class Series:
         in_chunk = F.max(value).over(self._so_far)
         if not self.is_cut:
             return self.with_columns({name: in_chunk})
-        peaks = self.chunked.groupBy(SYMBOL, CHUNK).agg(F.max(value).alias("_peak"))
+        peaks = [F.max(value).alias("_peak")]
         carried = {"_before": F.max("_peak").over(earlier_chunks())}
         return self._carry(peaks, carried, {name: F.greatest("_before", in_chunk)})
 
@@ -140,9 +148,7 @@ class Series:
         if not self.is_cut:
             return self.with_columns({name: in_chunk})
         first, total = F.col("_first"), F.col("_total")
-        totals = self.chunked.groupBy(SYMBOL, CHUNK).agg(
-            F.min_by(value, F.struct(*self.order)).alias("_first"), F.sum(value).alias("_total")
-        )
+        totals = [F.min_by(value, F.struct(*self.order)).alias("_first"), F.sum(value).alias("_total")]
         before = F.sum(total).over(earlier_chunks()) - F.first(first).over(earlier_chunks())
         return self._carry(totals, {"_opening": F.zeroifnull(before + first)}, {name: F.col("_opening") + in_chunk})
 
@@ -150,10 +156,18 @@ class Series:
     def _so_far(self) -> WindowSpec:
         return self.within_chunk.rowsBetween(Window.unboundedPreceding, 0)
 
-    def _carry(self, totals: DataFrame, carried: dict[str, Column], columns: dict[str, Column]) -> Series:
-        """Compute ``carried`` on a table with one row per chunk, hand it to the chunk's rows, and add ``columns``."""
-        per_chunk = totals.withColumns(carried).select(SYMBOL, CHUNK, *carried)
-        joined = self.chunked.join(per_chunk, [SYMBOL, CHUNK], "left")
+    def _carry(self, totals: Sequence[Column], carried: dict[str, Column], columns: dict[str, Column]) -> Series:
+        """Compute ``carried`` from each chunk's ``totals``, hand it to the chunk's rows, and add ``columns``.
+
+        The totals come from the rows that are already shuffled. For that, both branches must ask the shuffle for the
+        same columns, so none is pruned here; callers should select what they need beforehand.
+        """
+        others = {name: F.col(name) for name in self.chunked.columns if name not in (SYMBOL, CHUNK)}
+        # A key that may be null would make the join push a filter, with the key's whole expression, into one branch.
+        keyed = self.chunked.withColumn(CHUNK, F.coalesce(CHUNK, F.lit(0)))
+        chunks = with_computed_once(keyed.repartition(SYMBOL, CHUNK), others)
+        per_chunk = chunks.groupBy(SYMBOL, CHUNK).agg(*totals).withColumns(carried).select(SYMBOL, CHUNK, *carried)
+        joined = chunks.join(per_chunk, [SYMBOL, CHUNK])
         return replace(self, chunked=joined.withColumns(columns).drop(*carried))
 
     def runs_within_chunks(self, starts_run: Callable[[WindowSpec], Column], totals: Sequence[Column]) -> Series:
@@ -182,13 +196,12 @@ def earlier_chunks() -> WindowSpec:
     return Window.partitionBy(SYMBOL).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_points(keys: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
-    """The keys at which a chunk starts: every eighth of the candidates that a hash elects, to even out the sizes."""
-    lot = F.shiftrightunsigned(F.xxhash64(*keys.columns), 1)
-    highest_lot = (2**63 - 1) // max(1, chunk_rows // _CANDIDATES_PER_CUT)
-    candidates = keys.where(lot <= highest_lot).orderBy(lot).limit(MAX_CANDIDATES)
-    numbered = candidates.withColumn("_number", F.row_number().over(Window.partitionBy(SYMBOL).orderBy(*order)))
-    return numbered.where(F.col("_number") % _CANDIDATES_PER_CUT == 0).drop("_number")
+def _cuts_by_day(dated: DataFrame, order: Sequence[str], chunk_rows: int) -> DataFrame:
+    """The keys at which a busy day's chunks start: every eighth of those that a hash elects, to even out the sizes."""
+    is_elected = F.pmod(F.xxhash64(SYMBOL, *order), F.lit(max(1, chunk_rows // _CANDIDATES_PER_CUT))) == 0
+    number = F.row_number().over(Window.partitionBy(SYMBOL, "_day").orderBy(*order))
+    cuts = dated.where(is_elected).withColumn("_number", number).where(F.col("_number") % _CANDIDATES_PER_CUT == 0)
+    return cuts.groupBy(SYMBOL, "_day").agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
 
 
 def _fold_runs(

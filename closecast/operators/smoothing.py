@@ -29,7 +29,7 @@ def smoothed(bars: Series, ema_period: int = MOVING_AVERAGE_PERIOD, rsi_period:
     close, row_no = F.col("close"), F.col("row_no")
     ema_decay, rsi_decay = 1 - 2 / (ema_period + 1), 1 - 1 / rsi_period
     closes = Prices(lookback=1)
-    moves = with_price_columns(bars.numbered(), {"_move": closes.change()}, closes)
+    moves = with_price_columns(bars.only("close").numbered(), {"_move": closes.change()}, closes)
 
     # The first moves are scaled up by the decay they are about to suffer, so that they enter with equal weights.
     move_weight = F.pow(rsi_decay, F.least(row_no - rsi_period, F.lit(0))) / rsi_period

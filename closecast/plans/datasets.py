@@ -23,7 +23,7 @@ def label_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's position and side: a symbol's first 80 percent train and the rest test."""
-    split = dataset.split_each_series(inputs.series(spark, data_dir))
+    split = dataset.split_each_series(inputs.series(spark, data_dir).only())
     return split.rows.select(*BAR_KEY, "row_no", "series_rows", "split")
 
 
@@ -41,7 +41,7 @@ def training_set(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def naive_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out error of predicting no change, per symbol and overall: the mark that a model has to beat."""
-    labelled = dataset.with_label(dataset.split_each_series(inputs.series(spark, data_dir)))
+    labelled = dataset.with_label(dataset.split_each_series(inputs.series(spark, data_dir).only("close")))
     return no_change_error(dataset.holdout_rows(labelled).where(F.col("label").isNotNull()))
 
 

@@ -15,7 +15,7 @@ from closecast.operators.ranks import top_rows
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INDICATORS, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
 from closecast.session import run_together
-from closecast.sources.folders import Folder, staged
+from closecast.sources.folders import Folder, cached, staged
 from closecast.sources.stored import AppendTable, VersionedTable
 from closecast.sources.topics import Topic
 from closecast.streaming.job import StreamJob
@@ -31,9 +31,12 @@ class LiveSeriesJob(StreamJob):
     grouped stateful function would instead hand all of a busy symbol's messages to one task.
     """
 
+    needs_bar_order = True
+
     def __init__(self, folder: Folder, topic: Topic | None = None):
         super().__init__(folder, [topic])
         self.recent_closes = VersionedTable(folder / "recent_closes", ddl=_CLOSE)
+        self._state = [self.recent_closes]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = with_bar_time(decode(messages, BAR_MESSAGE)).drop("key", *INDICATORS)
@@ -51,19 +54,22 @@ class LiveSeriesJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         remembered = self.recent_closes.read()
-        with staged(with_indicators(_on_time(remembered, accepted(batch).select(remembered.columns)))) as series:
-            computed = series.where("is_new").select("msg_offset", *INDICATORS, F.lit(False).alias("is_late"))
-            self.emit(batch.join(computed, "msg_offset", "left").fillna({"is_late": True}), batch_id)
-            latest = top_rows(series, SYMBOL, [F.desc("bar_time")], LOOKBACK, "age")
+        arrivals = _marked_late(remembered, batch)
+        computed = with_indicators(arrivals.where(~F.col("is_late")))
+        with cached(computed.unionByName(arrivals.rows.where("is_late"), allowMissingColumns=True)) as series:
+            invalid = batch.where("reject_reason IS NOT NULL")
+            self.emit(series.where("is_new").unionByName(invalid, allowMissingColumns=True), batch_id)
+            latest = top_rows(series.where("NOT is_late"), SYMBOL, [F.desc("bar_time")], LOOKBACK, "age")
             self.recent_closes.replace(latest.select(remembered.columns), {"batch_id": batch_id})
 
 
-def _on_time(remembered: DataFrame, arrived: DataFrame) -> Series:
-    """The closes that, in order of arrival, were the first to reach a later ``bar_time`` for their symbol."""
-    closes = remembered.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
-    standing = F.struct("bar_time", ~F.col("is_new"), F.bitwise_not("msg_offset"))
-    arrivals = Series.of_events(closes, ["is_new", "msg_offset"])
-    return arrivals.running_max("_record", standing).where(standing == F.col("_record"))
+def _marked_late(remembered: DataFrame, batch: DataFrame) -> Series:
+    """The remembered closes and the timed messages. Those not the first to reach a later ``bar_time`` are late."""
+    old, new = (rows.withColumn("is_new", F.lit(rows is batch)) for rows in (remembered, batch))
+    closes = accepted(new).unionByName(old, allowMissingColumns=True)
+    standing = F.expr("struct(bar_time, NOT is_new, ~msg_offset)")
+    arrivals = Series.of_offsets(closes, "is_new", "msg_offset", batch.count()).running_max("_record", standing)
+    return arrivals.with_columns({"is_late": standing != F.col("_record")})
 
 
 class LiveIndicators(LiveSeriesJob):

@@ -25,6 +25,7 @@ def test_job_returns_what_its_sql_states(spark, awkward_dir, job):
 @pytest.mark.parametrize("job", ["tick_indicators", "compound_returns", "stream_indicators"])
 def test_cutting_events_into_many_chunks_changes_nothing(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(Series, "of_events", partial(Series.of_events, chunk_rows=40))
+    monkeypatch.setattr(Series, "of_offsets", partial(Series.of_offsets, chunk_rows=40))
     assert_same_rows(JOBS[job](spark, awkward_dir), run_sql(awkward_dir, sql.statement(job)))
 
 

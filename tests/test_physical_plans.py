@@ -20,6 +20,10 @@ def test_indicators_scan_only_what_they_need_and_share_one_shuffle(spark, sample
     assert "IsNotNull(stock_symbol)" in plan and "partial_max_by" in plan and "ReusedExchange" in plan
 
 
+def test_examples_are_numbered_without_a_second_scan(spark, sample_dir):
+    assert executed_plan(inputs.labelled_examples(spark, sample_dir)).count("FileScan") == 1
+
+
 def test_scoring_parses_and_walks_once_without_a_shuffle(spark, sample_dir):
     scored = score(inputs.timed_bars(spark, sample_dir), inputs.newest_forest(spark, sample_dir))
     plan = executed_plan(scored.where("predicted_price > 0"))

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from closecast.operators import series as series_module
 from closecast.operators.ranks import exact_quantiles, nth_smallest
 from closecast.operators.series import CHUNK, Series
 from tests.comparing import assert_same_rows
@@ -30,10 +29,9 @@ def test_a_busy_instant_is_cut_into_bounded_chunks(events):
     assert sizes.agg(F.max("count")).first()[0] < 300
 
 
-def test_too_many_candidates_make_longer_chunks(events, monkeypatch):
-    monkeypatch.setattr(series_module, "MAX_CANDIDATES", 40)
-    chunks = Series.of_events(events, ORDER, chunk_rows=10).chunked.groupBy("stock_symbol", CHUNK).count().collect()
-    assert 3 < len(chunks) <= 8
+def test_the_number_of_chunks_follows_the_rows(events):
+    chunks = Series.of_events(events, ORDER, chunk_rows=8).chunked.groupBy("stock_symbol", CHUNK).count().collect()
+    assert max(chunk["count"] for chunk in chunks) == 8
     assert sum(chunk["count"] for chunk in chunks) == 4000
 
 
