@@ -3,7 +3,8 @@
 import argparse
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closecast.models.evaluation import train_and_publish
 from closecast.models.registry import ModelRegistry
 from closecast.models.training import ForestSettings
-from closecast.operators.dataset import examples, training_rows
+from closecast.operators.dataset import examples
 from closecast.operators.history import bar_series
 from closecast.operators.refresh import BarStore, FeatureStore
 from closecast.plans import catalog
@@ -20,7 +21,7 @@ from closecast.session import build_session
 from closecast.sources.folders import Folder, materialize
 from closecast.sources.stored import AppendTable
 from closecast.sources.tables import read_input, stream_files
-from closecast.sources.topics import open_topic
+from closecast.sources.topics import Topic, open_topic
 from closecast.streaming.archives import BarArchiver, PredictionConsumer
 from closecast.streaming.indicators import IndicatorScorer, LiveIndicators
 from closecast.streaming.job import StreamJob
@@ -71,24 +72,34 @@ def _settings(args: argparse.Namespace) -> ForestSettings:
     return ForestSettings(num_trees=args.trees, max_depth=args.depth, seed=args.seed)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace, source: str) -> DataFrame:
-    location, options = getattr(args, source), dict(args.option)
+def _topic(spark: SparkSession, args: argparse.Namespace, name: str) -> Topic:
+    return open_topic(spark, getattr(args, name), dict(args.kafka))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, source: str, ordered: bool = False) -> DataFrame:
     if source == "trades":
-        return stream_files(spark, location, INPUT_TABLES["trade_ticks"], **options)
-    return open_topic(spark, location).stream(**options)
+        return stream_files(spark, args.trades, INPUT_TABLES["trade_ticks"], **dict(args.option))
+    return _topic(spark, args, source).stream(ordered and source == "bars", **dict(args.option))
 
 
-def _serve(job: StreamJob, args: argparse.Namespace, *sources: str) -> None:
-    """Run a streaming job, and let Ctrl-C or a termination request end it cleanly."""
-    stop, streams = Event(), [_stream(job.folder.spark, args, source) for source in sources]
+@contextmanager
+def _stop_request() -> Iterator[Event]:
+    """An event that Ctrl-C or a termination request sets, so that streams can end cleanly."""
+    stop = Event()
     previous = {number: signal.signal(number, lambda *_: stop.set()) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        job.run(*streams, drain=args.drain, stop=stop)
+        yield stop
     finally:
         for number, handler in previous.items():
             signal.signal(number, handler)
 
 
+def _serve(job: StreamJob, args: argparse.Namespace, *sources: str) -> None:
+    streams = [_stream(job.folder.spark, args, source, job.needs_bar_order) for source in sources]
+    with _stop_request() as stop:
+        job.run(*streams, drain=args.drain, stop=stop)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the forest on the bar history, report its hold-out error and publish it."""
     train_and_publish(_examples(spark, args), _registry(spark, args), _settings(args))
@@ -96,20 +107,20 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the history's complete bars, with their indicators, to the bar topic."""
-    publish_history(_history(spark, args), open_topic(spark, args.bars), args.in_time_order)
+    publish_history(_history(spark, args), _topic(spark, args, "bars"), args.in_time_order)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the bar topic with the published model and publish one prediction per bar."""
     warehouse = AppendTable(Folder(spark, args.warehouse), WAREHOUSE_ROW) if args.warehouse else None
-    topic = open_topic(spark, args.predictions)
+    topic = _topic(spark, args, "predictions")
     scorer = Scorer(Folder(spark, args.state), _registry(spark, args), topic, warehouse, args.on_error)
     _serve(scorer, args, "bars")
 
 
 def score_recomputed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the bar topic on indicators computed from its closes, not on those the senders supply."""
-    scorer = IndicatorScorer(Folder(spark, args.state), _registry(spark, args), open_topic(spark, args.predictions))
+    scorer = IndicatorScorer(Folder(spark, args.state), _registry(spark, args), _topic(spark, args, "predictions"))
     _serve(scorer, args, "bars")
 
 
@@ -121,15 +132,16 @@ def consume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the live error, retrain when it rises, and publish the new model if it is better."""
-    history = training_rows(_examples(spark, args))
-    retrainer = Retrainer(Folder(spark, args.state), _registry(spark, args), history, _settings(args))
+    retrainer = Retrainer(Folder(spark, args.state), _registry(spark, args), _examples(spark, args), _settings(args))
     _serve(retrainer, args, "bars")
 
 
 def end_to_end(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Train, score what the bar topic holds, and consume the predictions."""
-    bars = open_topic(spark, args.bars).stream()
-    train_score_consume(_history(spark, args), bars, Folder(spark, args.state), _settings(args)).show()
+    """Train, then score the bar topic and consume the predictions."""
+    history, bars, state = _history(spark, args), _stream(spark, args, "bars"), Folder(spark, args.state)
+    topic = _topic(spark, args, "predictions") if args.predictions else None
+    with _stop_request() as stop:
+        train_score_consume(history, bars, state, _settings(args), topic, args.drain, stop).show()
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -156,9 +168,16 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    parser.add_argument(flag, nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help=meaning)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closecast", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="the Spark master, if not given to spark-submit")
+    parser.add_argument("--packages", help="Maven coordinates for Spark to fetch, such as its Kafka connector")
+    _add_pairs(parser, "--conf", "a Spark setting, such as spark.checkpoint.dir")
+    _add_pairs(parser, "--kafka", "a client setting for every Kafka topic, such as security.protocol")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the ready-made jobs.")
 
@@ -169,14 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     streaming = argparse.ArgumentParser(add_help=False)
     streaming.add_argument("--drain", action="store_true", help="stop once caught up")
-    streaming.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option for Spark's source, such as maxOffsetsPerTrigger",
-    )
+    _add_pairs(streaming, "--option", "an option for Spark's source, such as maxOffsetsPerTrigger")
 
     def add_location(command: argparse.ArgumentParser, name: str, required: bool = True) -> None:
         metavar, meaning = _LOCATIONS[name]
@@ -198,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(score_recomputed, ["bars", "predictions", "models", "state"], streaming)
     add(consume, ["predictions", "state"], streaming).add_argument("--table", metavar="DIR", help="default: in --state")
     add(retrain, ["history", "bars", "models", "state"], fitting, streaming)
-    add(end_to_end, ["history", "bars", "state"], fitting)
+    add_location(add(end_to_end, ["history", "bars", "state"], fitting, streaming), "predictions", required=False)
     following = add(follow, ["state"], streaming)
     following.add_argument("table", choices=LIVE_TABLES)
     for source in ("bars", "predictions", "trades"):
@@ -225,4 +237,5 @@ def main(argv: Sequence[str] | None = None) -> None:
                 parser.error(f"{args.table} needs --{source}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("closecast").setLevel(logging.INFO)
-    args.action(build_session(args.master), args)
+    packages = {"spark.jars.packages": args.packages} if args.packages else {}
+    args.action(build_session(args.master, dict(args.conf) | packages), args)

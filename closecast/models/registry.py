@@ -31,19 +31,27 @@ class ModelRegistry:
         self._releases.replace(forest.nodes, (notes or {}) | identity)
         log.info("Published model version %d in %s", version, self._releases.folder)
 
-    def notes(self) -> dict[str, Any]:
-        """What was saved with the current model."""
-        return self._releases.notes()
+    def release(self) -> int:
+        """The number of publications so far."""
+        return self._releases.version()
+
+    def notes(self, release: int | None = None) -> dict[str, Any]:
+        """What was saved with a publication, by default the latest."""
+        return self._releases.notes(release)
 
     def current(self) -> Forest:
-        """The published forest. It is read from storage only when it has changed since the last call."""
-        release = self._releases.version()
+        """The published forest."""
+        return self.load(self.release())
+
+    def load(self, release: int) -> Forest:
+        """The forest of the ``release``-th publication, counted from 1. The one last asked for is not read again."""
+        if not release:
+            raise ModelUnavailable(f"no model has been published in {self._releases.folder}")
         if release not in self._loaded:
-            self._loaded = {release: self.load(release)}
+            self._loaded = {release: self._read(release)}
         return self._loaded[release]
 
-    def load(self, release: int) -> Forest:
-        """The forest of the ``release``-th publication, counted from 1."""
+    def _read(self, release: int) -> Forest:
         try:
             notes = self._releases.notes(release)
             return Forest(self._releases.read(release), notes["features"], notes["model_version"]).load()

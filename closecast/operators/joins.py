@@ -1,4 +1,4 @@
-"""A join that tolerates one symbol holding much of the data."""
+"""Joins that tolerate one key holding much of the data."""
 
 from collections.abc import Sequence
 
@@ -19,3 +19,14 @@ def join_per_symbol(rows: DataFrame, facts: DataFrame, spread_by: Sequence[str],
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_rows.join(salted_facts, [SYMBOL, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Attach ``facts``, one row per key or none, to ``rows``; for facts too many to repeat ``SALTS`` times.
+
+    Rows are salted as above, but a fact is repeated only for the salts that its key's rows really have.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    wanted = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    copies = facts.join(wanted, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

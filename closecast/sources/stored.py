@@ -4,19 +4,26 @@ All of them write new files out of sight and show them with a rename, so a job c
 again. None overwrites anything. Each table has one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.sources.folders import Folder, OwnFolder
+from closecast.sources.folders import Folder, OwnEntry, OwnFolder
 
 # How many of the versions that a running stream has written stay readable.
 KEPT_STREAM_VERSIONS = 100
 
+# A partition's runs are merged whenever there are this many of one size.
+RUNS_PER_MERGE = 4
+
 _PART = "part"
+_MAX_RANGES = 8
 
 
 def by_day(time: Column | str) -> Column:
@@ -24,6 +31,11 @@ def by_day(time: Column | str) -> Column:
     return F.coalesce(F.to_date(time).cast("string"), F.lit("undated"))
 
 
+def by_hour(time: Column | str) -> Column:
+    """A partitioning by the hour of a zone-less time, for tables that a stream changes in many small batches."""
+    return F.translate(F.substring(F.concat(time), 1, len("yyyy-MM-dd HH")), " ", "T")
+
+
 def _partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     """The names of the partition folders that ``rows`` belong in."""
     return [f"{_PART}={value}" for (value,) in rows.select(partition).distinct().collect()]
@@ -42,6 +54,18 @@ def _data_folders(manifest: dict[str, Any]) -> set[str]:
     return {path.partition("/")[0] for path in manifest["parts"].values()}
 
 
+def _run_ends(batches: int) -> list[int]:
+    """After which of a partition's batches each of its runs ends: one run per unit of each digit of their number."""
+    ends, size = [], 1
+    while batches:
+        if batches % (size * RUNS_PER_MERGE):
+            ends.append(batches)
+            batches -= size
+        else:
+            size *= RUNS_PER_MERGE
+    return ends
+
+
 class AppendTable:
     """A table that grows by numbered batches; a batch that is delivered again adds nothing.
 
@@ -85,19 +109,6 @@ class AppendTable:
         reader = self.folder.spark.read.schema(f"{self._ddl}, batch_id bigint").option("basePath", self.folder.path)
         return reader.parquet(*paths).drop(_PART)
 
-    def read_beside(self, rows: DataFrame, before_batch: int, within_range_of: str) -> DataFrame:
-        """What earlier batches stored in the partitions of ``rows``, within their range of one column.
-
-        No other folder is even listed, and the range lets Parquet skip most files of a partition.
-        """
-        column = F.col(within_range_of)
-        summary = F.collect_set(self._partition), F.min(column).cast("string"), F.max(column).cast("string")
-        parts, *ends = rows.agg(*summary).collect()[0]
-        low, high = (F.lit(end).cast(rows.schema[within_range_of].dataType) for end in ends)
-        folders = (self.folder / f"{_PART}={part}" for part in parts)
-        stored = self.read(folder for folder in folders if folder.exists())
-        return stored.where((F.col("batch_id") < before_batch) & column.between(low, high)).drop("batch_id")
-
 
 class VersionedTable:
     """A table whose rows get replaced, while readers always see one whole version.
@@ -105,7 +116,8 @@ class VersionedTable:
     ``versions/N.json`` lists the folders under ``data/`` that make up version N. A merge writes new folders for the
     partitions it touches and carries the others over. With ``ddl``, the table reads as empty until it is first written.
 
-    A stream writes a version per batch, so it clears away its own data folders once they have long been superseded.
+    A stream writes a version per batch, so it clears away its own files once they have long been superseded, and when it
+    stops. What an earlier run wrote is never removed; :meth:`superseded_folders` lists it.
     """
 
     def __init__(self, folder: Folder, partition: Column | None = None, ddl: str | None = None):
@@ -113,16 +125,15 @@ class VersionedTable:
         self._ddl = ddl
         self._versions, self._data = folder / "versions", folder / "data"
         self._partition = partition
-        self._last_seen = 0
+        self._last_written = 0
         self._last_used: dict[OwnFolder, int] = {}
+        self._own_manifests: dict[int, OwnEntry] = {}
 
     def version(self) -> int:
         """The number of the latest version, 0 before the first."""
-        if not self._last_seen:
-            self._last_seen = max(self._versions.numbers(suffix=".json"), default=0)
-        while (self._versions / f"{self._last_seen + 1}.json").exists():
-            self._last_seen += 1
-        return self._last_seen
+        if self._last_written and not (self._versions / f"{self._last_written + 1}.json").exists():
+            return self._last_written
+        return max(self._versions.numbers(suffix=".json"), default=0)
 
     def is_empty(self) -> bool:
         return self.version() == 0
@@ -174,6 +185,20 @@ class VersionedTable:
             stored = self.read() if self._partition is None else self.read_beside(changes)
             self._commit(combine(stored.unionByName(changes)), self._manifest()["parts"], notes)
 
+    def clear_superseded(self, kept_versions: int = 1) -> None:
+        """Remove what this stream wrote through this object and none of the latest ``kept_versions`` needs."""
+        newest_cleared = self._last_written - kept_versions
+        for version in [version for version in self._own_manifests if version <= newest_cleared]:
+            self._own_manifests.pop(version).remove()
+        for data in [data for data, last_used in self._last_used.items() if last_used <= newest_cleared]:
+            data.remove()
+            del self._last_used[data]
+
+    def close(self) -> None:
+        """End a stream's writing: only the latest version stays, and another writer may follow."""
+        self.clear_superseded()
+        self._last_written, self._last_used, self._own_manifests = 0, {}, {}
+
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest version does not use, for a retention job to clear away."""
         in_use = _data_folders(self._manifest())
@@ -192,25 +217,75 @@ class VersionedTable:
         return self.folder.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
 
     def _commit(self, rows: DataFrame, kept: dict[str, str], notes: dict[str, Any], compact: bool = True) -> None:
-        version, data = self.version() + 1, OwnFolder(self._data)
+        data, written = self._store(rows, compact)
+        self._show(data, {"schema": rows.schema.jsonValue(), "parts": kept | written, "notes": notes})
+
+    def _store(self, rows: DataFrame, compact: bool = True) -> tuple[OwnFolder, dict[str, str]]:
+        """Write ``rows`` to a new data folder, and return it with the path of each partition."""
+        data = OwnFolder(self._data)
         _write(rows, data, self._partition, compact)
         if self._partition is None:
-            written = {"all": data.name}
-        else:
-            written = {part: f"{data.name}/{part}" for part in data.names()}
-        manifest = {"schema": rows.schema.jsonValue(), "parts": kept | written, "notes": notes}
-        self._versions.write_json(f"{version}.json", manifest)
-        if "batch_id" in notes:
-            self._last_used[data] = version
-            self._clear_superseded(version, _data_folders(manifest))
-
-    def _clear_superseded(self, version: int, in_use: set[str]) -> None:
-        for data, last_used in list(self._last_used.items()):
-            if data.name in in_use:
-                self._last_used[data] = version
-            elif last_used <= version - KEPT_STREAM_VERSIONS:
-                data.remove()
-                del self._last_used[data]
+            return data, {"all": data.name}
+        return data, {part: f"{data.name}/{part}" for part in data.names()}
+
+    def _show(self, data: OwnFolder, manifest: dict[str, Any]) -> None:
+        version = self.version() + 1
+        entry = self._versions.write_json(f"{version}.json", manifest)
+        if "batch_id" in manifest["notes"]:
+            self._own_manifests[version], self._last_used[data] = entry, version - 1
+        in_use = _data_folders(manifest)
+        self._last_used |= {folder: version for folder in self._last_used if folder.name in in_use}
+        self._last_written = version
+        self.clear_superseded(KEPT_STREAM_VERSIONS)
+
+
+class LookupTable(VersionedTable):
+    """Rows that a stream adds batch by batch and looks up again, at a cost that follows the batch.
+
+    A batch adds one *run*, a folder, to each partition that it touches. Runs of equal size are merged like the digits
+    of a counter, so after n batches a partition has O(log n) runs and each row has been rewritten O(log n) times.
+    """
+
+    def __init__(self, folder: Folder, ddl: str, partition: Column):
+        super().__init__(folder, partition, f"{ddl}, batch_id bigint")
+        self._columns = StructType.fromDDL(ddl).fieldNames()
+
+    def add(self, rows: DataFrame, batch_id: int, beside: DataFrame) -> DataFrame:
+        """Store ``rows``, which lie in the partitions of ``beside``, and return them. A replayed batch adds nothing."""
+        if not self.has_batch(batch_id):
+            manifest = self._manifest()
+            counts = manifest.get("batches", {})
+            touched = {part: counts.get(part, 0) + 1 for part in _partitions_of(beside, self._partition)}
+            merged = set(self._runs(counts, touched)) - set(self._runs(touched, touched))
+            marked = rows.select(*self._columns, F.lit(batch_id).cast("long").alias("batch_id"))
+            data, written = self._store(marked.union(self._read(manifest, merged)) if merged else marked)
+            added = {f"{part}#{touched[part]}": path for part, path in written.items()}
+            parts = {run: path for run, path in manifest["parts"].items() if run not in merged} | added
+            notes = {"batch_id": batch_id, "runs": list(added)}
+            self._show(data, manifest | {"parts": parts, "batches": counts | touched, "notes": notes})
+        manifest = self._manifest()
+        return self._read(manifest, manifest["notes"]["runs"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def read_near(self, rows: DataFrame, before_batch: int, within_range_of: str) -> DataFrame:
+        """What earlier batches stored in the partitions of ``rows``, within their ranges of one column.
+
+        No other folder is even listed. Each partition has its own range, so a late row does not keep Parquet from
+        skipping files; only where there are many ranges are neighbouring ones joined.
+        """
+        column, kind = F.col(within_range_of), rows.schema[within_range_of].dataType
+        ends = rows.groupBy(self._partition).agg(F.min(column), F.max(column)).toArrow()
+        parts, lows, highs = (values.to_pylist() for values in ends.columns)
+        ranges, width = sorted(zip(lows, highs)), max(1, math.ceil(len(parts) / _MAX_RANGES))
+        joined = [ranges[first : first + width] for first in range(0, len(ranges), width)]
+        bounds = [(some[0][0], max(high for _, high in some)) for some in joined]
+        within = (column.between(*(F.lit(str(end)).cast(kind) for end in pair)) for pair in bounds)
+        manifest = self._manifest()
+        stored = self._read(manifest, self._runs(manifest.get("batches", {}), [f"{_PART}={part}" for part in parts]))
+        return stored.where((F.col("batch_id") < before_batch) & reduce(or_, within, F.lit(False))).drop("batch_id")
+
+    @staticmethod
+    def _runs(batches: dict[str, int], parts: Iterable[str]) -> list[str]:
+        return [f"{part}#{end}" for part in parts for end in _run_ends(batches.get(part, 0))]
 
 
 class RecordLog:

@@ -12,12 +12,15 @@ from closecast.sources.stored import AppendTable
 from closecast.sources.tables import stream_files
 
 _KAFKA_SCHEME = "kafka://"
-_MAX_KAFKA_PARTITIONS = 2**16
+_KAFKA_OFFSET_BITS = 47
 
 
 class Topic(Protocol):
-    def stream(self, **options: str) -> DataFrame:
-        """The messages as a stream, from the earliest. ``options`` go to Spark's source, for instance a rate limit."""
+    def stream(self, ordered: bool = False, **options: str) -> DataFrame:
+        """The messages as a stream, from the earliest. ``options`` go to Spark's source, for instance a rate limit.
+
+        With ``ordered``, the stream fails rather than hand out offsets that may not follow each symbol's arrival.
+        """
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -36,7 +39,7 @@ class FolderTopic:
         self._folder = folder
         self._batches = AppendTable(folder, ENVELOPE)
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self, ordered: bool = False, **options: str) -> DataFrame:
         return stream_files(self._folder.spark, self._folder.path, ENVELOPE, **options)
 
     def read(self) -> DataFrame:
@@ -56,42 +59,52 @@ class FolderTopic:
 
 
 class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector on the class path. A batch that is replayed is sent again."""
+    """A Kafka topic; needs Spark's Kafka connector on the class path. A batch that is replayed is sent again.
+
+    ``client`` holds Kafka client settings, such as ``security.protocol``, for every reader and writer.
+    """
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    def __init__(self, spark: SparkSession, servers: str, name: str, client: dict[str, str] | None = None):
         self._spark = spark
         self.servers = servers
         self.name = name
+        settings = (client or {}) | {"bootstrap.servers": servers}
+        self._connection = {f"kafka.{key.removeprefix('kafka.')}": value for key, value in settings.items()}
+        self._reading = self._connection | {"subscribe": name, "startingOffsets": "earliest"}
 
-    def stream(self, **options: str) -> DataFrame:
-        return from_kafka_records(self._spark.readStream.format("kafka").options(**self._reading | options).load())
+    def stream(self, ordered: bool = False, **options: str) -> DataFrame:
+        records = self._spark.readStream.format("kafka").options(**self._reading | options).load()
+        return from_kafka_records(records, ordered)
 
     def read(self) -> DataFrame:
         return from_kafka_records(self._spark.read.format("kafka").options(**self._reading).load())
 
     def send(self, messages: DataFrame, batch_id: int | None = None) -> None:
         writer = messages.select("key", "value").write.format("kafka").mode("append")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        writer.options(**self._connection, topic=self.name).save()
 
     def holds_batches(self) -> bool:
         return False
 
-    @property
-    def _reading(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
 
+def from_kafka_records(records: DataFrame, ordered: bool = False) -> DataFrame:
+    """Kafka counts offsets per partition. With the partition in front, one is unique and rises within each key.
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka counts offsets per partition. Interleaving them gives one that is unique and rises within each key."""
-    offset = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    Offsets of different partitions say nothing about order, and one symbol's unkeyed messages may lie in any of them.
+    So with ``ordered``, an unkeyed message outside the first partition is an error.
+    """
+    offset = F.shiftleft(F.col("partition").cast("long"), _KAFKA_OFFSET_BITS) + F.col("offset")
+    if ordered:
+        problem = "this job needs each symbol's bars in order: key them by symbol, or use a topic with one partition"
+        offset = F.when(F.isnull("key") & (F.col("partition") > 0), F.raise_error(problem)).otherwise(offset)
     return records.select(offset.alias("msg_offset"), in_utc(F.col("timestamp")).alias("broker_time"), "key", "value")
 
 
-def open_topic(spark: SparkSession, location: str) -> Topic:
+def open_topic(spark: SparkSession, location: str, kafka_client: dict[str, str] | None = None) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or the one kept in the folder ``location``."""
     if not location.startswith(_KAFKA_SCHEME):
         return FolderTopic(Folder(spark, location))
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, kafka_client)

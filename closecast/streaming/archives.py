@@ -1,6 +1,7 @@
 """Jobs that turn a topic into a typed table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closecast.functions.times import from_wire_time
 from closecast.operators.messages import (
@@ -13,11 +14,14 @@ from closecast.operators.messages import (
 )
 from closecast.schemas import BAR_MESSAGE, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
 from closecast.sources.folders import Folder
-from closecast.sources.stored import AppendTable, by_day
+from closecast.sources.stored import AppendTable, by_hour
 from closecast.streaming.job import FirstSeen, StreamJob
 
 CONSUMED_PREDICTION = f"msg_offset bigint, broker_time timestamp_ntz, {PREDICTION_MESSAGE.ddl}, bar_time timestamp_ntz"
 
+# Timestamps that are no times are hashed into this many partitions.
+_UNDATED_PARTITIONS = 16
+
 
 class PredictionConsumer(StreamJob):
     """Stores every valid prediction message once, in ``table`` if given, and sets the invalid ones aside."""
@@ -41,11 +45,15 @@ class PredictionConsumer(StreamJob):
 class BarArchiver(StreamJob):
     """Stores the first valid bar message of each symbol and timestamp text, for later training."""
 
+    needs_bar_order = True
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         layout = f"msg_offset bigint, {BAR_MESSAGE.ddl}"
-        keys = ["timestamp", SYMBOL]
-        self._bars = FirstSeen(folder / "bars", layout, keys, "msg_offset", by_day(from_wire_time("timestamp")))
+        undated = F.format_string("undated-%d", F.pmod(F.hash("timestamp"), F.lit(_UNDATED_PARTITIONS)))
+        partition = F.coalesce(by_hour(from_wire_time("timestamp")), undated)
+        self._bars = FirstSeen(folder / "bars", layout, ["timestamp", SYMBOL], "msg_offset", partition)
+        self._state = [self._bars.table]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return valid_messages(messages, BAR_MESSAGE).drop("broker_time")

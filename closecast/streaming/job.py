@@ -8,7 +8,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from threading import Event
+from threading import Event, Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closecast.operators.rows import first_of_new_keys
 from closecast.sources.folders import Folder, cached
 from closecast.sources.replay import Replay
-from closecast.sources.stored import AppendTable
+from closecast.sources.stored import AppendTable, LookupTable, VersionedTable
 from closecast.sources.topics import Topic
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,18 @@ _STOP_CHECK_SECONDS = 1
 
 
 class StreamJob(ABC):
-    """A job that handles a stream in micro-batches. Its progress and its own tables live in ``folder``."""
+    """A job that handles a stream in micro-batches. Its progress and its own tables live in ``folder``.
+
+    ``needs_bar_order`` marks a job whose result depends on the order in which one symbol's bars arrived.
+    """
+
+    needs_bar_order = False
 
     def __init__(self, folder: Folder, outputs: Sequence[Topic | AppendTable | None] = ()):
         self.folder = folder
         self._outputs = [output for output in outputs if output is not None]
+        self._state: list[VersionedTable] = []
+        self._busy = Lock()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -48,9 +55,14 @@ class StreamJob(ABC):
         elif any(output.holds_batches() for output in self._outputs):
             raise FileExistsError(f"{progress} is new, but an output already holds another stream's batches")
         rows = self.prepare(*streams)
-        writer = rows.writeStream.option("checkpointLocation", progress.path).foreachBatch(self.handle)
+        writer = rows.writeStream.option("checkpointLocation", progress.path).foreachBatch(self._handle_alone)
         return (writer.trigger(availableNow=True) if drain else writer).start()
 
+    def _handle_alone(self, batch: DataFrame, batch_id: int) -> None:
+        """A stopped query does not wait for its callback, and nothing may be cleared away beneath that."""
+        with self._busy:
+            self.handle(batch, batch_id)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Call :meth:`process` on a cached batch, so that its messages are fetched and decoded once."""
         with cached(batch):
@@ -58,20 +70,20 @@ class StreamJob(ABC):
 
     @contextmanager
     def running(self, *streams: DataFrame, drain: bool = False) -> Iterator[StreamingQuery]:
-        """The started query, which is stopped on leaving the block."""
+        """The started query, which is stopped on leaving the block. Its superseded state is then cleared away."""
         query = self.start(*streams, drain=drain)
         try:
             yield query
         finally:
             query.stop()
+            with self._busy:
+                for table in self._state:
+                    table.close()
 
     def run(self, *streams: DataFrame, drain: bool = False, stop: Event | None = None) -> None:
         """Run until drained or until ``stop`` is set. A failed batch raises, and the next run replays it."""
         with self.running(*streams, drain=drain) as query:
-            while not query.awaitTermination(_STOP_CHECK_SECONDS):
-                if stop is not None and stop.is_set():
-                    log.info("Stopping; the next run continues after the last finished batch")
-                    return
+            wait_for([query], stop)
 
     def replay(self, *archives: Replay) -> Self:
         """Run over archives instead of live streams, taking one batch of each at a time until all are used up."""
@@ -82,6 +94,14 @@ class StreamJob(ABC):
         return self
 
 
+def wait_for(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
+    """Wait until one of the queries ends, raising its failure if it has one, or until ``stop`` is set."""
+    while not any(query.awaitTermination(_STOP_CHECK_SECONDS) for query in queries):
+        if stop is not None and stop.is_set():
+            log.info("Stopping; the next run continues after the last finished batch")
+            return
+
+
 class FirstSeen:
     """A table that keeps the first row of every key, however much later a repeat arrives.
 
@@ -90,12 +110,11 @@ class FirstSeen:
     """
 
     def __init__(self, folder: Folder, ddl: str, keys: Sequence[str], arrival: str, partition: Column):
-        self.table = AppendTable(folder, ddl, partition)
+        self.table = LookupTable(folder, ddl, partition)
         self._keys = list(keys)
         self._arrival = arrival
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows whose key is new and return them. A replayed batch returns the same rows."""
-        known = self.table.read_beside(rows, before_batch=batch_id, within_range_of=self._keys[0])
-        fresh = first_of_new_keys(rows, known, self._keys, self._arrival)
-        return self.table.read(self.table.append(fresh, batch_id)).drop("batch_id")
+        known = self.table.read_near(rows, before_batch=batch_id, within_range_of=self._keys[0])
+        return self.table.add(first_of_new_keys(rows, known, self._keys, self._arrival), batch_id, beside=rows)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from closecast.functions.times import period_start
 from closecast.operators.forecasts import target_minute
+from closecast.operators.joins import look_up
 from closecast.operators.messages import timed_messages
 from closecast.schemas import BAR_MESSAGE, PREDICTION_MESSAGE, SYMBOL
 from closecast.session import run_together
-from closecast.sources.folders import Folder
-from closecast.sources.stored import AppendTable, by_day
+from closecast.sources.folders import Folder, cached
+from closecast.sources.stored import AppendTable, LookupTable, by_hour
 from closecast.streaming.job import FirstSeen, StreamJob
 
 MATCH = (
@@ -28,11 +29,14 @@ class ForecastMatcher(StreamJob):
     A minute gets its first bar only once, so a waiting prediction is matched only once and never has to be taken out.
     """
 
+    needs_bar_order = True
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.matches = AppendTable(folder / "matches", MATCH)
-        self._first_bars = FirstSeen(folder / "first_bars", _PRICE, _MINUTE, "msg_offset", by_day("minute"))
-        self._waiting = AppendTable(folder / "waiting", _PRICE, by_day("minute"))
+        self._first_bars = FirstSeen(folder / "first_bars", _PRICE, _MINUTE, "msg_offset", by_hour("minute"))
+        self._waiting = LookupTable(folder / "waiting", _PRICE, by_hour("minute"))
+        self._state = [self._first_bars.table, self._waiting]
 
     def prepare(self, predictions: DataFrame, bars: DataFrame) -> DataFrame:
         guesses = timed_messages(predictions, PREDICTION_MESSAGE).withColumns(
@@ -47,19 +51,27 @@ class ForecastMatcher(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         predictions = batch.where("NOT is_bar").drop("is_bar")
         new_bars = self._first_bars.add(batch.where("is_bar").drop("is_bar"), batch_id)
-        bars_so_far = self._first_bars.table.read_beside(predictions, batch_id + 1, within_range_of="minute")
-        waiting = self._waiting.read_beside(new_bars, batch_id, within_range_of="minute")
-        writes = [
-            lambda: self.matches.append(_match(predictions, bars_so_far).union(_match(waiting, new_bars)), batch_id),
-            lambda: self._waiting.append(predictions.join(bars_so_far, _MINUTE, "left_anti"), batch_id),
-        ]
-        run_together(batch.sparkSession, writes)
+        old_bars = self._first_bars.table.read_near(predictions, batch_id, within_range_of="minute")
+        waiting = self._waiting.read_near(new_bars, batch_id, within_range_of="minute")
+        guesses = predictions.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
+        closes = _as_outcomes(new_bars, is_new=True).union(_as_outcomes(old_bars, is_new=False))
+        with cached(look_up(guesses, closes, _MINUTE, spread_by=["msg_offset"])) as paired:
+            unmatched = paired.where("is_new AND bar_offset IS NULL")
+            writes = [
+                lambda: self.matches.append(_new_matches(paired), batch_id),
+                lambda: self._waiting.add(unmatched, batch_id, beside=unmatched),
+            ]
+            run_together(batch.sparkSession, writes)
 
     def read(self) -> DataFrame:
         return self.matches.read().drop("batch_id")
 
 
-def _match(predictions: DataFrame, first_bars: DataFrame) -> DataFrame:
-    guesses = predictions.withColumnsRenamed({"msg_offset": "prediction_offset", "price": "predicted_price"})
-    closes = first_bars.selectExpr(*_MINUTE, "msg_offset AS bar_offset", "price AS next_close")
-    return guesses.join(closes, _MINUTE).withColumn("abs_error", F.expr("abs(predicted_price - next_close)"))
+def _as_outcomes(first_bars: DataFrame, is_new: bool) -> DataFrame:
+    return first_bars.selectExpr(*_MINUTE, "msg_offset AS bar_offset", "price AS next_close", f"{is_new} AS is_new_bar")
+
+
+def _new_matches(paired: DataFrame) -> DataFrame:
+    matched = paired.where("bar_offset IS NOT NULL AND (is_new OR is_new_bar)")
+    named = matched.withColumnsRenamed({"msg_offset": "prediction_offset", "price": "predicted_price"})
+    return named.withColumn("abs_error", F.expr("abs(predicted_price - next_close)"))

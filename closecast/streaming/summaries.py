@@ -15,7 +15,7 @@ from closecast.operators.messages import decode, timed_messages
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INPUT_TABLES, PREDICTION_MESSAGE, SYMBOL
 from closecast.sources.folders import Folder
-from closecast.sources.stored import VersionedTable, by_day
+from closecast.sources.stored import VersionedTable, by_day, by_hour
 from closecast.streaming.job import FirstSeen, StreamJob
 
 SESSION_GAP_MINUTES = 5
@@ -27,6 +27,7 @@ class SummaryJob(StreamJob):
     def __init__(self, folder: Folder, ddl: str, partition: Column | None = None):
         super().__init__(folder)
         self.table = VersionedTable(folder / "table", partition, ddl)
+        self._state = [self.table]
 
     @abstractmethod
     def fold(self, summaries: DataFrame) -> DataFrame:
@@ -122,7 +123,10 @@ class FeedSessions(SummaryJob):
 
 
 class LiveBars(SummaryJob):
-    """One-minute bars from a stream of trades. A late trade revises its bar; a copy, in any batch, counts once."""
+    """One-minute bars from a stream of trades. A late trade revises its bar; a copy, in any batch, counts once.
+
+    A batch rewrites only the hours that it touches, at most 60 bars per symbol and hour.
+    """
 
     def __init__(self, folder: Folder):
         trade = "struct<ts: timestamp_ntz, tick_id: bigint, price: double>"
@@ -130,9 +134,10 @@ class LiveBars(SummaryJob):
             f"timestamp timestamp_ntz, stock_symbol string, first_trade {trade}, last_trade {trade}, high double, "
             "low double, volume bigint, trades bigint"
         )
-        super().__init__(folder, layout, by_day("timestamp"))
+        super().__init__(folder, layout, by_hour("timestamp"))
         keys = ["tick_id", "ts", SYMBOL]
-        self._trades = FirstSeen(folder / "trades", INPUT_TABLES["trade_ticks"], keys, "tick_id", by_day("ts"))
+        self._trades = FirstSeen(folder / "trades", INPUT_TABLES["trade_ticks"], keys, "tick_id", by_hour("ts"))
+        self._state.append(self._trades.table)
 
     def prepare(self, trades: DataFrame) -> DataFrame:
         return usable_events(trades)

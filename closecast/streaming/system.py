@@ -1,6 +1,7 @@
 """The forecasting system from end to end: publish bars, train, score, consume."""
 
 import logging
+from threading import Event
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from closecast.operators.dataset import examples
 from closecast.operators.history import bar_series
 from closecast.operators.indicators import with_indicators
 from closecast.operators.messages import bar_messages
-from closecast.sources.folders import Folder, materialize
+from closecast.sources.folders import Folder, staged
 from closecast.sources.topics import FolderTopic, Topic
 from closecast.streaming.archives import PredictionConsumer
+from closecast.streaming.job import wait_for
 from closecast.streaming.scorer import Scorer
 
 log = logging.getLogger(__name__)
@@ -34,16 +36,29 @@ def publish_history(history: DataFrame, topic: Topic, in_time_order: bool = Fals
 
 
 def train_score_consume(
-    history: DataFrame, bars: DataFrame, folder: Folder, settings: ForestSettings = ForestSettings()
+    history: DataFrame,
+    bars: DataFrame,
+    folder: Folder,
+    settings: ForestSettings = ForestSettings(),
+    predictions: Topic | None = None,
+    drain: bool = True,
+    stop: Event | None = None,
 ) -> DataFrame:
-    """Train and publish a model, drain the stream ``bars`` through it, and consume the predictions into a table.
+    """Train and publish a model, score the stream ``bars`` with it, and consume the predictions into a table.
 
-    Each step starts only when the one before has succeeded. Running again in the same ``folder`` retrains and then
-    handles only the messages that are new.
+    Predictions travel through the topic ``predictions``, by default one in ``folder``. Scoring starts only when training
+    has succeeded. Without ``drain``, scorer and consumer stay up side by side until ``stop`` is set or one fails.
+    Running again in the same ``folder`` retrains and then handles only the messages that are new.
     """
-    train_and_publish(materialize(examples(bar_series(history))), ModelRegistry(folder / "models"), settings)
-    predictions = FolderTopic(folder / "prediction_topic")
-    Scorer(folder / "scorer", ModelRegistry(folder / "models"), predictions).run(bars, drain=True)
+    with staged(examples(bar_series(history))) as labelled:
+        train_and_publish(labelled, ModelRegistry(folder / "models"), settings)
+    predictions = predictions or FolderTopic(folder / "prediction_topic")
+    scorer = Scorer(folder / "scorer", ModelRegistry(folder / "models"), predictions)
     consumer = PredictionConsumer(folder / "consumer")
-    consumer.run(predictions.stream(), drain=True)
+    if drain:
+        scorer.run(bars, drain=True, stop=stop)
+        consumer.run(predictions.stream(), drain=True, stop=stop)
+    else:
+        with scorer.running(bars) as scoring, consumer.running(predictions.stream()) as consuming:
+            wait_for([scoring, consuming], stop)
     return consumer.read()

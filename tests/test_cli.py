@@ -1,10 +1,11 @@
 import logging
 import os
 import signal
+from unittest.mock import MagicMock
 
 import pytest
 
-from closecast.cli import main
+from closecast.cli import LIVE_TABLES, main
 from closecast.operators.refresh import BarStore, FeatureStore
 from closecast.plans import sql
 from closecast.plans.catalog import JOBS
@@ -40,11 +41,34 @@ def test_train_publish_score_and_consume(spark, closecast, data_dir, folder, cap
     assert LiveIndicators(folder / "live").read().where("NOT is_late").count() == sent.num_rows
 
 
+END_TO_END = "end-to-end --history $/bar_history.parquet --bars $/bar_messages.parquet --state ~/all --trees 4"
+
+
 def test_end_to_end_on_an_archived_topic(closecast, capsys):
-    closecast("end-to-end --history $/bar_history.parquet --bars $/bar_messages.parquet --state ~/all --trees 4")
+    closecast(f"{END_TO_END} --drain")
     assert "predicted_price" in capsys.readouterr().out
 
 
+def test_end_to_end_stays_up_and_publishes_to_the_given_topic(spark, closecast, folder, monkeypatch):
+    monkeypatch.setattr(PredictionConsumer, "process", lambda *_: os.kill(os.getpid(), signal.SIGTERM))
+    closecast(f"{END_TO_END} --predictions ~/out --option maxFilesPerTrigger 1")
+    assert spark.read.parquet((folder / "out").path).count() > 0 and not spark.streams.active
+
+
+def test_spark_and_kafka_settings_reach_the_session_and_the_topic(closecast, monkeypatch):
+    start, job = MagicMock(), MagicMock()
+    monkeypatch.setattr("closecast.cli.build_session", start)
+    monkeypatch.setattr("closecast.cli.open_topic", opening := MagicMock())
+    monkeypatch.setitem(LIVE_TABLES, "indicators", (job, ["bars"]))
+    job.return_value.needs_bar_order = LiveIndicators.needs_bar_order
+    # The package and the broker are made up.
+    settings = "--packages a:b:1 --conf spark.x y --kafka security.protocol SSL"
+    closecast(f"{settings} follow indicators --bars kafka://host.invalid:1/bars --state ~ --option minPartitions 9")
+    start.assert_called_once_with(None, {"spark.x": "y", "spark.jars.packages": "a:b:1"})
+    assert opening.call_args.args[1:] == ("kafka://host.invalid:1/bars", {"security.protocol": "SSL"})
+    opening.return_value.stream.assert_called_once_with(True, minPartitions="9")
+
+
 @pytest.mark.parametrize("request_to_stop", [signal.SIGINT, signal.SIGTERM])
 def test_a_signal_ends_a_running_stream_cleanly(spark, closecast, monkeypatch, caplog, request_to_stop):
     monkeypatch.setattr(PredictionConsumer, "process", lambda *_: os.kill(os.getpid(), request_to_stop))

@@ -1,6 +1,7 @@
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,8 +135,30 @@ def test_kafka_locations_and_records(spark):
         open_topic(spark, "kafka://one.invalid:9092")
 
     time = datetime(2025, 3, 9, 2, 30, 0, 123456)
-    records = [(b"k", b"v", partition, offset, time.replace(tzinfo=UTC)) for offset in (0, 1) for partition in (0, 1)]
-    layout = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    rows = as_tuples(from_kafka_records(table(spark, records, layout)))
-    assert [row[0] for row in rows] == sorted({row[0] for row in rows})
+    places = [(0, 900), (1, 3), (0, 901), (1, 4), (2, 900)]
+    records = [(b"k", b"v", partition, offset, time.replace(tzinfo=UTC)) for partition, offset in places]
+    keyed = table(spark, records, "key binary, value binary, partition int, offset bigint, timestamp timestamp")
+    rows = as_tuples(from_kafka_records(keyed, ordered=True))
+    offsets = [row[0] for row in rows]
+    assert len(set(offsets)) == 5 and offsets[2] - offsets[0] == offsets[3] - offsets[1] == 1
     assert {row[1:] for row in rows} == {(time, b"k", b"v")}
+
+    unkeyed = keyed.withColumn("key", F.lit(None).cast("binary"))
+    assert len(from_kafka_records(unkeyed).collect()) == 5
+    assert len(from_kafka_records(unkeyed.where("partition = 0"), ordered=True).collect()) == 2
+    with pytest.raises(Exception, match="key them by symbol"):
+        from_kafka_records(unkeyed, ordered=True).collect()
+
+
+def test_kafka_client_settings_reach_readers_and_writer(spark):
+    # Stand-ins for a session and for rows, and a made-up broker; nothing connects to it.
+    session, rows = MagicMock(), MagicMock()
+    topic = open_topic(session, "kafka://one.invalid:9092/bars", {"security.protocol": "SSL"})
+    topic.stream(maxOffsetsPerTrigger="5")
+    topic.read()
+    topic.send(rows)
+    shared = {"kafka.bootstrap.servers": "one.invalid:9092", "kafka.security.protocol": "SSL"}
+    reading = shared | {"subscribe": "bars", "startingOffsets": "earliest"}
+    session.readStream.format().options.assert_called_once_with(**reading, maxOffsetsPerTrigger="5")
+    session.read.format().options.assert_called_once_with(**reading)
+    rows.select().write.format().mode().options.assert_called_once_with(**shared, topic="bars")

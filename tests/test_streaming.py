@@ -1,8 +1,10 @@
 import json
-import logging
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,14 +14,14 @@ from closecast.models.training import ForestSettings
 from closecast.operators.messages import decode
 from closecast.plans import replays, sql
 from closecast.schemas import INDICATORS, INPUT_TABLES, PREDICTION_MESSAGE, TREE_NODE
-from closecast.sources.stored import AppendTable
+from closecast.sources.stored import AppendTable, VersionedTable
 from closecast.sources.tables import stream_files
 from closecast.sources.topics import FolderTopic
 from closecast.streaming.archives import BarArchiver, PredictionConsumer
 from closecast.streaming.indicators import IndicatorScorer, LiveIndicators
 from closecast.streaming.matching import ForecastMatcher
 from closecast.streaming.retraining import Retrainer
-from closecast.streaming.scorer import Scorer
+from closecast.streaming.scorer import WAREHOUSE_ROW, Scorer
 from closecast.streaming.summaries import FeedSessions, LatestPredictions, LiveBars, RejectRates
 from tests.brute_force import indicators_at_end
 from tests.comparing import as_tuples, assert_same_rows, run_sql
@@ -59,6 +61,10 @@ def registry(spark, folder):
     return models
 
 
+def power_cut(*_):
+    raise OSError("power cut")
+
+
 def crash_then_restart(new_job, *streams):
     """Crash a job after it has handled a batch but before progress is saved, then let a new instance finish."""
     doomed = new_job()
@@ -76,15 +82,45 @@ def crash_then_restart(new_job, *streams):
     return job
 
 
-def test_scorer_publishes_each_valid_bar_once_and_shows_twenty(folder, inbox, registry, caplog):
+def test_scorer_publishes_each_valid_bar_once_and_shows_twenty(folder, inbox, registry, capsys):
     topic, bars = FolderTopic(folder / "out"), inbox.add(*[bar_json(close=10.0)] * 25, b"not json")
-    with caplog.at_level(logging.INFO, "closecast"):
-        scorer = crash_then_restart(lambda: Scorer(folder / "job", registry, topic), bars)
+    scorer = crash_then_restart(lambda: Scorer(folder / "job", registry, topic), bars)
     expected = {"timestamp": str(START), "stock_symbol": "AAA", "predicted_price": 1.0, "actual_price": 10.0}
     assert [(row.key, json.loads(row.value)) for row in topic.read().collect()] == [(None, expected)] * 25
     assert as_tuples(scorer.rejects.read().select("reject_reason", "value")) == [("malformed", b"not json")]
-    assert caplog.text.count("predicted 1.00, now 10.00") == 20
-    assert "25 predictions" in caplog.text
+    shown = capsys.readouterr().err
+    assert shown.count("predicted 1.00, now 10.00") == 20
+    assert "25 predictions" in shown
+
+
+def test_the_ready_made_scorer_shows_its_preview(spark, data_root, capsys):
+    replays.stream_score(spark, str(data_root / "sf0.001"))
+    assert capsys.readouterr().err.count(" predicted ") == 20
+
+
+def test_a_model_swap_after_a_crash_between_two_writes_leaves_them_equal(spark, folder, inbox, registry):
+    bars, warehouse = inbox.add(bar_json(close=10.0)), AppendTable(folder / "warehouse", WAREHOUSE_ROW)
+    with pytest.raises(StreamingQueryException, match="the broker is down"):
+        Scorer(folder / "job", registry, BrokenTopic(folder / "out"), warehouse).run(bars, drain=True)
+    assert warehouse.read().count() == 1
+    registry.publish(Forest(table(spark, one_split(feature=9, threshold=50.0, left=7.0, right=8.0), TREE_NODE)))
+    topic = FolderTopic(folder / "out")
+    Scorer(folder / "job", registry, topic, warehouse).run(inbox.add(bar_json(close=11.0)), drain=True)
+    for output in (warehouse.read(), decode(topic.read(), PREDICTION_MESSAGE)):
+        assert_same_rows(output.select("actual_price", "predicted_price"), [(10.0, 1.0), (11.0, 7.0)])
+
+
+@pytest.mark.parametrize("failing", ["rejects", "warehouse", "topic", None])
+def test_the_skip_log_tells_what_was_really_published(folder, inbox, registry, monkeypatch, failing):
+    topic, warehouse = FolderTopic(folder / "out"), AppendTable(folder / "warehouse", WAREHOUSE_ROW)
+    scorer = Scorer(folder / "job", registry, topic, warehouse, on_error="skip")
+    writes = {"rejects": (scorer.rejects, "append"), "warehouse": (warehouse, "append"), "topic": (topic, "send")}
+    if failing:
+        monkeypatch.setattr(*writes[failing], power_cut)
+    scorer.run(inbox.add(bar_json(), b"["), drain=True)
+    (logged,) = scorer.batches.read().collect()
+    assert (logged.predictions, logged.saved_rows) == (topic.read().count(), warehouse.read().count())
+    assert (logged.status, logged.predictions) == (("write_failed", 0) if failing else ("written", 1))
 
 
 def test_a_failed_write_is_replayed_under_the_fail_policy(folder, inbox, registry):
@@ -195,6 +231,25 @@ def test_a_late_trade_revises_its_bar_and_a_copy_does_not(spark, folder):
     assert as_tuples(job.read()) == [("A", START, 10.0, 12.0, 10.0, 12.0, 3, 2)]
 
 
+def test_a_live_tables_work_follows_the_batch_and_a_stop_leaves_nothing_superseded(spark, folder):
+    layout, job = INPUT_TABLES["trade_ticks"], LiveBars(folder / "job")
+    seen = VersionedTable(folder / "job/trades")
+    for batch_id in range(50):
+        late = (1000 + batch_id, LONG_AGO, "A", 5.0, 1)
+        trades = [late, (batch_id, START + (10 + 20 * batch_id) * MINUTE, "A", 9.0, 1), (1000, *late[1:])]
+        before = set(job.table.read().inputFiles())
+        job.process(table(spark, trades, layout).coalesce(1), batch_id)
+        rewritten = set(job.table.read().inputFiles()) - before
+        assert sum(pq.read_metadata(urlparse(file).path).num_rows for file in rewritten) <= 4
+        assert max(Counter(Path(file).parent.name for file in seen.read().inputFiles()).values()) <= 8
+    assert tuple(job.read().selectExpr("count(*)", "sum(trades)").first()) == (51, 100)
+
+    job.run(stream_files(spark, (folder / "silent").create().path, layout), drain=True)
+    assert job.table.superseded_folders() == seen.superseded_folders() == []
+    assert (folder / "job/table/versions").names() == ["50.json"]
+    assert LiveBars(folder / "job").read().count() == 51
+
+
 def test_either_side_of_a_match_can_wait_across_a_crash(folder, inbox):
     bars = Inbox(folder / "bars")
     for predicted, traded in [
@@ -226,3 +281,29 @@ def test_retrainer_publishes_only_a_better_model(spark, folder, inbox, registry)
     decisions = job.decisions.read().orderBy("batch_id")
     found = as_tuples(decisions.select("labelled_bars", "implausible_bars", "decision", "next_model_version"))
     assert found == [(5, 2, "kept", 1), (10, 0, "rejected", 1), (20, 1, "published", 2)]
+
+
+def test_a_crash_between_publishing_and_logging_loses_no_decision(spark, folder, inbox, registry):
+    def new_job():
+        no_history = Retrainer(folder / "job", registry, None).examples.read().limit(0)
+        return Retrainer(folder / "job", registry, no_history, ForestSettings(num_trees=2, max_depth=1))
+
+    bars, doomed = inbox.add(*(bar_json(START + i * MINUTE, close=70.0) for i in range(20))), new_job()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before, doomed.decisions.add = set(shared.iterdir()), power_cut
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        doomed.run(bars, drain=True)
+    new_job().run(bars, drain=True)
+    logged = new_job().decisions.read().select("decision", "model_version", "next_model_version")
+    assert (as_tuples(logged), registry.release()) == ([("published", 1, 2)], 2)
+    assert set(shared.iterdir()) == scratch_before
+
+
+def test_challengers_get_the_newest_history_too(spark, data_root, monkeypatch):
+    data_dir, given = str(data_root / "sf0.001"), []
+    monkeypatch.setattr(replays, "train_and_publish", lambda *_: None)
+    monkeypatch.setattr(replays, "Retrainer", lambda folder, registry, history: power_cut(given.append(history)))
+    with pytest.raises(OSError, match="power cut"):
+        replays.continuous_retraining(spark, data_dir)
+    everything = run_sql(data_dir, "-- uses: examples\nSELECT stock_symbol, timestamp FROM examples")
+    assert_same_rows(given[0].select("stock_symbol", "timestamp"), everything)
