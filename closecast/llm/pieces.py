@@ -8,9 +8,9 @@ The sentencepiece package supplies the vocabulary and the normaliser; its encode
 """
 
 import math
-import re
 from array import array
 from collections.abc import Callable
+from contextlib import suppress
 from functools import lru_cache
 from itertools import pairwise
 
@@ -132,16 +132,18 @@ class PieceModel:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self.processor.unk_id())
         bounds = np.r_[0, np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())]
-        visible = np.r_[np.flatnonzero(~self.is_control[ids]), len(ids)]
+        is_control = self.is_control[ids]
+        visible = np.r_[np.flatnonzero(~is_control), len(ids)]
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
         ids[firsts[firsts < bounds[1:]]] += size
         data, byte_bounds = raw_bytes(self.surfaces.take(ids))
-        texts = packed(data, byte_bounds[bounds])
-        try:
-            return texts.cast(pa.string())
-        except pa.ArrowInvalid:
-            marked = (text.decode(errors="surrogateescape") for text in as_list(texts))
-            return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in marked], pa.string())
+        continues_after_control = np.isin(ids[1:][is_control[:-1]] % size, self.byte_ids[0x80:0xC0])
+        if not continues_after_control.any():
+            with suppress(pa.ArrowInvalid):
+                return packed(data, byte_bounds[bounds]).cast(pa.string())
+        # No encoding has bytes that form no character. The package knows how to replace them.
+        lists = (ids[start:end] % size for start, end in pairwise(bounds))
+        return pa.array([self.processor.decode(own.tolist()) for own in lists], pa.string())
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True, decode: bool = False) -> DataFrame:
