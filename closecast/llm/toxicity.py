@@ -189,11 +189,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
 
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice, the uses of every word and stem. The ``n`` in one text count as ``log2(1 + n)``, as words cluster."""
+    """Per slice, the uses of every word and stem.
+
+    Words cluster, so a word repeated back to back is one use, and ``n`` uses in one text count as ``log2(1 + n)``.
+    """
     for batch in batches:
         for part in slices(batch["text"]):
             words, toxic = _Words(batch["text"][part]), batch["toxic"][part].to_numpy()
             rows, size = np.repeat(np.arange(len(toxic)), np.diff(words.bounds)), len(toxic)
+            is_fresh = (np.diff(words.codes, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0)
             vocabulary = words.vocabulary.cast(pa.string())
             lengths = pc.utf8_length(vocabulary).to_numpy()
             forms = [((lengths > 1) & (lengths <= LONGEST_TERM), vocabulary)]
@@ -201,7 +205,7 @@ def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(vocabulary, 0, length), STEM_MARK, "")
                 forms.append((lengths > length, stems))
             for eligible, terms in forms:
-                terms, wanted = terms.dictionary_encode(), eligible[words.codes]
+                terms, wanted = terms.dictionary_encode(), eligible[words.codes] & is_fresh
                 codes = terms.indices.to_numpy().astype(np.int64)[words.codes[wanted]]
                 pairs, counts = np.unique(codes * size + rows[wanted], return_counts=True)
                 uses, labels = np.log2(1 + counts), toxic[pairs % size]
