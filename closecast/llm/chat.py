@@ -19,7 +19,7 @@ from closecast.llm.columns import bind, or_empty
 from closecast.operators.rows import with_computed_once
 
 _ANY_BACKSLASHES = r"\\*+"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)

@@ -156,7 +156,7 @@ def _uses(plan: Column, offset: Column, size: Column, max_epochs: int) -> Column
 
 
 def _time_due(share: Column, knots: Column, areas: Column) -> Column:
-    """The time by which ``share`` of a schedule's integral has passed. Between two knots, that is a quadratic's root."""
+    """The time by which ``share`` of a schedule's integral has passed: between two knots, a quadratic's root."""
     demand, pieces = share * F.element_at(areas, -1), F.size(areas) - 1
 
     def within(piece: Column) -> Column:

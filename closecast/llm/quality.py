@@ -91,7 +91,7 @@ def normalised_lines(text: Column | str) -> Column:
 
 
 def strip_frequent_lines(docs: DataFrame, host: str = "source", rules: LineRules = LineRules()) -> DataFrame:
-    """Add ``clean_text``, without the lines that too many documents of its host have; ``n_removed_lines``; ``depleted``.
+    """Add ``clean_text``, without the lines too frequent on its host, ``n_removed_lines`` and ``depleted``.
 
     Equal texts of one host count as one document, whatever their ids, so copies do not turn each other into
     boilerplate. Null is a host like any other. Lines without letters or numbers stay, and a document that loses

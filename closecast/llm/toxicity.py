@@ -38,7 +38,7 @@ ADDRESSING_WORDS = frozenset("you your yourself dich dir dein deine bist euch tu
 # Signs that stand in for letters, and the letters that they stand for.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-_SEPARATORS = whitespace + punctuation + "“”„‘’«»‹›…–—¡¿ "
+_SEPARATORS = whitespace + punctuation + "“”„‘’«»‹›…–—¡¿\u00a0"
 _OPEN_QUOTE = re.compile(r"""(?:(?<![\w.,!?])["'‘](?!\s)|[“„«])[^"“”«»\n]*\Z""")
 _CLOSE_QUOTE = re.compile(r"""[^"“”«»\n]*?(?:(?<!\s)["'’“](?!\w)|[”»])""")
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -175,10 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     Null ids and other labels are ignored. Equal texts count once, and are toxic if any of their labels says so. Without
     both toxic and clean texts there is nothing to tell apart: the lexicon is empty and every score is 0.
     """
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    chosen = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_training_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(_sampled_labels(labels, settings)), "doc_id")
     with staged(texts.groupBy(valid_text().alias("text")).agg(F.max("toxic").alias("toxic"))) as sample:
         classes = sample.groupBy("toxic").agg(F.count("*").alias("texts"), F.sum(F.length("text") + 1).alias("chars"))
         if len(classes := sorted(classes.collect())) < 2:
@@ -188,6 +185,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         return _weigh_terms(_sample_hits(sample, lexicon, settings), toxic.texts, clean.texts + toxic.texts, settings)
 
 
+def _sampled_labels(labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """At most ``max_training_rows`` ids. A hash first thins them to about that many, in parallel."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    chosen = known.where(lot < settings.max_training_rows).groupBy("doc_id")
+    chosen = chosen.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    return chosen.orderBy(lot, "doc_id").limit(settings.max_training_rows)
+
+
 def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice, the uses of every word and stem.
 

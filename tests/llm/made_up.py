@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  leading and trailing  ",
-    "ÉCOLE école İ ß ǅ é 😀 中文  no break\x85 \x00 \x01 \x1c ▁ ﻿",
+    "ÉCOLE école İ ß ǅ e\u0301 😀 中文 \u00a0no\u2003break\x85 \x00 \x01 \x1c ▁ \ufeff",
     "12345 ... !!! <|endoftext|> <|ENDOFTEXT|> </s> it's don't,DON'T",
     "line\nline\n\n \nline\r\nline",
     "x" * 20_000,

@@ -22,7 +22,7 @@ def hostile_turns(template: ChatTemplate) -> list[tuple]:
 
     roles = ["user", "assistant", "assistant", None]
     rows = [(number // 3, number % 3, draw.choice([*roles, text()]), text()) for number in range(900)]
-    rows += [(None, None, "assistant", text) for text in [*ODD_TEXTS, "﻿marked", "<\\/s>"]]
+    rows += [(None, None, "assistant", text) for text in [*ODD_TEXTS, "\ufeffmarked", "<\\/s>"]]
     return rows + [(1, 1, "assistant", "twice")] * 2 + [(-5, number, "assistant", "é") for number in range(3000)]
 
 

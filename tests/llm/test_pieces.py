@@ -22,7 +22,7 @@ def test_the_prefix_table_equals_merging(model):
     draw, pieces = random.Random(1), list(model.ids)
     texts = pieces + [" " * count + tail for count in range(70) for tail in ("", "the", "\n", "é")]
     texts += ["".join(draw.choices(pieces, k=6)) for _ in range(4000)]
-    texts += ["".join(draw.choices(letters, k=40)) for letters in ("ab", "-=*", " .\r\n𐍈", "thein ") for _ in range(500)]
+    texts += ["".join(draw.choices(letters, k=40)) for letters in ["ab", "-=*", " .\r\n𐍈", "thein "] * 500]
     texts += [sign * count for sign in "-=*/#_.a" for count in range(70)]
     assert model.encoder(add_end=False)(pa.array(texts)).to_pylist() == model.processor.encode(texts)
 

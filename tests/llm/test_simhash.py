@@ -50,8 +50,8 @@ def test_unrelated_fingerprints_rarely_meet():
 def test_links_have_the_components_of_all_pairs_even_in_crowded_buckets(spark, settings):
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(2)]
-    near = {draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(500)}
-    prints = list(near)
+    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(7))) for _ in range(500))
+    prints = list({draw.choice(centres) ^ flip for flip in flips})
     ids = list(map(signed, prints))
     expected = smallest_reachable(ids, lambda i, j: (prints[i] ^ prints[j]).bit_count() <= settings.max_distance)
     links = set(as_tuples(fingerprint_links(table(spark, zip(ids + ids), "fingerprint long"), settings)))
