@@ -2,15 +2,20 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on the columns of ``documents``; it drops any others. All but the
 last return those columns. An empty table passes through every stage as an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.llm import mixing, pieces, pii, queries, simhash, toxicity
 from closecast.llm.columns import or_empty
 from closecast.llm.tables import in_layout, read_corpus, tokenizer_file
-from closecast.sources.folders import materialize
+from closecast.session import build_session
+from closecast.sources.folders import scratch_folder, written_to
 
 
 def _documents(rows: DataFrame) -> DataFrame:
@@ -66,7 +71,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder. Each result is written as Parquet and read by the next."""
-    docs = read_corpus(spark, sf_dir)
+    docs, previous = read_corpus(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        scratch = scratch_folder(spark)
+        docs = written_to(scratch, stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = scratch
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
