@@ -29,7 +29,7 @@ from closecast.streaming.matching import ForecastMatcher
 from closecast.streaming.retraining import Retrainer
 from closecast.streaming.scorer import WAREHOUSE_ROW, OnError, Scorer
 from closecast.streaming.summaries import FeedSessions, LatestPredictions, LiveBars, RejectRates
-from closecast.streaming.system import publish_history, train_score_consume
+from closecast.streaming.system import ForecastService, publish_history, train_score_consume
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -94,7 +94,7 @@ def _stop_request() -> Iterator[Event]:
             signal.signal(number, handler)
 
 
-def _serve(job: StreamJob, args: argparse.Namespace, *sources: str) -> None:
+def _run_job(job: StreamJob, args: argparse.Namespace, *sources: str) -> None:
     streams = [_stream(job.folder.spark, args, source, job.needs_bar_order) for source in sources]
     with _stop_request() as stop:
         job.run(*streams, drain=args.drain, stop=stop)
@@ -115,25 +115,34 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = AppendTable(Folder(spark, args.warehouse), WAREHOUSE_ROW) if args.warehouse else None
     topic = _topic(spark, args, "predictions")
     scorer = Scorer(Folder(spark, args.state), _registry(spark, args), topic, warehouse, args.on_error)
-    _serve(scorer, args, "bars")
+    _run_job(scorer, args, "bars")
 
 
 def score_recomputed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the bar topic on indicators computed from its closes, not on those the senders supply."""
     scorer = IndicatorScorer(Folder(spark, args.state), _registry(spark, args), _topic(spark, args, "predictions"))
-    _serve(scorer, args, "bars")
+    _run_job(scorer, args, "bars")
 
 
 def consume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read the prediction topic into a typed table."""
     consumer = PredictionConsumer(Folder(spark, args.state), Folder(spark, args.table) if args.table else None)
-    _serve(consumer, args, "predictions")
+    _run_job(consumer, args, "predictions")
+
+
+def serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the scorer and the consumer running side by side."""
+    table = Folder(spark, args.table) if args.table else None
+    topic = _topic(spark, args, "predictions")
+    service = ForecastService(Folder(spark, args.state), _registry(spark, args), topic, table)
+    with _stop_request() as stop:
+        service.run(_stream(spark, args, "bars"), args.drain, stop)
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the live error, retrain when it rises, and publish the new model if it is better."""
     retrainer = Retrainer(Folder(spark, args.state), _registry(spark, args), _examples(spark, args), _settings(args))
-    _serve(retrainer, args, "bars")
+    _run_job(retrainer, args, "bars")
 
 
 def end_to_end(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +157,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from live streams."""
     job_type, sources = LIVE_TABLES[args.table]
     job = job_type(Folder(spark, args.state))
-    _serve(job, args, *sources)
+    _run_job(job, args, *sources)
     job.read().show()
 
 
@@ -209,6 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     scoring.add_argument("--on-error", type=OnError, choices=list(OnError), default=OnError.FAIL)
     add(score_recomputed, ["bars", "predictions", "models", "state"], streaming)
     add(consume, ["predictions", "state"], streaming).add_argument("--table", metavar="DIR", help="default: in --state")
+    serving = add(serve, ["bars", "predictions", "models", "state"], streaming)
+    serving.add_argument("--table", metavar="DIR", help="default: in --state")
     add(retrain, ["history", "bars", "models", "state"], fitting, streaming)
     add_location(add(end_to_end, ["history", "bars", "state"], fitting, streaming), "predictions", required=False)
     following = add(follow, ["state"], streaming)

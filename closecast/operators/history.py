@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.numbers import is_finite
+from closecast.functions.times import period_start
 from closecast.operators.rows import highest_per_key
 from closecast.operators.series import Series
 from closecast.schemas import BAR_KEY, BAR_MESSAGE, INDICATORS, SYMBOL
@@ -31,6 +32,24 @@ def bar_series(history: DataFrame) -> Series:
     return Series.on_grid(current_bars(history))
 
 
+def with_streamed_bars(history: DataFrame, timed: DataFrame) -> DataFrame:
+    """The current bars, and for the minutes that they lack the streamed bar with the latest time, first sent.
+
+    ``origin`` tells which side a bar is from, and ``source_id`` is its ``bar_id`` or ``msg_offset``.
+    """
+    numbers = [F.col(name).cast("double") for name in BAR_MESSAGE.numbers if name not in INDICATORS]
+
+    def side(bars: DataFrame, origin: str, source_id: str, time: str, tie_break: Column) -> DataFrame:
+        standing = F.struct(F.lit(origin == "vendor"), F.col(time).alias("time"), tie_break.alias("tie_break"))
+        identity = F.lit(origin).alias("origin"), F.col(source_id).alias("source_id")
+        return bars.select(*BAR_KEY, *numbers, *identity, standing.alias("_standing"))
+
+    vendor = side(history.where(is_usable_bar()), "vendor", "bar_id", "timestamp", F.col("bar_id"))
+    by_minute = timed.withColumn("timestamp", period_start("bar_time"))
+    streamed = side(by_minute, "stream", "msg_offset", "bar_time", F.bitwise_not("msg_offset"))
+    return highest_per_key(vendor.union(streamed), BAR_KEY, "_standing").drop("_standing")
+
+
 def conform(history: DataFrame, default_symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """Every delivered version once, in bar column order, with numbers as doubles and a missing symbol filled in."""
     numbers = [F.col(name).cast("double") for name in BAR_MESSAGE.numbers if name not in INDICATORS]

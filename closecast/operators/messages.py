@@ -67,6 +67,12 @@ def with_bar_time(decoded: DataFrame) -> DataFrame:
     return with_computed_once(decoded, {"bar_time": from_wire_time("timestamp")})
 
 
+def decode_timed(messages: DataFrame, layout: MessageLayout) -> DataFrame:
+    """Like :func:`decode`, with ``bar_time``. A valid message without one is rejected as ``untimed``."""
+    decoded = with_bar_time(decode(messages, layout))
+    return decoded.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.isnull("bar_time"), "untimed")))
+
+
 def timed_messages(messages: DataFrame, layout: MessageLayout) -> DataFrame:
     """The valid messages that have a ``bar_time``."""
     return with_bar_time(valid_messages(messages, layout)).where(F.col("bar_time").isNotNull())

@@ -1,8 +1,10 @@
-"""Rehearsals of what happens to the scorer in operation: restarts, model swaps, a missing model and a crash.
+"""Rehearsals of what happens to the scorer in operation: pauses, restarts, model swaps, a missing model and a crash.
 
 Each plays the archived bar topic through the real scorer and returns what it wrote.
 """
 
+import math
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from closecast.sources.stored import AppendTable
 from closecast.sources.tables import read_table
 from closecast.sources.topics import FolderTopic
 from closecast.streaming.scorer import WAREHOUSE_ROW, OnError, Scorer
+from closecast.streaming.system import ForecastService
 
 
 class _RehearsedCrash(OSError):
@@ -48,6 +51,24 @@ def _run_into(failure: type[Exception], scorer: Scorer, stream: DataFrame) -> No
             raise
 
 
+def live_forecast_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Feed the bar topic in two waves to a scorer and a consumer that stay up, at most a quarter of it per batch."""
+    folder, messages = unused_output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
+    limit = max(1, math.ceil(messages.count() / 4))
+    files = min(limit, spark.sparkContext.defaultParallelism)
+    bars, predictions = FolderTopic(folder / "bar_topic", limit // files), FolderTopic(folder / "prediction_topic")
+    service = ForecastService(folder, inputs.registry_with_newest(data_dir, folder), predictions)
+    is_second, table, wave_ends = _after_first_share(messages, 2), service.consumer.predictions, []
+    with service.running(bars.stream(maxFilesPerTrigger=str(files))) as queries:
+        for wave in (messages.where(~is_second), messages.where(is_second)):
+            bars.send(wave.withColumn("key", F.lit(None).cast("binary")).orderBy("msg_offset"))
+            for query in queries:
+                query.processAllAvailable()
+            wave_ends.append(table.next_batch_id())
+    wave_no = F.when(F.col("batch_id") < wave_ends[0], 1).otherwise(2)
+    return table.read().select(*PREDICTION_MESSAGE.fields, wave_no.alias("wave"))
+
+
 def stream_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score half of the topic and stop, restart on the rest, then restart on nothing; no bar is lost or repeated."""
     folder, messages = unused_output_folder(spark, output), read_table(spark, data_dir, "bar_messages")

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from closecast.functions.times import microsecond_number
 from closecast.operators import quality
+from closecast.operators.dataset import with_indicators_and_label
+from closecast.operators.history import with_streamed_bars
+from closecast.operators.messages import accepted, decode_timed, rejected, without_accepted_bytes
 from closecast.operators.ranks import nth_smallest
 from closecast.operators.refresh import BarStore, FeatureStore
+from closecast.operators.series import Series
 from closecast.plans import inputs
+from closecast.schemas import BAR_MESSAGE
 from closecast.sources.folders import output_folder, staged
+from closecast.sources.stored import VersionedTable
 from closecast.sources.tables import read_table
 
 
@@ -42,6 +48,17 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, output: str
     return store.read(since_version=1)
 
 
+def consolidate_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store one labelled history for retraining: the vendor's bars, with streamed bars in the minutes they lack."""
+    folder, messages = output_folder(spark, output), read_table(spark, data_dir, "bar_messages")
+    with staged(without_accepted_bytes(decode_timed(messages, BAR_MESSAGE))) as decoded:
+        VersionedTable(folder / "rejects").replace(rejected(decoded))
+        bars = with_streamed_bars(read_table(spark, data_dir, "bar_history"), accepted(decoded))
+        labelled = with_indicators_and_label(Series.on_grid(bars))
+        columns = *BAR_MESSAGE.fields, "label", "origin", "source_id"
+        return VersionedTable(folder / "history").replace(labelled.select(*columns))
+
+
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's copied, unusable, corrected and implausible bars, counted."""
     return quality.quality_report(read_table(spark, data_dir, "bar_history"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from closecast.models import scoring
 from closecast.operators.dataset import holdout_rows, is_complete, with_indicators_and_label
+from closecast.operators.indicators import with_indicators
 from closecast.operators.messages import accepted, decode
+from closecast.operators.point_in_time import as_first_known
 from closecast.plans import inputs
-from closecast.schemas import BAR_KEY, BAR_MESSAGE, PREDICTION_MESSAGE, SYMBOL
+from closecast.schemas import BAR_KEY, BAR_MESSAGE, INDICATORS, PREDICTION_MESSAGE, SYMBOL
 from closecast.sources.folders import output_folder
 from closecast.sources.stored import VersionedTable
 from closecast.sources.tables import read_table
@@ -36,6 +38,19 @@ def score_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return VersionedTable(output_folder(spark, output)).replace(rows)
 
 
+def point_in_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's prediction as of the load that first brought it, and how far later loads have revised that."""
+    forest = inputs.newest_forest(spark, data_dir)
+
+    def predicted(bars: DataFrame, name: str) -> DataFrame:
+        return forest.predict(bars, name).withColumn(name, F.when(is_complete(), F.col(name)))
+
+    then = predicted(as_first_known(read_table(spark, data_dir, "bar_history")), "predicted_then")
+    now = predicted(with_indicators(inputs.series(spark, data_dir)), "predicted_now").select(*BAR_KEY, "predicted_now")
+    both = then.select(*BAR_KEY, "known_at", "bar_id", "close", *INDICATORS, "predicted_then").join(now, list(BAR_KEY))
+    return both.withColumn("revision", F.col("predicted_now") - F.col("predicted_then"))
+
+
 def backfill_lost_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the published predictions, then score and merge in the bars that never got one."""
     table = scoring.PredictionTable(output_folder(spark, output))

@@ -41,13 +41,15 @@ def _partitions_of(rows: DataFrame, partition: Column) -> list[str]:
     return [f"{_PART}={value}" for (value,) in rows.select(partition).distinct().collect()]
 
 
-def _write(rows: DataFrame, target: Folder, partition: Column | None, compact: bool = True) -> None:
+def _write(
+    rows: DataFrame, target: Folder, partition: Column | None, compact: bool = True, file_rows: int | None = None
+) -> None:
     """Write ``rows``. With ``compact``, a partition's rows are first gathered into as few files as its size allows."""
-    if partition is None:
-        rows.write.parquet(target.path)
-        return
-    rows = rows.withColumn(_PART, partition)
-    (rows.hint("rebalance", _PART) if compact else rows).write.partitionBy(_PART).parquet(target.path)
+    writer = rows.write
+    if partition is not None:
+        rows = rows.withColumn(_PART, partition)
+        writer = (rows.hint("rebalance", _PART) if compact else rows).write.partitionBy(_PART)
+    (writer.option("maxRecordsPerFile", file_rows) if file_rows else writer).parquet(target.path)
 
 
 def _data_folders(manifest: dict[str, Any]) -> set[str]:
@@ -69,11 +71,13 @@ def _run_ends(batches: int) -> list[int]:
 class AppendTable:
     """A table that grows by numbered batches; a batch that is delivered again adds nothing.
 
-    It is an ordinary partitioned Parquet folder, ``[part=P/]batch_id=N``, that any reader can open.
+    It is an ordinary partitioned Parquet folder, ``[part=P/]batch_id=N``, that any reader can open. No file gets more
+    than ``file_rows`` rows.
     """
 
-    def __init__(self, folder: Folder, ddl: str, partition: Column | None = None):
+    def __init__(self, folder: Folder, ddl: str, partition: Column | None = None, file_rows: int | None = None):
         self.folder = folder.create()
+        self._file_rows = file_rows
         self._ddl = ddl
         self._columns = StructType.fromDDL(ddl).fieldNames()
         self._partition = partition
@@ -96,7 +100,8 @@ class AppendTable:
         with self.folder.staging() as draft:
             # A write into one constant partition, unlike a plain one, leaves no file behind if there are no rows.
             is_flat = self._partition is None
-            _write(rows.select(self._columns), draft, F.lit(0) if is_flat else self._partition, compact=not is_flat)
+            partition = F.lit(0) if is_flat else self._partition
+            _write(rows.select(self._columns), draft, partition, compact=not is_flat, file_rows=self._file_rows)
             homes = {part: self.folder if is_flat else self.folder / part for part in draft.names()}
             for part, home in homes.items():
                 if not (home / name).exists():
@@ -116,8 +121,8 @@ class VersionedTable:
     ``versions/N.json`` lists the folders under ``data/`` that make up version N. A merge writes new folders for the
     partitions it touches and carries the others over. With ``ddl``, the table reads as empty until it is first written.
 
-    A stream writes a version per batch, so it clears away its own files once they have long been superseded, and when it
-    stops. What an earlier run wrote is never removed; :meth:`superseded_folders` lists it.
+    A stream writes a version per batch, so it clears away its own files once they have long been superseded, and when
+    it stops. What an earlier run wrote is never removed; :meth:`superseded_folders` lists it.
     """
 
     def __init__(self, folder: Folder, partition: Column | None = None, ddl: str | None = None):

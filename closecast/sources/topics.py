@@ -33,11 +33,14 @@ class Topic(Protocol):
 
 
 class FolderTopic:
-    """A topic kept as Parquet files. A batch appears all at once, and only once however often it is sent."""
+    """A topic kept as Parquet files. A batch appears all at once, and only once however often it is sent.
 
-    def __init__(self, folder: Folder):
+    With ``file_messages`` as the most in one file, a reader's ``maxFilesPerTrigger`` limits the messages per batch.
+    """
+
+    def __init__(self, folder: Folder, file_messages: int | None = None):
         self._folder = folder
-        self._batches = AppendTable(folder, ENVELOPE)
+        self._batches = AppendTable(folder, ENVELOPE, file_rows=file_messages)
 
     def stream(self, ordered: bool = False, **options: str) -> DataFrame:
         return stream_files(self._folder.spark, self._folder.path, ENVELOPE, **options)

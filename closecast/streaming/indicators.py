@@ -10,7 +10,7 @@ from closecast.models.registry import ModelRegistry
 from closecast.models.scoring import score
 from closecast.operators.dataset import is_complete
 from closecast.operators.indicators import with_indicators
-from closecast.operators.messages import accepted, decode, encode, rejected, with_bar_time
+from closecast.operators.messages import accepted, decode_timed, encode, rejected
 from closecast.operators.ranks import top_rows
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INDICATORS, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
@@ -39,8 +39,7 @@ class LiveSeriesJob(StreamJob):
         self._state = [self.recent_closes]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        decoded = with_bar_time(decode(messages, BAR_MESSAGE)).drop("key", *INDICATORS)
-        return decoded.withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.isnull("bar_time"), "untimed")))
+        return decode_timed(messages, BAR_MESSAGE).drop("key", *INDICATORS)
 
     @abstractmethod
     def emit(self, messages: DataFrame, batch_id: int) -> None:

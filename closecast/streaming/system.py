@@ -1,10 +1,13 @@
 """The forecasting system from end to end: publish bars, train, score, consume."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Event
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from closecast.models.evaluation import train_and_publish
 from closecast.models.registry import ModelRegistry
@@ -35,6 +38,30 @@ def publish_history(history: DataFrame, topic: Topic, in_time_order: bool = Fals
     return sent.get["messages"]
 
 
+class ForecastService:
+    """The scorer and the consumer, joined by the topic ``predictions``. Each keeps its own progress in ``folder``."""
+
+    def __init__(self, folder: Folder, registry: ModelRegistry, predictions: Topic, table: Folder | None = None):
+        self.scorer = Scorer(folder / "scorer", registry, predictions)
+        self.consumer = PredictionConsumer(folder / "consumer", table)
+        self._predictions = predictions
+
+    @contextmanager
+    def running(self, bars: DataFrame) -> Iterator[list[StreamingQuery]]:
+        """Both queries, side by side and upstream first. They stay up while idle, until the block is left."""
+        with self.scorer.running(bars) as scoring, self.consumer.running(self._predictions.stream()) as consuming:
+            yield [scoring, consuming]
+
+    def run(self, bars: DataFrame, drain: bool = False, stop: Event | None = None) -> None:
+        """Run until ``stop`` is set or a query fails; with ``drain``, only until both have caught up."""
+        if drain:
+            self.scorer.run(bars, drain=True, stop=stop)
+            self.consumer.run(self._predictions.stream(), drain=True, stop=stop)
+        else:
+            with self.running(bars) as queries:
+                wait_for(queries, stop)
+
+
 def train_score_consume(
     history: DataFrame,
     bars: DataFrame,
@@ -46,19 +73,13 @@ def train_score_consume(
 ) -> DataFrame:
     """Train and publish a model, score the stream ``bars`` with it, and consume the predictions into a table.
 
-    Predictions travel through the topic ``predictions``, by default one in ``folder``. Scoring starts only when training
-    has succeeded. Without ``drain``, scorer and consumer stay up side by side until ``stop`` is set or one fails.
+    Predictions travel through the topic ``predictions``, by default one in ``folder``. Scoring starts only when
+    training has succeeded. Without ``drain``, scorer and consumer stay up until ``stop`` is set or one fails.
     Running again in the same ``folder`` retrains and then handles only the messages that are new.
     """
     with staged(examples(bar_series(history))) as labelled:
         train_and_publish(labelled, ModelRegistry(folder / "models"), settings)
-    predictions = predictions or FolderTopic(folder / "prediction_topic")
-    scorer = Scorer(folder / "scorer", ModelRegistry(folder / "models"), predictions)
-    consumer = PredictionConsumer(folder / "consumer")
-    if drain:
-        scorer.run(bars, drain=True, stop=stop)
-        consumer.run(predictions.stream(), drain=True, stop=stop)
-    else:
-        with scorer.running(bars) as scoring, consumer.running(predictions.stream()) as consuming:
-            wait_for([scoring, consuming], stop)
-    return consumer.read()
+    topic = predictions or FolderTopic(folder / "prediction_topic")
+    service = ForecastService(folder, ModelRegistry(folder / "models"), topic)
+    service.run(bars, drain, stop)
+    return service.consumer.read()
