@@ -1,7 +1,7 @@
 """Working on Arrow batches of text inside tasks, in memory that does not depend on the batch's size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,21 +87,23 @@ def segments(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.
 class Memo:
     """Remembers what a function of many strings gave for each, and starts afresh at about ``limit`` bytes."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 64 << 20):
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 96 << 20):
         self._compute, self._limit = compute, limit
         self._known, self._size = {}, 0
 
-    def __call__(self, distinct: pa.Array) -> list:
+    def __call__(self, strings: pa.Array) -> list:
         if self._size > self._limit:
             self._known, self._size = {}, 0
-        keys, known = as_list(distinct), self._known
-        if new := [key for key in keys if key not in known]:
+        keys, known = as_list(strings), self._known
+        if new := list(dict.fromkeys(filterfalse(known.__contains__, keys))):
             known.update(zip(new, self._compute(new), strict=True))
             self._size += 130 * len(new) + 4 * sum(map(len, new))
         return list(map(known.__getitem__, keys))
 
 
-def ids_by_segment(texts: pa.Array, cuts: np.ndarray, encode: Memo, end_id: int | None) -> tuple[np.ndarray, ...]:
+def ids_by_segment(
+    texts: pa.Array, cuts: np.ndarray, encode: Callable[[pa.Array], list[bytes]], end_id: int | None
+) -> tuple[np.ndarray, np.ndarray]:
     """All texts' token ids and each text's bounds in them. ``encode`` gives a segment's ids as packed int32."""
     parts, part_bounds = segments(texts, cuts)
     data, byte_bounds = raw_bytes(pa.array(encode(parts.dictionary), pa.large_binary()).take(parts.indices))

@@ -9,15 +9,17 @@
     documents' ids and token counts, the checkpoints, and the coded bits.
 """
 
-from array import array
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +34,8 @@ BLOCKS = "shard int, offset long, doc_ids array<long>, sizes array<long>, checkp
 _MANIFEST = "manifest.json"
 # Blocks are compressed already, and small row groups bound a reader's memory.
 _FRAMING = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
-_SEGMENTS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_WORD_DIVIDER = " \x01 "
 
 
 @dataclass(frozen=True)
@@ -102,27 +105,52 @@ def _blocks(folder: Folder) -> DataFrame:
 
 
 def _tokenizing(definition: str, end_id: int, by_word: bool, id_type: np.dtype):
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     cuts = np.zeros((256, 256), bool)
     cuts[:, list(whitespace.encode())] = by_word
     cuts[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = by_word
-
-    def encode(parts: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(parts), _SEGMENTS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(parts[at : at + _SEGMENTS_PER_CALL], add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
-
-    memo = Memo(encode)
+    encode = _word_encoder(tokenizer) if by_word else Memo(partial(_one_by_one, tokenizer))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids, bounds = ids_by_segment(texts, cuts, memo, end_id)
+        ids, bounds = ids_by_segment(texts, cuts, encode, end_id)
         return [packed(ids.astype(id_type), bounds)]
 
     return compute
 
 
+def _one_by_one(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+    for text in texts:
+        yield np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32).tobytes()
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], list[bytes]]:
+    """Remembers words, and passes new ones to the tokenizer many at a time, since each call has a high fixed cost."""
+    divider_ids = tokenizer.encode(_WORD_DIVIDER, add_special_tokens=False).ids
+    ignores_case = tokenizer.normalizer and tokenizer.normalizer.normalize_str(ascii_letters) == ascii_letters.lower()
+
+    def encode_new(words: list[str]) -> Iterator[bytes]:
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            (joined,) = _one_by_one(tokenizer, [_WORD_DIVIDER.join([*some, ""])])
+            ends = 4 * np.flatnonzero(np.isin(np.frombuffer(joined, np.int32), divider_ids))
+            if len(divider_ids) == 1 and len(ends) == len(some):
+                yield from (joined[start + 4 : end] for start, end in pairwise([-4, *ends.tolist()]))
+            else:
+                yield from _one_by_one(tokenizer, some)
+
+    memo = Memo(encode_new)
+
+    def encode(segments: pa.Array) -> list[bytes]:
+        words = pc.ascii_ltrim_whitespace(segments)
+        return memo(pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words) if ignores_case else words)
+
+    return encode
+
+
 def _id_counts(tokens: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarray:
     """How often each id occurs in the whole corpus. A task sends on one row per id."""
 
