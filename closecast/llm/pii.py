@@ -125,8 +125,8 @@ def find_mentions(docs: DataFrame, settings: BootstrapSettings = BootstrapSettin
     """``text_key, kind, start, end, instance, patterns`` of rule matches and, with null kind, of other identifiers."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        marked = as_list(pc.if_else(pc.match_substring_regex(texts, _IDENTIFIER_MARK), texts, None))
-        return [pa.array([text and _mentions_in(text, settings.min_chars) for text in marked], _MENTIONS)]
+        marked = zip(as_list(texts), as_list(pc.match_substring_regex(texts, _IDENTIFIER_MARK)))
+        return [pa.array([_mentions_in(text, settings.min_chars) if mark else [] for text, mark in marked], _MENTIONS)]
 
     ddl = "mentions array<struct<kind: string, start: int, end: int, value: string, patterns: array<string>>>"
     texts = docs.select(content_key("text").alias("text_key"), "text")

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 
 from closecast.llm import queries
+from closecast.llm.batches import SLICE_SIZE
 from closecast.llm.pii import KINDS, find_mentions, redact, rule_spans, with_personal_data
 from tests.comparing import as_tuples, assert_same_rows
 from tests.llm.made_up import ODD_ROWS, documents
@@ -48,6 +49,12 @@ def test_long_runs_take_linear_time(spark):
     assert time.monotonic() - started < 120
 
 
+def test_nothing_is_missed_in_a_batch_of_several_slices(spark):
+    texts = [f"{'word ' * (SLICE_SIZE // 20)}{number % 2 * f'user{number}@example.com'}" for number in range(14)]
+    found = find_mentions(documents(spark, texts).coalesce(1)).select("kind", "start", "end")
+    assert_same_rows(found, [span for text in texts for span in plain_spans(text)])
+
+
 def test_patterns_and_instances_lead_to_each_other(spark):
     known = [f"please call me on +1 555 010 {number:04}" for number in range(150)]
     bridging = [f"call me on 555-{number:04}\nmy desk line 555-{number:04}" for number in range(25)]
