@@ -92,7 +92,7 @@ def _with_roots(fingerprinted: DataFrame, settings: SimHashSettings) -> DataFram
 def fingerprint_links(rows: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Links between values of ``fingerprint`` that have the same components as all pairs within ``max_distance``."""
     # The keys are far larger than the fingerprints, so the tasks must not be merged by the size of their input.
-    distinct = materialize(rows.select("fingerprint").distinct().repartition(shuffle_partitions(rows), "fingerprint"))
+    distinct = rows.select("fingerprint").distinct().repartition(shuffle_partitions(rows), F.xxhash64("fingerprint"))
     members = distinct.mapInArrow(_keyed, "key long, fingerprint long")
     settled = []
     while not (crowded := materialize(_crowded_buckets(members, settings))).isEmpty():
