@@ -14,8 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/New_York",
     # Small local folders are listed faster without a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    # The tests' jobs are too short to repay the optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # One session compiles the generated code of every job.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
 }
 
 
