@@ -184,30 +184,40 @@ def _split_nodes(batches: Iterator[pa.RecordBatch], depth: int, shape: tuple[int
 
 def _best_splits(symbols: np.ndarray, ids: np.ndarray, sums: np.ndarray, depth: int) -> pa.RecordBatch:
     """The nodes and their children. ``threshold`` is still the number of an edge among its symbol's edges."""
-    features, edges = sums.shape[2], sums.shape[3] - 1
-    left = sums[..., :-1].cumsum(axis=3).reshape(2, len(ids), features * edges)
-    whole = sums[:, :, 0].sum(axis=2, keepdims=True)
-    right = whole - left
+    features, bins = sums.shape[2:]
+    # Deep nodes fill few of their cells, so only those are tried, and a node's first so that none is left without.
+    is_tried = sums[0] > 0
+    is_tried[:, 0, 0] = True
+    tried = np.flatnonzero(is_tried)
+    node, firsts = tried // (features * bins), np.searchsorted(tried, np.arange(len(ids)) * features * bins)
+    whole = sums[:, :, 0].sum(axis=2).astype(np.int64)
+    cells = np.array([part.take(tried) for part in sums], np.int64)
+    running = cells.cumsum(axis=1)
+    feature_starts = np.searchsorted(tried, np.arange(len(ids) * features) * bins)
+    left = running - (running - cells)[:, feature_starts[tried // bins]]
+    right = whole[:, node] - left
     means = [side[1] / side[0].clip(1) for side in (whole, left, right)]
-    gains = left[0] * right[0] * (means[1] - means[2]) ** 2
-    best, gain = gains.argmax(axis=1), gains.max(axis=1) / whole[0, :, 0].clip(1)
+    gains = left[0].astype(float) * right[0] * (means[1] - means[2]) ** 2
+    winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[node])
+    best = winners[np.searchsorted(winners, firsts)]
+    (feature, edge), gain = np.divmod(tried[best] % (features * bins), bins), gains[best] / whole[0].clip(1)
     splits = gain > 0
 
     left_ids = ids + ids % trees.NODE_IDS_PER_TREE
     children = np.r_[left_ids[splits], left_ids[splits] + 1]
     nothing = np.zeros(len(children), int)
-    values = np.r_[means[0][:, 0], means[1][splits, best[splits]], means[2][splits, best[splits]]]
+    values = np.r_[means[0], means[1][best[splits]], means[2][best[splits]]]
     return pa.record_batch(
         {
             "node_id": np.r_[ids, children],
             "tree_id": np.r_[ids, children] // trees.NODE_IDS_PER_TREE,
             "node_depth": np.r_[np.full(len(ids), depth), nothing + depth + 1].astype(np.int32),
             "is_leaf": np.r_[~splits, nothing == 0],
-            "feature_index": np.r_[best // edges, nothing].astype(np.int32),
-            "threshold": np.r_[best, nothing].astype(float),
+            "feature_index": np.r_[feature, nothing].astype(np.int32),
+            "threshold": np.r_[feature * (bins - 1) + edge, nothing].astype(float),
             "left_id": np.r_[np.where(splits, left_ids, ids), children],
             "right_id": np.r_[np.where(splits, left_ids + 1, ids), children],
-            "node_value": pa.array(values, mask=np.r_[whole[0, :, 0] == 0, nothing != 0]),
+            "node_value": pa.array(values, mask=np.r_[whole[0] == 0, nothing != 0]),
             "gain": np.r_[gain, nothing],
             SYMBOL: pa.array(np.r_[symbols, symbols[splits], symbols[splits]], pa.string()),
         }
