@@ -1,5 +1,6 @@
 """Working on Arrow batches of text inside tasks, in memory that does not depend on the batch's size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import filterfalse, pairwise
 
@@ -47,6 +48,9 @@ def with_computed(
             compute = compute or start()
             for part in slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(compute(batch[part]), names)
+            _release_memory()
+        compute = batch = None
+        _release_memory()
 
     (result,) = spare_names(rows, "result")
     # The mark keeps the optimizer from copying the call into later filters.
@@ -54,6 +58,13 @@ def with_computed(
     return rows.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that any task ever needed."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def as_list(values: pa.Array) -> list:
     """Strings or bytes as Python objects; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

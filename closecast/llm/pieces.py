@@ -25,7 +25,9 @@ from closecast.llm.batches import Memo, as_list, ids_by_segment, packed, raw_byt
 
 _SPACE = "▁"
 _NEVER = -math.inf
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 16
+_REMEMBERED_BYTES = 48 << 20
+_SLICE_SIZE = 1 << 20
 
 
 class PieceModel:
@@ -118,7 +120,7 @@ class PieceModel:
                     ids.extend(self.byte_ids[byte] for byte in reversed(segment[end].encode()))
             return ids[::-1].tobytes()
 
-        memo = Memo(lambda new: map(encode_segment, new))
+        memo = Memo(lambda new: map(encode_segment, new), _REMEMBERED_BYTES)
 
         def encode(texts: pa.Array) -> pa.ListArray:
             normalised = pa.array(list(map(self.processor.normalize, as_list(texts))), pa.large_string())
@@ -162,7 +164,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, add_end: bool = True, deco
         return compute
 
     ddl = "token_ids array<int>, decoded string" if decode else "token_ids array<int>"
-    return with_computed(docs, valid_text(), ddl, start, slice_size=2 << 20)
+    return with_computed(docs, valid_text(), ddl, start, _SLICE_SIZE)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -172,4 +174,4 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     not part of a UTF-8 character becomes U+FFFD.
     """
     ids = F.col("token_ids").cast("array<int>")
-    return with_computed(rows, ids, "decoded string", lambda: lambda part: [model.decode(part)], slice_size=1 << 20)
+    return with_computed(rows, ids, "decoded string", lambda: lambda part: [model.decode(part)], _SLICE_SIZE)
