@@ -7,7 +7,7 @@ from itertools import filterfalse, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,18 @@ from closecast.llm.columns import or_empty, spare_names
 SLICE_SIZE = 3 << 20
 ROW_SIZE = 256
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one slice at a time, unless its owner has chosen a size.
+
+    A batch is held several times over outside the heap, by the JVM and by the worker, and with Spark's default a batch
+    of documents has tens of megabytes. The setting is read when a plan runs, so it stays set. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_SIZE))
+
 
 def valid_text(text: Column | str = "text") -> Column:
     """A text that Python can decode: null becomes empty, and broken UTF-8 the replacement character."""
@@ -40,6 +52,7 @@ def with_computed(
     """Add the columns ``ddl``. Each task calls ``start`` once, and what it returns on every slice of ``source``."""
     schema = StructType.fromDDL(ddl)
     names = schema.names
+    bound_batches(rows.sparkSession)
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -48,7 +61,6 @@ def with_computed(
             compute = compute or start()
             for part in slices(batch, slice_size):
                 yield pa.StructArray.from_arrays(compute(batch[part]), names)
-            _release_memory()
         compute = batch = None
         _release_memory()
 
