@@ -33,7 +33,9 @@ BLOCK_ROWS = 50_000
 # A symbol's range of labels is divided into this many steps.
 _LABEL_STEPS = 2.0**30
 _NODES_PER_STEP = 256
-_STATISTICS = f"{SYMBOL} string, node_id bigint, cells array<int>, weights array<int>, labels array<double>"
+# A node's cells travel as one binary value, which Spark copies whole; an array is converted element by element.
+_CELL = np.dtype([("place", "<i4"), ("weight", "<i4"), ("label", "<f8")])
+_STATISTICS = f"{SYMBOL} string, node_id bigint, cells binary"
 _NODE = f"{FITTED_NODE}, {SYMBOL} string"
 
 
@@ -155,10 +157,21 @@ def _block_statistics(block: pa.Table, guide: pa.Table, depth: int, shape: tuple
         found.append((used + tree_bounds[tree] * features * bins, weight[used].astype(np.int32), label[used]))
 
     places, weight, label = map(np.concatenate, zip(*found))
-    bounds = np.searchsorted(places, np.arange(open_before[-1] + 1) * features * bins).astype(np.int32)
-    lists = {"cells": (places % (features * bins)).astype(np.int32), "weights": weight, "labels": label.astype(float)}
-    keys = {SYMBOL: pa.repeat(block[SYMBOL][0], int(open_before[-1])), "node_id": ids[is_open]}
-    return pa.table(keys | {name: pa.ListArray.from_arrays(bounds, values) for name, values in lists.items()})
+    bounds = np.searchsorted(places, np.arange(open_before[-1] + 1) * features * bins)
+    packed = _packed(np.rec.fromarrays([places % (features * bins), weight, label], _CELL), bounds)
+    return pa.table({SYMBOL: pa.repeat(block[SYMBOL][0], len(packed)), "node_id": ids[is_open], "cells": packed})
+
+
+def _packed(cells: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``cells`` between neighbouring ``bounds``."""
+    buffers = [None, pa.py_buffer(bounds * _CELL.itemsize), pa.py_buffer(cells.view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of binary values end to end, and how many each value holds."""
+    cells = np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), _CELL)
+    return cells, pc.binary_length(values).to_numpy() // _CELL.itemsize
 
 
 def _split_nodes(batches: Iterator[pa.RecordBatch], depth: int, shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +185,9 @@ def _split_nodes(batches: Iterator[pa.RecordBatch], depth: int, shape: tuple[int
             ids = np.r_[ids, part["node_id"].to_numpy()]
             is_first = np.r_[True, (ids[1:] != ids[:-1]) | (symbols[1:] != symbols[:-1])]
             symbols, ids, node = symbols[is_first], ids[is_first], np.cumsum(is_first)[-len(part) :] - 1
-            cells = part["cells"]
-            places = np.repeat(node * width, cells.value_lengths().to_numpy()) + cells.flatten().to_numpy()
-            added = [np.bincount(places, part[name].flatten(), len(ids) * width) for name in ("weights", "labels")]
+            cells, sizes = _unpacked(part["cells"])
+            places = np.repeat(node * width, sizes) + cells["place"]
+            added = [np.bincount(places, cells[name], len(ids) * width) for name in ("weight", "label")]
             sums = np.array(added, float).reshape(2, len(ids), *shape)
             sums[:, : carried.shape[1]] += carried
             yield _best_splits(symbols[:-1], ids[:-1], sums[:, :-1], depth)
