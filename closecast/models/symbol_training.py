@@ -1,30 +1,30 @@
-"""Growing a forest for every symbol at once, one level of all trees per Spark job.
+"""Growing a forest for every symbol at once.
 
-A symbol's rows are hashed into blocks of bounded size. For each level, a block walks its rows down its symbol's trees
-so far, and sums their weights and labels by open node, feature and bin. Spark brings these statistics together by
-symbol, tree and node, where the best split is chosen. A row's bootstrap weights are hashed from its key, and labels are
-summed as whole numbers, so every tree draws from all of its symbol's rows and the blocks leave no trace in it.
+A symbol's rows are hashed into blocks of bounded size, and its trees are split level by level from the blocks' sums.
+Where a symbol fills several blocks, Spark adds their sums up for each level. Where it fills one, the sums are complete
+as they are, and being far larger than the rows they are not shuffled. A row's bootstrap weights are hashed from its key
+and labels are summed as whole numbers, so every tree draws from all of its symbol's rows and the blocks leave no trace.
 """
 
 import math
 import sys
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from closecast.functions.numbers import ceil_share
-from closecast.models import trees
+from closecast.models import splits
+from closecast.models.growth import BLOCK, Recipe, Scale, grown_trees, node_table, packed_block, unpacked_trees
 from closecast.models.training import FITTED_NODE, ForestSettings
 from closecast.operators.joins import join_per_symbol
 from closecast.schemas import BAR_KEY, SYMBOL
-from closecast.sources.folders import materialize, staged
+from closecast.sources.folders import cached, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,10 +32,7 @@ BLOCK_ROWS = 50_000
 
 # A symbol's range of labels is divided into this many steps.
 _LABEL_STEPS = 2.0**30
-_NODES_PER_STEP = 256
-# A node's cells travel as one binary value, which Spark copies whole; an array is converted element by element.
-_CELL = np.dtype([("place", "<i4"), ("weight", "<i4"), ("label", "<f8")])
-_STATISTICS = f"{SYMBOL} string, node_id bigint, cells binary"
+_SYMBOLS_PER_TASK = 8
 _NODE = f"{FITTED_NODE}, {SYMBOL} string"
 
 
@@ -51,26 +48,19 @@ def bootstrap_weights(settings: ForestSettings) -> Column:
 def fit_forest_per_symbol(
     training: DataFrame, settings: ForestSettings = ForestSettings(), block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """The nodes of a forest for each symbol's rows alone. A tree that draws no row is a leaf with the mean label."""
-    symbols = materialize(_describe_symbols(training, settings, block_rows))
-    step = (F.col("_high") - F.col("_low")) / _LABEL_STEPS
-    blocked = join_per_symbol(training, symbols.drop("_edges"), spread_by=["timestamp"]).select(
-        SYMBOL,
-        F.pmod(F.xxhash64("timestamp"), "_blocks").alias("block"),
-        F.array(*settings.features).cast("array<double>").alias("point"),
-        F.zeroifnull(F.rint(F.try_divide(F.col(settings.target) - F.col("_low"), step))).alias("label"),
-        bootstrap_weights(settings).alias("weights"),
-    )
-    settled, frontier = [], _roots(symbols, settings)
-    with staged(blocked) as rows:
-        for depth in range(settings.max_depth):
-            level = materialize(_next_level(rows, reduce(DataFrame.union, settled, frontier), symbols, settings, depth))
-            settled.append(level.where(F.col("node_depth") == depth))
-            frontier = level.where(F.col("node_depth") > depth)
-    value = F.when(F.isnull("node_value"), F.col("_mean")).otherwise(F.col("_low") + step * F.col("node_value"))
-    nodes = reduce(DataFrame.union, settled, frontier).join(symbols, SYMBOL)
-    in_prices = {"node_value": F.greatest("_low", F.least("_high", value)), "gain": F.col("gain") * step * step}
-    return nodes.withColumns(in_prices).select(frontier.columns)
+    """The nodes of a forest for each symbol's rows alone. A tree that draws no row is a leaf with the mean label.
+
+    The forests of single blocks grow as the result is read, so store it before using it more than once.
+    """
+    symbols, is_long = materialize(_describe_symbols(training, settings, block_rows)), F.col("_blocks") > 1
+    short_count, long_blocks = symbols.agg(F.count_if(~is_long), F.sum(F.when(is_long, F.col("_blocks")))).collect()[0]
+    # The work is far larger than the input, so tasks must not be merged by the input's size.
+    tasks = max(training.sparkSession.sparkContext.defaultParallelism, short_count // _SYMBOLS_PER_TASK)
+    nodes = _fit_single_blocks(_blocks(training, symbols.where(~is_long), settings, tasks), settings)
+    if not long_blocks:
+        return nodes
+    long = symbols.where(is_long)
+    return nodes.union(_fit_across_blocks(_blocks(training, long, settings, 2 * long_blocks), long, settings))
 
 
 def _describe_symbols(training: DataFrame, settings: ForestSettings, block_rows: int) -> DataFrame:
@@ -86,152 +76,68 @@ def _describe_symbols(training: DataFrame, settings: ForestSettings, block_rows:
     )
 
 
-def _roots(symbols: DataFrame, settings: ForestSettings) -> DataFrame:
-    root = f"tree_id * {trees.NODE_IDS_PER_TREE} + 1"
-    return symbols.selectExpr(SYMBOL, f"explode(sequence(0L, {settings.num_trees - 1})) AS tree_id").selectExpr(
-        f"{root} AS node_id",
-        "tree_id",
-        "0 AS node_depth",
-        "true AS is_leaf",
-        "0 AS feature_index",
-        "0D AS threshold",
-        f"{root} AS left_id",
-        f"{root} AS right_id",
-        "double(NULL) AS node_value",
-        "0D AS gain",
+def _blocks(training: DataFrame, symbols: DataFrame, settings: ForestSettings, tasks: int) -> PandasCogroupedOps:
+    """The rows of each block of ``symbols``, beside its symbol's description."""
+    step = (F.col("_high") - F.col("_low")) / _LABEL_STEPS
+    rows = join_per_symbol(training, symbols.drop("_edges"), spread_by=["timestamp"]).select(
         SYMBOL,
+        F.pmod(F.xxhash64("timestamp"), "_blocks").alias("block"),
+        F.array(*settings.features).cast("array<double>").alias("point"),
+        F.zeroifnull(F.rint(F.try_divide(F.col(settings.target) - F.col("_low"), step))).alias("label"),
+        bootstrap_weights(settings).alias("weights"),
     )
+    copies = symbols.withColumn("block", F.expr("explode(sequence(0L, _blocks - 1))"))
+    blocks, described = (side.repartition(tasks, SYMBOL, "block").groupBy(SYMBOL, "block") for side in (rows, copies))
+    return blocks.cogroup(described)
 
 
-def _next_level(
-    rows: DataFrame, nodes: DataFrame, symbols: DataFrame, settings: ForestSettings, depth: int
-) -> DataFrame:
-    """The nodes of ``depth``, split where that helps, and their children as leaves."""
-    shape = len(settings.features), settings.max_symbol_bins
-    # The work is far larger than the input, so tasks must not be merged by the input's size.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    guide = nodes.select(SYMBOL, *trees.WALKED_COLUMNS).unionByName(symbols.select(SYMBOL, "_edges"), True)
-    copies = guide.join(symbols.select(SYMBOL, F.expr("explode(sequence(0L, _blocks - 1))").alias("block")), SYMBOL)
-    blocks, guides = (side.repartition(tasks, SYMBOL, "block").groupBy(SYMBOL, "block") for side in (rows, copies))
+def _fit_single_blocks(blocks: PandasCogroupedOps, settings: ForestSettings) -> DataFrame:
+    bin_count, max_depth = settings.max_symbol_bins, settings.max_depth
 
-    def measure(block: pa.Table, guide: pa.Table) -> pa.Table:
-        return _block_statistics(block, guide, depth, shape)
+    def grow(rows: pa.Table, symbol: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table({})
+        scale = _scale(symbol, bin_count)
+        bins, labels, weights = _binned(rows, scale)
+        block = splits.Block(bins, labels, bin_count)
+        grown = {tree_id: splits.grow_in_block(block, own, max_depth) for tree_id, own in enumerate(weights)}
+        return _with_symbol(node_table(grown, scale), symbol)
 
-    statistics = blocks.cogroup(guides).applyInArrow(measure, _STATISTICS)
-    by_node = statistics.repartition(tasks, SYMBOL, "node_id").sortWithinPartitions("node_id", SYMBOL)
-    level = by_node.mapInArrow(partial(_split_nodes, depth=depth, shape=shape), _NODE)
-    edge = F.get("_edges", F.col("threshold").cast("int"))
-    with_edges = level.join(symbols.select(SYMBOL, "_edges"), SYMBOL)
-    return with_edges.withColumn("threshold", F.when(F.col("is_leaf"), 0.0).otherwise(edge)).select(level.columns)
+    return blocks.applyInArrow(grow, _NODE)
 
 
-def _block_statistics(block: pa.Table, guide: pa.Table, depth: int, shape: tuple[int, int]) -> pa.Table:
-    """For every open node, the (feature, bin) cells that the block's rows fall in, with their weights and labels.
+def _fit_across_blocks(blocks: PandasCogroupedOps, symbols: DataFrame, settings: ForestSettings) -> DataFrame:
+    bin_count, weigh = settings.max_symbol_bins, partial(_tree_weights, num_trees=settings.num_trees)
+    recipe = Recipe(settings.num_trees, settings.max_depth, range(len(settings.features)), bin_count, weigh)
 
-    ``guide`` holds the symbol's nodes so far, and one more row with its bin edges.
-    """
-    if not block.num_rows:
-        return pa.table({})
-
-    def matrix(lists: pa.ChunkedArray, height: int) -> np.ndarray:
-        return pc.list_flatten(lists).to_numpy().reshape(height, -1)
-
-    (features, bins), labels = shape, block["label"].to_numpy()
-    points, weights = matrix(block["point"], len(block)), matrix(block["weights"], len(block))
-    binned = np.column_stack(list(map(np.searchsorted, matrix(guide["_edges"], features), points.T)))
-    cells = binned + bins * np.arange(features)
-
-    nodes = guide.filter(guide["node_id"].is_valid()).sort_by("node_id")
-    forest, ids = trees.pack(nodes), nodes["node_id"].to_numpy()
-    is_open = forest["depth"] == depth
-    open_before = np.r_[0, np.cumsum(is_open)]
-    tree_bounds = open_before[np.r_[np.flatnonzero(forest["depth"] == 0), len(ids)]]
-
-    found = []
-    for tree, reached in enumerate(np.hstack(list(trees.leaves(forest, points)))):
-        drawn = np.flatnonzero((weights[:, tree] > 0) & is_open[reached])
-        places = (cells[drawn] + (open_before[reached[drawn], None] - tree_bounds[tree]) * features * bins).ravel()
-        counts = weights[drawn, tree]
-        weight, label = (np.bincount(places, np.repeat(each, features)) for each in (counts, counts * labels[drawn]))
-        used = np.flatnonzero(weight > 0)
-        found.append((used + tree_bounds[tree] * features * bins, weight[used].astype(np.int32), label[used]))
-
-    places, weight, label = map(np.concatenate, zip(*found))
-    bounds = np.searchsorted(places, np.arange(open_before[-1] + 1) * features * bins)
-    packed = _packed(np.rec.fromarrays([places % (features * bins), weight, label], _CELL), bounds)
-    return pa.table({SYMBOL: pa.repeat(block[SYMBOL][0], len(packed)), "node_id": ids[is_open], "cells": packed})
-
-
-def _packed(cells: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One binary value for each run of ``cells`` between neighbouring ``bounds``."""
-    buffers = [None, pa.py_buffer(bounds * _CELL.itemsize), pa.py_buffer(cells.view(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
-def _unpacked(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of binary values end to end, and how many each value holds."""
-    cells = np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), _CELL)
-    return cells, pc.binary_length(values).to_numpy() // _CELL.itemsize
-
-
-def _split_nodes(batches: Iterator[pa.RecordBatch], depth: int, shape: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-    """Sum the statistics of each node, which arrive together, and split it. The last node so far is carried over."""
-    width = math.prod(shape)
-    symbols, ids, sums = np.empty(0, object), np.empty(0, np.int64), np.empty((2, 0, *shape))
-    for batch in batches:
-        for start in range(0, len(batch), _NODES_PER_STEP):
-            part, carried = batch.slice(start, _NODES_PER_STEP), sums
-            symbols = np.r_[symbols, part[SYMBOL].to_numpy(zero_copy_only=False)]
-            ids = np.r_[ids, part["node_id"].to_numpy()]
-            is_first = np.r_[True, (ids[1:] != ids[:-1]) | (symbols[1:] != symbols[:-1])]
-            symbols, ids, node = symbols[is_first], ids[is_first], np.cumsum(is_first)[-len(part) :] - 1
-            cells, sizes = _unpacked(part["cells"])
-            places = np.repeat(node * width, sizes) + cells["place"]
-            added = [np.bincount(places, cells[name], len(ids) * width) for name in ("weight", "label")]
-            sums = np.array(added, float).reshape(2, len(ids), *shape)
-            sums[:, : carried.shape[1]] += carried
-            yield _best_splits(symbols[:-1], ids[:-1], sums[:, :-1], depth)
-            symbols, ids, sums = symbols[-1:], ids[-1:], sums[:, -1:]
-    yield _best_splits(symbols, ids, sums, depth)
-
-
-def _best_splits(symbols: np.ndarray, ids: np.ndarray, sums: np.ndarray, depth: int) -> pa.RecordBatch:
-    """The nodes and their children. ``threshold`` is still the number of an edge among its symbol's edges."""
-    features, bins = sums.shape[2:]
-    # Deep nodes fill few of their cells, so only those are tried, and a node's first so that none is left without.
-    is_tried = sums[0] > 0
-    is_tried[:, 0, 0] = True
-    tried = np.flatnonzero(is_tried)
-    node, firsts = tried // (features * bins), np.searchsorted(tried, np.arange(len(ids)) * features * bins)
-    whole = sums[:, :, 0].sum(axis=2).astype(np.int64)
-    cells = np.array([part.take(tried) for part in sums], np.int64)
-    running = cells.cumsum(axis=1)
-    feature_starts = np.searchsorted(tried, np.arange(len(ids) * features) * bins)
-    left = running - (running - cells)[:, feature_starts[tried // bins]]
-    right = whole[:, node] - left
-    means = [side[1] / side[0].clip(1) for side in (whole, left, right)]
-    gains = left[0].astype(float) * right[0] * (means[1] - means[2]) ** 2
-    winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts)[node])
-    best = winners[np.searchsorted(winners, firsts)]
-    (feature, edge), gain = np.divmod(tried[best] % (features * bins), bins), gains[best] / whole[0].clip(1)
-    splits = gain > 0
-
-    left_ids = ids + ids % trees.NODE_IDS_PER_TREE
-    children = np.r_[left_ids[splits], left_ids[splits] + 1]
-    nothing = np.zeros(len(children), int)
-    values = np.r_[means[0], means[1][best[splits]], means[2][best[splits]]]
-    return pa.record_batch(
-        {
-            "node_id": np.r_[ids, children],
-            "tree_id": np.r_[ids, children] // trees.NODE_IDS_PER_TREE,
-            "node_depth": np.r_[np.full(len(ids), depth), nothing + depth + 1].astype(np.int32),
-            "is_leaf": np.r_[~splits, nothing == 0],
-            "feature_index": np.r_[feature, nothing].astype(np.int32),
-            "threshold": np.r_[feature * (bins - 1) + edge, nothing].astype(float),
-            "left_id": np.r_[np.where(splits, left_ids, ids), children],
-            "right_id": np.r_[np.where(splits, left_ids + 1, ids), children],
-            "node_value": pa.array(values, mask=np.r_[whole[0] == 0, nothing != 0]),
-            "gain": np.r_[gain, nothing],
-            SYMBOL: pa.array(np.r_[symbols, symbols[splits], symbols[splits]], pa.string()),
-        }
-    )
+    def pack(rows: pa.Table, symbol: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return pa.table({})
+        return pa.table(packed_block(symbol[SYMBOL][0].as_py(), *_binned(rows, _scale(symbol, bin_count))))
+
+    def unpack(grown: pa.Table, symbol: pa.Table) -> pa.Table:
+        if not grown.num_rows:
+            return pa.table({})
+        return _with_symbol(node_table(unpacked_trees(grown), _scale(symbol, bin_count)), symbol)
+
+    with cached(blocks.applyInArrow(pack, BLOCK)) as packed, grown_trees(packed, recipe) as grown:
+        return materialize(grown.groupBy("forest").cogroup(symbols.groupBy(SYMBOL)).applyInArrow(unpack, _NODE))
+
+
+def _scale(symbol: pa.Table, bin_count: int) -> Scale:
+    edges, low, high, mean = (symbol[name][0].as_py() for name in ("_edges", "_low", "_high", "_mean"))
+    return Scale(np.reshape(edges, (-1, bin_count - 1)), low, (high - low) / _LABEL_STEPS, low, high, mean)
+
+
+def _binned(rows: pa.Table, scale: Scale) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows' bins by feature, their labels, and their weights by tree."""
+    points, weights = (pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1) for name in ("point", "weights"))
+    return splits.bin_numbers(scale.edges, points), rows["label"].to_numpy(), np.ascontiguousarray(weights.T)
+
+
+def _tree_weights(draws: bytes, tree_id: int, num_trees: int) -> np.ndarray:
+    return np.frombuffer(draws, np.int8).reshape(num_trees, -1)[tree_id]
+
+
+def _with_symbol(nodes: pa.Table, symbol: pa.Table) -> pa.Table:
+    return nodes.append_column(SYMBOL, pa.repeat(symbol[SYMBOL][0], len(nodes)))
