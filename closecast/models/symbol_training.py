@@ -135,8 +135,8 @@ def _binned(rows: pa.Table, scale: Scale) -> tuple[np.ndarray, np.ndarray, np.nd
     return splits.bin_numbers(scale.edges, points), rows["label"].to_numpy(), np.ascontiguousarray(weights.T)
 
 
-def _tree_weights(draws: bytes, tree_id: int, num_trees: int) -> np.ndarray:
-    return np.frombuffer(draws, np.int8).reshape(num_trees, -1)[tree_id]
+def _tree_weights(draws: bytes, tree_id: int, rows: np.ndarray, num_trees: int) -> np.ndarray:
+    return np.frombuffer(draws, np.int8).reshape(num_trees, -1)[tree_id].take(rows)
 
 
 def _with_symbol(nodes: pa.Table, symbol: pa.Table) -> pa.Table:
