@@ -6,6 +6,8 @@ import pytest
 
 from closecast.models.scoring import score
 from closecast.plans import bars, indicators, inputs, messages, monitoring
+from closecast.schemas import DELIVERED_FEATURES, INPUT_TABLES
+from tests.made_up import MINUTE, START, history_row, table
 
 
 def executed_plan(rows) -> str:
@@ -24,6 +26,13 @@ def test_examples_are_numbered_without_a_second_scan(spark, sample_dir):
     assert executed_plan(inputs.labelled_examples(spark, sample_dir)).count("FileScan") == 1
 
 
+def test_examples_carry_no_delivery_details(spark, tmp_path):
+    history = [history_row(number, "A", START + number * MINUTE, 100.0 + number) for number in range(20)]
+    table(spark, history, INPUT_TABLES["bar_history"]).write.parquet(str(tmp_path / "bar_history.parquet"))
+    plan = executed_plan(inputs.labelled_examples(spark, str(tmp_path)))
+    assert set(re.findall(r"max_by\((\w+)#", plan)) == {*DELIVERED_FEATURES, "close"}
+
+
 def test_scoring_parses_and_walks_once_without_a_shuffle(spark, sample_dir):
     scored = score(inputs.timed_bars(spark, sample_dir), inputs.newest_forest(spark, sample_dir))
     plan = executed_plan(scored.where("predicted_price > 0"))
