point_in_time_replay: give each view only the bars it looks back on

Symptom: The replay shuffled 322 MB for a 14 MB history of 610,540 rows.
Evidence: Every view got its whole day and the whole day before, 1,905,677 rows (96 MB) for 597,917 bars, and all bars were shuffled once more (31 MB) only to meet the list of views.
Fix: One pass over each symbol's day marks which views can reach a bar. Only those rows enter a view, and only the closing bars of a day are joined to later views.
Effect: at 1 GB of input CPU 664 -> 600 s, shuffle 3.49 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2643 -> 2112 s, shuffle 20.87 -> 14.31 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 3.39 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 694 -> 610 s, shuffle 3.49 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.indicators import LOOKBACK
+from closecast.functions.times import microsecond_number
 from closecast.operators.history import is_usable_bar
 from closecast.operators.indicators import with_indicators
 from closecast.operators.rows import highest_per_key
@@ -15,31 +16,73 @@ from closecast.sources.folders import materialize
 def as_first_known(history: DataFrame) -> DataFrame:
     """Each bar with ``known_at``, its earliest load, and its version and indicators in the series as of that load.
 
-    A *view* is one symbol's day as of one load that brought new bars for it. It is filled from that day and from only
-    those earlier days that hold the bars its indicators look back on, so no view has more than 15 days of bars.
+    A *view* is one symbol's day as of one load that brought new bars for it. It holds those bars and the ones that
+    their indicators may look back on. Only a view with new bars near the start of its day reads from earlier days.
     """
-    loads = highest_per_key(history.where(is_usable_bar()), [*BAR_KEY, "loaded_at"], "bar_id")
-    versions = F.collect_list(F.struct("bar_id", "loaded_at", "close", *DELIVERED_FEATURES)).alias("versions")
-    bars = loads.groupBy(*BAR_KEY).agg(F.min("loaded_at").alias("known_at"), versions)
-    bars = materialize(bars.withColumn("day", F.to_date("timestamp")))
+    loaded = history.where(is_usable_bar() & F.col("loaded_at").isNotNull())
+    versions = materialize(_placed_in_days(highest_per_key(loaded, [*BAR_KEY, "loaded_at"], "bar_id")))
+    edges = materialize(versions.where("opens_day OR closes_day").drop("needed_at"))
 
-    members = bars.join(_days_in_views(bars), [SYMBOL, "day"]).where("known_at <= as_of")
-    version = F.array_max(F.filter("versions", lambda own: own["loaded_at"] <= F.col("as_of")))
+    same_day = versions.select("*", F.col("day").alias("view_day"), F.explode("needed_at").alias("as_of"))
+    earlier = edges.where("closes_day").join(_days_in_views(edges.where("loaded_at = known_at")), [SYMBOL, "day"])
+    members = same_day.drop("needed_at").unionByName(earlier)
+    in_force = members.where("loaded_at <= as_of AND (replaced_at IS NULL OR as_of < replaced_at)")
     is_new = (F.col("day") == F.col("view_day")) & (F.col("known_at") == F.col("as_of"))
     view = F.struct("view_day", "as_of").alias(CHUNK)
-    views = members.select(*BAR_KEY, "known_at", F.inline(F.array(version)), is_new.alias("is_new"), view)
-    return with_indicators(Series(views, ("timestamp",), is_cut=False)).where("is_new").drop("is_new", "loaded_at")
+    views = in_force.select(*BAR_KEY, "known_at", "bar_id", "close", *DELIVERED_FEATURES, is_new.alias("is_new"), view)
+    return with_indicators(Series(views, ("timestamp",), is_cut=False)).where("is_new").drop("is_new")
 
 
-def _days_in_views(bars: DataFrame) -> DataFrame:
-    """The days that each view reads. Mostly the previous one is enough; other views search their symbol's days."""
+def _placed_in_days(loads: DataFrame) -> DataFrame:
+    """Add to each version of a bar its ``day``, ``known_at`` and ``replaced_at``, and which views may need it.
+
+    ``needed_at`` lists the loads whose view of the same day may. With ``closes_day``, views of later days may too, and
+    with ``opens_day`` the bar may itself look back on earlier days.
+
+    A bar is *punctual* if no later bar of its day was known before it, so every later bar has it in view. A lookback
+    therefore passes at most ``LOOKBACK`` punctual bars, whichever late ones lie between them.
+    """
+    day = Window.partitionBy(SYMBOL, "day")
+    # Both windows use ``age`` for the timestamp, so that one sort serves them.
+    rivals = Window.partitionBy(SYMBOL, "day", "age").orderBy(F.desc("bar_id"), F.desc("loaded_at"))
+    backwards = day.orderBy("age")
+    within_reach = day.orderBy("punctual_left").rangeBetween(-LOOKBACK, 0)
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+
+    dated = loads.withColumn("day", F.to_date("timestamp")).repartition(SYMBOL, "day")
+    timed = dated.withColumn("age", -microsecond_number("timestamp")).withColumns(
+        {
+            "known_at": F.min("loaded_at").over(rivals.rowsBetween(first, last)),
+            "replaced_at": F.min("loaded_at").over(rivals.rowsBetween(first, -1)),
+        }
+    )
+    punctual = F.count_if(F.col("loaded_at") == F.col("due_at"))
+    counted = timed.withColumn("due_at", F.min("known_at").over(backwards)).withColumns(
+        {"punctual_left": punctual.over(backwards), "punctual_all": punctual.over(backwards.rowsBetween(first, last))}
+    )
+    awaits_successors = F.col("known_at") < F.max("due_at").over(within_reach)
+    return counted.select(
+        *dated.columns,
+        "known_at",
+        "replaced_at",
+        F.collect_set("known_at").over(within_reach).alias("needed_at"),
+        (F.col("punctual_all") - F.col("punctual_left") < LOOKBACK).alias("opens_day"),
+        ((F.col("punctual_left") <= LOOKBACK) | awaits_successors).alias("closes_day"),
+    )
+
+
+def _days_in_views(edges: DataFrame) -> DataFrame:
+    """The earlier days that views read, from one row per bar that opens or closes a day.
+
+    Mostly the previous day is enough; other views search their symbol's days.
+    """
     earliest = F.slice(F.sort_array(F.collect_list("known_at")), 1, LOOKBACK).alias("earliest")
-    days = materialize(bars.groupBy(SYMBOL, "day").agg(earliest, F.collect_set("known_at").alias("loads")))
+    loads = F.collect_set(F.when(F.col("opens_day"), F.col("known_at"))).alias("loads")
+    days = materialize(edges.groupBy(SYMBOL, "day").agg(earliest, loads))
     before = F.lag(F.struct("day", "earliest")).over(Window.partitionBy(SYMBOL).orderBy("day"))
     views = days.withColumn("before", before).selectExpr(SYMBOL, "day AS view_day", "before", "explode(loads) AS as_of")
     is_served = F.coalesce(F.get("before.earliest", LOOKBACK - 1) <= F.col("as_of"), F.lit(False))
-    own_and_previous = F.array_compact(F.array("view_day", F.when(is_served, F.col("before.day"))))
-    near = views.withColumn("day", F.explode(own_and_previous))
+    near = views.where(is_served).withColumn("day", F.col("before.day"))
 
     known = F.size(F.filter("earliest", lambda time: time <= F.col("as_of")))
     searched = views.where(~is_served).join(days, SYMBOL).where((F.col("day") < F.col("view_day")) & (known > 0))
