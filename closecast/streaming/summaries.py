@@ -15,7 +15,7 @@ from closecast.operators.messages import decode, timed_messages
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INPUT_TABLES, PREDICTION_MESSAGE, SYMBOL
 from closecast.sources.folders import Folder
-from closecast.sources.stored import VersionedTable, by_day, by_hour
+from closecast.sources.stored import Partitions, VersionedTable, by_day, by_hour
 from closecast.streaming.job import FirstSeen, StreamJob
 
 SESSION_GAP_MINUTES = 5
@@ -33,8 +33,8 @@ class SummaryJob(StreamJob):
     def fold(self, summaries: DataFrame) -> DataFrame:
         """Combine the summaries that belong together."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, self.fold, batch_id)
+    def process(self, batch: DataFrame, batch_id: int, beside: Partitions | None = None) -> None:
+        self.table.merge(batch, self.fold, batch_id, beside=beside)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -146,7 +146,9 @@ class LiveBars(SummaryJob):
         return combine_bars(summaries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(trades_as_bars(self._trades.add(batch, batch_id)), batch_id)
+        """A bar lies in the same hour as its trades, so the hours to revise are those that trades were stored in."""
+        bars = trades_as_bars(self._trades.add(batch, batch_id))
+        super().process(bars, batch_id, beside=self._trades.table.latest_partitions())
 
     def read(self) -> DataFrame:
         return finish_bars(super().read())

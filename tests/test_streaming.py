@@ -7,10 +7,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from closecast.models.forest import Forest
 from closecast.models.registry import ModelRegistry
 from closecast.models.training import ForestSettings
+from closecast.operators.feeds import ohlcv
 from closecast.operators.messages import decode
 from closecast.plans import replays, sql
 from closecast.schemas import INDICATORS, INPUT_TABLES, PREDICTION_MESSAGE, TREE_NODE
@@ -19,6 +21,7 @@ from closecast.sources.tables import stream_files
 from closecast.sources.topics import FolderTopic
 from closecast.streaming.archives import BarArchiver, PredictionConsumer
 from closecast.streaming.indicators import IndicatorScorer, LiveIndicators
+from closecast.streaming.job import FirstSeen
 from closecast.streaming.matching import ForecastMatcher
 from closecast.streaming.retraining import Retrainer
 from closecast.streaming.scorer import WAREHOUSE_ROW, Scorer
@@ -61,10 +64,15 @@ def registry(spark, folder):
     return models
 
 
-def power_cut(*_):
+def power_cut(*_, **__):
     raise OSError("power cut")
 
 
+def counted(rows, reads):
+    """``rows``, each of which adds 1 to the accumulator ``reads`` whenever Spark reads it."""
+    return rows.where(F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()())
+
+
 def crash_then_restart(new_job, *streams):
     """Crash a job after it has handled a batch but before progress is saved, then let a new instance finish."""
     doomed = new_job()
@@ -231,6 +239,32 @@ def test_a_late_trade_revises_its_bar_and_a_copy_does_not(spark, folder):
     assert as_tuples(job.read()) == [("A", START, 10.0, 12.0, 10.0, 12.0, 3, 2)]
 
 
+def test_live_bars_look_for_a_batchs_hours_once(spark, folder, monkeypatch):
+    layout, job, add = INPUT_TABLES["trade_ticks"], LiveBars(folder / "job"), FirstSeen.add
+    trades = [(number, START + number % 3 * 60 * MINUTE, "A", 9.0, 1) for number in range(12)]
+    job.process(table(spark, trades[:2], layout), 0)
+    batch_reads, stored_reads = (spark.sparkContext.accumulator(0) for _ in range(2))
+    monkeypatch.setattr(FirstSeen, "add", lambda *arguments: counted(add(*arguments), stored_reads))
+    job.process(counted(table(spark, trades[2:], layout), batch_reads), 1)
+    assert (batch_reads.value, stored_reads.value) == (2 * 10, 10)
+    assert as_tuples(job.read().select("trades")) == [(4,)] * 3
+
+
+def test_live_bars_survive_odd_batches_and_a_crash_between_their_two_tables(spark, folder):
+    layout, old = INPUT_TABLES["trade_ticks"], START.replace(year=1969, minute=59, second=30)
+    first = [(1, START, "A", 9.0, 1), (2, old, "", 4.0, None)]
+    # Made-up trades that are broken on purpose.
+    unusable = [(3, None, "A", 1.0, 1), (4, START, None, 1.0, 1), (5, START, "A", None, 1)]
+    batches = [first * 2, [], unusable, first, first, first, [(6, old + SECOND, "", 5.0, 2), first[0]]]
+    for batch_id, trades in enumerate(batches):
+        doomed, job = LiveBars(folder / "job"), LiveBars(folder / "job")
+        doomed.table.merge, batch = power_cut, job.prepare(table(spark, trades, layout).coalesce(1))
+        with pytest.raises(OSError, match="power cut"):
+            doomed.handle(batch, batch_id)
+        job.handle(batch, batch_id)
+    assert_same_rows(job.read(), ohlcv(table(spark, sum(batches, []), layout)))
+
+
 def test_a_live_tables_work_follows_the_batch_and_a_stop_leaves_nothing_superseded(spark, folder):
     layout, job = INPUT_TABLES["trade_ticks"], LiveBars(folder / "job")
     seen = VersionedTable(folder / "job/trades")
