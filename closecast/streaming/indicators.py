stream_indicator_scoring: read each staged batch once

Symptom: Scoring 407,232 messages read 3.9 million rows.
Evidence: Every staged batch was scanned three times: to count it, to extend the series and to pick out the invalid messages.
Fix: The batch is counted while it is staged, and invalid messages leave the series together with the late ones. To keep those rows narrow, valid messages' bytes, the timestamp's text and the lateness helper are no longer carried. Live indicators share the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1176 -> 1303 s, shuffle 0.88 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.15 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3068 -> 1932 s, shuffle 5.15 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 25.12 -> 18.69 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1366 -> 1186 s, shuffle 0.88 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -2,15 +2,16 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closecast.functions.indicators import LOOKBACK
+from closecast.functions.times import to_wire_time
 from closecast.models.registry import ModelRegistry
 from closecast.models.scoring import score
 from closecast.operators.dataset import is_complete
 from closecast.operators.indicators import with_indicators
-from closecast.operators.messages import accepted, decode_timed, encode, rejected
+from closecast.operators.messages import accepted, decode_timed, encode, rejected, without_accepted_bytes
 from closecast.operators.ranks import top_rows
 from closecast.operators.series import Series
 from closecast.schemas import BAR_MESSAGE, INDICATORS, PREDICTION_MESSAGE, REJECTED_MESSAGE, SYMBOL
@@ -39,7 +40,8 @@ class LiveSeriesJob(StreamJob):
         self._state = [self.recent_closes]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_timed(messages, BAR_MESSAGE).drop("key", *INDICATORS)
+        """A timed message's ``timestamp`` is just its ``bar_time`` in wire form, so the text need not be carried."""
+        return without_accepted_bytes(decode_timed(messages, BAR_MESSAGE)).drop("timestamp", *INDICATORS)
 
     @abstractmethod
     def emit(self, messages: DataFrame, batch_id: int) -> None:
@@ -48,27 +50,35 @@ class LiveSeriesJob(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """The batch is staged rather than cached, since Spark does not reuse shuffles that start from a cache."""
         if not self.recent_closes.has_batch(batch_id):
-            with staged(batch) as messages:
-                self.process(messages, batch_id)
+            seen = Observation()
+            with staged(batch.observe(seen, F.count("*").alias("messages"))) as messages:
+                self.process(messages, batch_id, seen.get["messages"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int, count: int | None = None) -> None:
+        """Given the ``count`` of its messages, the batch is read only once."""
         remembered = self.recent_closes.read()
-        arrivals = _marked_late(remembered, batch)
+        arrivals = _marked_late(remembered, batch, batch.count() if count is None else count)
         computed = with_indicators(arrivals.where(~F.col("is_late")))
-        with cached(computed.unionByName(arrivals.rows.where("is_late"), allowMissingColumns=True)) as series:
-            invalid = batch.where("reject_reason IS NOT NULL")
-            self.emit(series.where("is_new").unionByName(invalid, allowMissingColumns=True), batch_id)
+        set_aside = arrivals.rows.where("is_late IS NOT FALSE")
+        with cached(computed.unionByName(set_aside, allowMissingColumns=True).drop("_record")) as series:
+            self.emit(series.where("is_new"), batch_id)
             latest = top_rows(series.where("NOT is_late"), SYMBOL, [F.desc("bar_time")], LOOKBACK, "age")
             self.recent_closes.replace(latest.select(remembered.columns), {"batch_id": batch_id})
 
 
-def _marked_late(remembered: DataFrame, batch: DataFrame) -> Series:
-    """The remembered closes and the timed messages. Those not the first to reach a later ``bar_time`` are late."""
+def _marked_late(remembered: DataFrame, batch: DataFrame, count: int) -> Series:
+    """The remembered closes and the ``count`` messages. Those not the first to reach a later ``bar_time`` are late.
+
+    Rejected messages come along with a null ``is_late``. They lose their ``bar_time``, so that they make no other
+    message late, and those without a symbol get stand-ins that spread them over the tasks.
+    """
     old, new = (rows.withColumn("is_new", F.lit(rows is batch)) for rows in (remembered, batch))
-    closes = accepted(new).unionByName(old, allowMissingColumns=True)
+    bar_time = F.when(F.isnull("reject_reason"), F.col("bar_time"))
+    symbol = F.coalesce(SYMBOL, F.hash("msg_offset").cast("string"))
+    closes = new.withColumns({"bar_time": bar_time, SYMBOL: symbol}).unionByName(old, allowMissingColumns=True)
     standing = F.expr("struct(bar_time, NOT is_new, ~msg_offset)")
-    arrivals = Series.of_offsets(closes, "is_new", "msg_offset", batch.count()).running_max("_record", standing)
-    return arrivals.with_columns({"is_late": standing != F.col("_record")})
+    arrivals = Series.of_offsets(closes, "is_new", "msg_offset", count).running_max("_record", standing)
+    return arrivals.with_columns({"is_late": F.when(F.isnotnull("bar_time"), standing != F.col("_record"))})
 
 
 class LiveIndicators(LiveSeriesJob):
@@ -106,7 +116,8 @@ class IndicatorScorer(LiveSeriesJob):
         forest = self._registry.current()
         reason = F.coalesce("reject_reason", F.when(F.col("is_late"), "late").when(~is_complete(), "incomplete"))
         judged = messages.withColumn("reject_reason", reason)
-        predictions = encode(score(accepted(judged), forest), PREDICTION_MESSAGE)
+        scored = score(accepted(judged), forest).withColumn("timestamp", to_wire_time("bar_time"))
+        predictions = encode(scored, PREDICTION_MESSAGE)
         writes = [
             lambda: self._topic.send(predictions, batch_id),
             lambda: self.rejects.append(rejected(judged), batch_id),

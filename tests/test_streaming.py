@@ -1,6 +1,8 @@
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,8 +16,10 @@ from closecast.models.registry import ModelRegistry
 from closecast.models.training import ForestSettings
 from closecast.operators.feeds import ohlcv
 from closecast.operators.messages import decode
+from closecast.operators.series import CHUNK_EVENTS, Series
 from closecast.plans import replays, sql
 from closecast.schemas import INDICATORS, INPUT_TABLES, PREDICTION_MESSAGE, TREE_NODE
+from closecast.sources.folders import staged
 from closecast.sources.stored import AppendTable, VersionedTable
 from closecast.sources.tables import stream_files
 from closecast.sources.topics import FolderTopic
@@ -28,7 +32,7 @@ from closecast.streaming.scorer import WAREHOUSE_ROW, Scorer
 from closecast.streaming.summaries import FeedSessions, LatestPredictions, LiveBars, RejectRates
 from tests.brute_force import indicators_at_end
 from tests.comparing import as_tuples, assert_same_rows, run_sql
-from tests.made_up import MINUTE, SECOND, START, bar_json, messages, one_split, prediction_json, table
+from tests.made_up import MINUTE, SECOND, SKIPPED_TIME, START, bar_json, messages, one_split, prediction_json, table
 
 LONG_AGO = START - timedelta(days=400)
 
@@ -209,6 +213,52 @@ def test_indicator_scorer_ignores_supplied_indicators_and_says_why_it_skips(fold
     assert_same_rows(reasons, [(1, "late"), (2, "untimed"), (3, "malformed"), (4, "incomplete")])
 
 
+@pytest.mark.parametrize("chunk_rows", [CHUNK_EVENTS, 3])
+def test_indicator_scorer_reads_a_batch_once_and_loses_no_reject(
+    spark, folder, inbox, registry, monkeypatch, chunk_rows
+):
+    reads, topic = spark.sparkContext.accumulator(0), FolderTopic(folder / "out")
+
+    @contextmanager
+    def staged_and_counted(rows):
+        with staged(rows) as copy:
+            yield counted(copy, reads)
+
+    monkeypatch.setattr("closecast.streaming.indicators.staged", staged_and_counted)
+    monkeypatch.setattr(Series, "of_offsets", partial(Series.of_offsets, chunk_rows=chunk_rows))
+    # Made-up messages that are broken on purpose. The first is ahead of all the valid ones, yet makes none late.
+    broken = [bar_json(START + 9 * MINUTE, open=None), None, b"[", bar_json(symbol=None), bar_json("soon")]
+    valid = [bar_json(), bar_json(), bar_json(START + MINUTE, close=0.0), bar_json(START + 2 * MINUTE, close=7.0)]
+    job = IndicatorScorer(folder / "job", registry, topic)
+    job.run(inbox.add(*broken, *valid), drain=True)
+    published = decode(topic.read(), PREDICTION_MESSAGE).select("msg_offset", "actual_price")
+    assert_same_rows(published, [(5, 100.0), (8, 7.0)])
+    reasons = ["missing_field", "missing_field", "malformed", "missing_field", "untimed"]
+    rejects = [*zip(range(5), reasons, broken), (6, "late", None), (7, "incomplete", None)]
+    assert_same_rows(job.rejects.read().select("msg_offset", "reject_reason", "value"), rejects)
+    assert_same_rows(job.recent_closes.read().select("msg_offset"), [(5,), (7,), (8,)])
+    assert reads.value == len(broken + valid)
+
+
+def test_indicator_scorer_publishes_timestamps_as_they_were_sent(folder, inbox, registry):
+    timed = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", str(SKIPPED_TIME), "9999-12-31 23:59:59"]
+    # Made-up texts that are close to the wire form.
+    untimed = ["2025-01-01 24:00:00", "2016-12-31 23:59:60", "2025-02-30 00:00:00", "2025-01-01T00:00:00"]
+    topic = FolderTopic(folder / "out")
+    bars = inbox.add(*(bar_json(text, symbol=text) for text in timed + untimed))
+    IndicatorScorer(folder / "job", registry, topic).run(bars, drain=True)
+    assert_same_rows(decode(topic.read(), PREDICTION_MESSAGE).select("timestamp", "stock_symbol"), zip(timed, timed))
+
+
+def test_indicator_scorer_passes_an_empty_batch(spark, folder, registry):
+    topic, bars = FolderTopic(folder / "out"), FolderTopic(folder / "bars")
+    messages(spark, []).write.parquet((folder / "bars/nothing").path)
+    job = IndicatorScorer(folder / "job", registry, topic)
+    job.run(bars.stream(), drain=True)
+    assert job.recent_closes.has_batch(0)
+    assert topic.read().count() == job.rejects.read().count() == 0
+
+
 def test_a_late_prediction_is_counted_but_does_not_win(folder, inbox):
     tied = [prediction_json(START, "A", 1, 1), prediction_json(START, "A", 2, 2)]
     for values in [tied, [prediction_json(LONG_AGO, "A", 3, 3)]]:
